@@ -6,15 +6,20 @@ fixed clock of the stored loads.
 
 from __future__ import annotations
 
+from datetime import datetime
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmatch.operators import match as M
-from feedmatch.operators.validate import RAW, TYPED
+from feedmatch.operators.validate import RAW, TYPED, raw_feed, validated_feed
 from feedmatch.plans.validation import validated
-from feedmatch.sources.tables import FEED_A, FEED_B
+from feedmatch.session import configure
+from feedmatch.sources.tables import FEED_A, FEED_B, read_table
 from feedmatch.spec import CARD_TRANSACTIONS as SPEC
 from feedmatch.spec import FIXED_RUN as RUN
+from feedmatch.spec import INTEGER, MONEY, TIMESTAMP, UTC, FeedSpec, FieldSpec, RunSpec
 
 
 def feed_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +86,37 @@ def reconciled_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every row that could not be compared, with raw text, reason and column."""
     return M.quarantine_rows(feed_outcomes(spark, folder), SPEC, RUN)
+
+
+def fuzzy_orphan_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate matches between clean orphans of the two feeds whose fields agree within tolerance."""
+    from feedmatch.operators.fuzzy import fuzzy_orphan_pairs as propose
+    return propose(feed_pairs(spark, folder), SPEC)
+
+
+# A caller's own description of the same two feeds: amount first with a one-dollar
+# tolerance, times within an hour, clients compared exactly, cards and merchants ignored.
+LENIENT_SPEC = FeedSpec(
+    key=FieldSpec("id", INTEGER, low=1),
+    fields=(
+        FieldSpec("amount", MONEY, low=Decimal("-50000"), high=Decimal("50000"), tolerance=Decimal("1.00"),
+                  break_label="AMOUNT_BREAK"),
+        FieldSpec("date", TIMESTAMP, low=datetime(2010, 1, 1, tzinfo=UTC), tolerance=3600,
+                  break_label="DATE_BREAK"),
+        FieldSpec("client_id", INTEGER, low=0, high=1998, break_label="CLIENT_BREAK"),
+    ),
+)
+
+
+def reconcile_with_spec(raw_a: DataFrame, raw_b: DataFrame, spec: FeedSpec, run: RunSpec = RUN) -> DataFrame:
+    """All outcomes of two raw feeds under any caller's specification."""
+    a, b = spec.sides
+    out = M.outcomes(validated_feed(raw_feed(raw_a, spec), spec, a, run.as_of),
+                     validated_feed(raw_feed(raw_b, spec), spec, b, run.as_of), spec)
+    return M.all_outcomes(out, spec)
+
+
+def custom_spec_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed A against feed B under :data:`LENIENT_SPEC`."""
+    configure(spark)
+    return reconcile_with_spec(read_table(spark, folder, FEED_A), read_table(spark, folder, FEED_B), LENIENT_SPEC)
