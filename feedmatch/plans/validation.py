@@ -15,7 +15,11 @@ from feedmatch.sources.tables import FEED_A, FEED_B, read_table
 from feedmatch.spec import CARD_TRANSACTIONS as SPEC
 from feedmatch.spec import FIXED_RUN as RUN
 
-ID_TEXT = F.col("id").alias("id_text")
+
+
+def id_text():
+    """The raw key text, as ``id_text``."""
+    return F.col("id").alias("id_text")
 
 
 def feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,25 +31,25 @@ def feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def parse_integers(spark: SparkSession, folder: str) -> DataFrame:
     """Feed A's key and client, card and merchant ids, typed; bad text becomes null."""
     raw = feed(spark, folder, FEED_A)
-    return V.parse_fields(raw, V.integer_fields(SPEC), keep=(ID_TEXT,))
+    return V.parse_fields(raw, V.integer_fields(SPEC), keep=(id_text(),))
 
 
 def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Feed A's transaction time, typed under the strict pattern as UTC."""
     raw = feed(spark, folder, FEED_A)
-    return V.parse_fields(raw, [SPEC.field("date")], keep=(ID_TEXT, F.col("date").alias("date_text")))
+    return V.parse_fields(raw, [SPEC.field("date")], keep=(id_text(), F.col("date").alias("date_text")))
 
 
 def parse_money(spark: SparkSession, folder: str) -> DataFrame:
     """Feed B's amount typed as a two-decimal value, one leading ``$`` dropped."""
     raw = feed(spark, folder, FEED_B)
-    return V.parse_fields(raw, [SPEC.field("amount")], keep=(ID_TEXT, F.col("amount").alias("amount_text")))
+    return V.parse_fields(raw, [SPEC.field("amount")], keep=(id_text(), F.col("amount").alias("amount_text")))
 
 
 def check_id_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Feed A: whether the key is positive and each entity id lies in its range."""
     raw = feed(spark, folder, FEED_A)
-    checked = V.domain_checks(raw, V.integer_fields(SPEC), keep=(ID_TEXT,))
+    checked = V.domain_checks(raw, V.integer_fields(SPEC), keep=(id_text(),))
     return checked.select("id_text", *[F.col(f"{n}_ok").alias(f"{n.removesuffix('_id')}_ok")
                                       for n in ("id", "client_id", "card_id", "merchant_id")])
 
@@ -54,21 +58,21 @@ def check_time_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Feed B: whether the transaction time lies from 2010-01-01 to the as-of time."""
     raw = feed(spark, folder, FEED_B)
     checked = V.domain_checks(raw, [SPEC.field("date")], RUN.as_of,
-                              keep=(ID_TEXT, F.col("date").alias("date_text")))
+                              keep=(id_text(), F.col("date").alias("date_text")))
     return checked.select("id_text", "date_text", F.col("date_ok"))
 
 
 def check_amount_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Feed B: whether the amount lies from -50,000 to 50,000."""
     raw = feed(spark, folder, FEED_B)
-    checked = V.domain_checks(raw, [SPEC.field("amount")], keep=(ID_TEXT, F.col("amount").alias("amount_text")))
+    checked = V.domain_checks(raw, [SPEC.field("amount")], keep=(id_text(), F.col("amount").alias("amount_text")))
     return checked.select("id_text", "amount_text", "amount_ok")
 
 
 def field_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Feed B: every field graded null, unparseable, out of domain or fine (null)."""
     raw = feed(spark, folder, FEED_B)
-    return V.field_verdicts(raw, SPEC, RUN.as_of, keep=(ID_TEXT,))
+    return V.field_verdicts(raw, SPEC, RUN.as_of, keep=(id_text(),))
 
 
 def validated(spark: SparkSession, folder: str, name: str, side: str, duplicates_on: str = V.TYPED) -> DataFrame:
@@ -105,4 +109,4 @@ def profile_domains(spark: SparkSession, folder: str) -> DataFrame:
 def run_stamp(spark: SparkSession, folder: str) -> DataFrame:
     """Feed B's rows stamped with the run's id and load time."""
     from feedmatch.operators.match import run_stamp as stamp
-    return stamp(feed(spark, folder, FEED_B).select(ID_TEXT), RUN)
+    return stamp(feed(spark, folder, FEED_B).select(id_text()), RUN)
