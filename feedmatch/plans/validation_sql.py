@@ -32,9 +32,9 @@ def money_of(c: str) -> str:
     return f"TRY_CAST(CASE WHEN starts_with({c}, '$') THEN substr({c}, 2) ELSE {c} END AS DECIMAL(12,2))"
 
 
-def typed_sql(table: str) -> str:
-    """Raw text and typed value of every feed column."""
-    return f"""SELECT id AS raw_id, date AS raw_date, client_id AS raw_client_id, card_id AS raw_card_id,
+def typed_sql(table: str, extra: str = "") -> str:
+    """Raw text and typed value of every feed column, after any ``extra`` columns."""
+    return f"""SELECT {extra}id AS raw_id, date AS raw_date, client_id AS raw_client_id, card_id AS raw_card_id,
        amount AS raw_amount, merchant_id AS raw_merchant_id,
        {int_of('id')} AS id, {time_of('date')} AS date, {int_of('client_id')} AS client_id,
        {int_of('card_id')} AS card_id, {money_of('amount')} AS amount, {int_of('merchant_id')} AS merchant_id
@@ -54,19 +54,19 @@ OK_TESTS = {
 }
 
 
-def verdicts_sql(table: str) -> str:
+def verdicts_sql(table: str, extra: str = "") -> str:
     cols = ", ".join(f"{_verdict('raw_' + n, n, OK_TESTS[n])} AS v_{n}" for n in ("id",) + FIELDS)
-    return f"SELECT *, {cols} FROM ({typed_sql(table)})"
+    return f"SELECT *, {cols} FROM ({typed_sql(table, extra)})"
 
 
-def validated_sql(table: str, side: str, duplicates_on: str = "id") -> str:
+def validated_sql(table: str, side: str, duplicates_on: str = "id", extra: str = "") -> str:
     """Every row with raw and typed values, copies of its usable key, and its first problem."""
     checks = [("v_id", "id"), ("CASE WHEN copies > 1 THEN 'DUPLICATE_ID' END", "id")] + [(f"v_{n}", n) for n in FIELDS]
     reason = " ".join(f"WHEN {r} IS NOT NULL THEN {r}" for r, _ in checks)
     column = " ".join(f"WHEN {r} IS NOT NULL THEN '{c}_{side}'" for r, c in checks)
     return f"""SELECT *, CASE {reason} END AS reason, CASE {column} END AS reason_column
 FROM (SELECT *, CASE WHEN v_id IS NULL THEN count(*) OVER (PARTITION BY v_id IS NULL, {duplicates_on}) END AS copies
-      FROM ({verdicts_sql(table)}))"""
+      FROM ({verdicts_sql(table, extra)}))"""
 
 
 def pairs_sql(duplicates_on: str = "id") -> str:
