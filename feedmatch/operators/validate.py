@@ -45,6 +45,7 @@ def domain_checks(raw: DataFrame, fields: list[FieldSpec], as_of: datetime | Non
 
 
 def _verdicts(spec: FeedSpec, as_of: datetime | None) -> dict[str, Column]:
+    """Per column, its verdict computed from the raw text columns named like the spec."""
     out = {}
     for f in (spec.key, *spec.fields):
         text = F.col(f.name)
@@ -62,48 +63,49 @@ def field_verdicts(raw: DataFrame, spec: FeedSpec, as_of: datetime | None = None
 def with_key_copies(df: DataFrame, key: str, usable: Column, copies: str = "copies") -> DataFrame:
     """Adds ``copies``, the number of usable rows sharing the row's ``key`` value.
 
-    Rows where ``usable`` is false or null get a null count and skip the shuffle.
+    Rows where ``usable`` is false or null get a null count and skip the shuffle. The
+    counts are pre-aggregated per task, then joined back with a sort-merge join: the
+    count table grows with the data, so it is never broadcast, and adaptive execution
+    can split the partition of a key that holds a large share of the rows.
     """
     keep = F.coalesce(usable, F.lit(False))
     keyed = df.where(keep)
     loose = df.where(~keep).withColumn(copies, F.lit(None).cast("bigint"))
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias(copies))
-    return keyed.join(counts, key, "inner").select(*df.columns, copies).unionByName(loose)
+    return keyed.join(counts.hint("merge"), key, "inner").select(*df.columns, copies).unionByName(loose)
 
 
 def validated_feed(raw: DataFrame, spec: FeedSpec, side: str, as_of: datetime | None = None,
                    keep: tuple[str, ...] = (), duplicates_on: str = TYPED) -> DataFrame:
     """Raw text, typed values, key copies and first problem of every row of one feed.
 
+    Only the key is typed before the shuffle on the key; every other field is parsed
+    after it, once per row, so parsing runs in as many tasks as the shuffle has
+    partitions whatever the layout of the input files. Rows with a usable key come out
+    hash-partitioned on it, ready for the join with the other feed.
+
     ``duplicates_on="typed"`` treats ``007`` and ``7`` as the same key, which is also the
     value rows are paired on. ``duplicates_on="raw"`` judges duplicates on the exact key
     text instead, so differently written copies of one key stay usable.
     """
-    verdicts = _verdicts(spec, as_of)
-    key = spec.key.name
+    key = spec.key
     names = spec.columns
-    base = raw.select(
-        *keep,
-        *[F.col(n).alias(f"raw_{n}") for n in names],
-        *[typed(F.col(f.name), f).alias(f.name) for f in (spec.key, *spec.fields)],
-        *[v.alias(f"_v_{n}") for n, v in verdicts.items()],
-    )
-    dup_key = key if duplicates_on == TYPED else f"raw_{key}"
-    counted = with_key_copies(base, dup_key, F.col(f"_v_{key}").isNull())
-    checks = [(F.col(f"_v_{key}"), key),
-              (F.when(F.col("copies") > 1, F.lit(DUPLICATE_ID)), key),
-              *[(F.col(f"_v_{f.name}"), f.name) for f in spec.fields]]
+    base = raw.select(*keep, *[F.col(n).alias(f"raw_{n}") for n in names],
+                      typed(F.col(key.name), key).alias(key.name))
+    dup_key = key.name if duplicates_on == TYPED else f"raw_{key.name}"
+    counted = with_key_copies(base, dup_key, in_domain(F.col(key.name), key))
+    parsed = counted.select(*keep, *[f"raw_{n}" for n in names], key.name,
+                            *[typed(F.col(f"raw_{f.name}"), f).alias(f.name) for f in spec.fields], "copies")
+    key_verdict = verdict(F.col(f"raw_{key.name}"), F.col(key.name), in_domain(F.col(key.name), key))
+    checks = [(key_verdict, key.name),
+              (F.when(F.col("copies") > 1, F.lit(DUPLICATE_ID)), key.name),
+              *[(verdict(F.col(f"raw_{f.name}"), F.col(f.name), in_domain(F.col(f.name), f, as_of)), f.name)
+                for f in spec.fields]]
     issue = F.coalesce(*[F.when(reason.isNotNull(),
                                 F.struct(reason.alias("reason"), F.lit(f"{col}_{side}").alias("column")))
                          for reason, col in checks])
-    return counted.select(
-        *keep,
-        *[f"raw_{n}" for n in names],
-        *names,
-        "copies",
-        issue.getField("reason").alias("reason"),
-        issue.getField("column").alias("reason_column"),
-    )
+    return parsed.select(*keep, *[f"raw_{n}" for n in names], *names, "copies",
+                         issue.getField("reason").alias("reason"), issue.getField("column").alias("reason_column"))
 
 
 def duplicate_keys(raw: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -115,15 +117,22 @@ def duplicate_keys(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     return counted.where(F.col("copies") > 1).select("id_text", key.name, "copies")
 
 
+def usable_key() -> Column:
+    """True for a row whose key is valid and held by no other row of its feed."""
+    return F.coalesce(F.col("copies") == 1, F.lit(False))
+
+
 def unusable_keys(validated: DataFrame, spec: FeedSpec, side: str) -> DataFrame:
-    """The rows whose first problem is on the key: they cannot take part in the join."""
-    return validated.where(F.col("reason_column") == f"{spec.key.name}_{side}")
+    """The rows whose first problem is on the key: they cannot take part in the join.
+
+    The test reads only the key's copy count, so it runs before any field is parsed.
+    """
+    return validated.where(~usable_key())
 
 
 def usable_rows(validated: DataFrame, spec: FeedSpec, side: str) -> DataFrame:
     """The rows whose key can be joined on, whatever problems their other fields have."""
-    bad_key = F.coalesce(F.col("reason_column") == f"{spec.key.name}_{side}", F.lit(False))
-    return validated.where(~bad_key)
+    return validated.where(usable_key())
 
 
 def profile_domains(raw: DataFrame, fields: list[FieldSpec]) -> DataFrame:

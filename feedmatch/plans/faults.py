@@ -14,12 +14,12 @@ PLAN = X.FaultPlan(seed=7)
 
 def labelled(spark: SparkSession, folder: str, plan: X.FaultPlan = PLAN) -> DataFrame:
     """Feed A's six text columns with draws and the assigned fault."""
-    return X.assign_faults(X.row_draws(feed(spark, folder, FEED_A), plan), plan)
+    return X.assign_faults(X.row_draws(feed(spark, folder, FEED_A, spread_rows=True), plan), plan)
 
 
 def row_draws(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed A row's three draws: choice, magnitude and sign."""
-    return X.row_draws(feed(spark, folder, FEED_A), PLAN).select(F.col("id").alias("id_text"), "u", "m", "s")
+    return X.row_draws(feed(spark, folder, FEED_A, spread_rows=True), PLAN).select(F.col("id").alias("id_text"), "u", "m", "s")
 
 
 def assign_faults(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from feedmatch.sources.feeds import csv_feed_scan, csv_feed_sink
 from feedmatch.sources.manifest import build_manifest, read_manifests, write_manifests
 from feedmatch.sources.results import (PAIR_LAYOUT, QUARANTINE_LAYOUT, parquet_result_scan, parquet_result_sink,
                                        replace_table)
-from feedmatch.sources.tables import FEED_A, FEED_B, RUN_MANIFESTS, read_table
+from feedmatch.sources.tables import FEED_A, FEED_B, RUN_MANIFESTS, read_table, spread
 from feedmatch.spec import CARD_TRANSACTIONS, FIXED_RUN, FeedSpec, RunSpec
 
 
@@ -68,10 +68,12 @@ def reconcile(raw_a: DataFrame, raw_b: DataFrame, target: str, spec: FeedSpec =
     return stored
 
 
-def stored_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def stored_feeds(spark: SparkSession, folder: str, spread_rows: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Feed A and feed B as text; ``spread_rows`` spreads small inputs for projection-heavy jobs."""
     configure(spark)
-    return (raw_feed(read_table(spark, folder, FEED_A), CARD_TRANSACTIONS),
-            raw_feed(read_table(spark, folder, FEED_B), CARD_TRANSACTIONS))
+    a = raw_feed(read_table(spark, folder, FEED_A), CARD_TRANSACTIONS)
+    b = raw_feed(read_table(spark, folder, FEED_B), CARD_TRANSACTIONS)
+    return (spread(a), spread(b)) if spread_rows else (a, b)
 
 
 def reconcile_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +183,7 @@ def generate_feeds(raw_a: DataFrame, target: str, plan: X.FaultPlan = X.FaultPla
 
 def generate_stored_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Builds feed B from the stored feed A with seed 7 and writes both feeds and the manifest."""
-    raw_a, _ = stored_feeds(spark, folder)
+    raw_a, _ = stored_feeds(spark, folder, spread_rows=True)
     feed_b, _ = generate_feeds(raw_a, work_dir(spark, "generate"))
     return feed_b
 
@@ -203,7 +205,7 @@ def end_to_end(spark: SparkSession, raw_a: DataFrame, pairs_table: str, quaranti
 
 def end_to_end_run(spark: SparkSession, folder: str, pairs_table: str, quarantine_table: str) -> DataFrame:
     """The whole chain over the stored feed A."""
-    raw_a, _ = stored_feeds(spark, folder)
+    raw_a, _ = stored_feeds(spark, folder, spread_rows=True)
     return end_to_end(spark, raw_a, pairs_table, quarantine_table)
 
 
@@ -238,5 +240,5 @@ def closed_loop(raw_a: DataFrame, target: str, plan: X.FaultPlan = X.FaultPlan()
 
 def closed_loop_row_check(spark: SparkSession, folder: str) -> DataFrame:
     """The per-row closed-loop check over the stored feed A with seed 7."""
-    raw_a, _ = stored_feeds(spark, folder)
+    raw_a, _ = stored_feeds(spark, folder, spread_rows=True)
     return closed_loop(raw_a, work_dir(spark, "closed-loop"))

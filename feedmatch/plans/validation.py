@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedmatch.operators import validate as V
 from feedmatch.session import configure
-from feedmatch.sources.tables import FEED_A, FEED_B, read_table
+from feedmatch.sources.tables import FEED_A, FEED_B, read_table, spread
 from feedmatch.spec import CARD_TRANSACTIONS as SPEC
 from feedmatch.spec import FIXED_RUN as RUN
 
@@ -22,33 +22,37 @@ def id_text():
     return F.col("id").alias("id_text")
 
 
-def feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The six spec columns of a stored feed, as text."""
+def feed(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """The six spec columns of a stored feed, as text.
+
+    ``spread_rows`` spreads a small input over all cores for jobs that only project.
+    """
     configure(spark)
-    return V.raw_feed(read_table(spark, folder, name), SPEC)
+    rows = V.raw_feed(read_table(spark, folder, name), SPEC)
+    return spread(rows) if spread_rows else rows
 
 
 def parse_integers(spark: SparkSession, folder: str) -> DataFrame:
     """Feed A's key and client, card and merchant ids, typed; bad text becomes null."""
-    raw = feed(spark, folder, FEED_A)
+    raw = feed(spark, folder, FEED_A, spread_rows=True)
     return V.parse_fields(raw, V.integer_fields(SPEC), keep=(id_text(),))
 
 
 def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Feed A's transaction time, typed under the strict pattern as UTC."""
-    raw = feed(spark, folder, FEED_A)
+    raw = feed(spark, folder, FEED_A, spread_rows=True)
     return V.parse_fields(raw, [SPEC.field("date")], keep=(id_text(), F.col("date").alias("date_text")))
 
 
 def parse_money(spark: SparkSession, folder: str) -> DataFrame:
     """Feed B's amount typed as a two-decimal value, one leading ``$`` dropped."""
-    raw = feed(spark, folder, FEED_B)
+    raw = feed(spark, folder, FEED_B, spread_rows=True)
     return V.parse_fields(raw, [SPEC.field("amount")], keep=(id_text(), F.col("amount").alias("amount_text")))
 
 
 def check_id_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Feed A: whether the key is positive and each entity id lies in its range."""
-    raw = feed(spark, folder, FEED_A)
+    raw = feed(spark, folder, FEED_A, spread_rows=True)
     checked = V.domain_checks(raw, V.integer_fields(SPEC), keep=(id_text(),))
     return checked.select("id_text", *[F.col(f"{n}_ok").alias(f"{n.removesuffix('_id')}_ok")
                                       for n in ("id", "client_id", "card_id", "merchant_id")])
@@ -56,7 +60,7 @@ def check_id_domains(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_time_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Feed B: whether the transaction time lies from 2010-01-01 to the as-of time."""
-    raw = feed(spark, folder, FEED_B)
+    raw = feed(spark, folder, FEED_B, spread_rows=True)
     checked = V.domain_checks(raw, [SPEC.field("date")], RUN.as_of,
                               keep=(id_text(), F.col("date").alias("date_text")))
     return checked.select("id_text", "date_text", F.col("date_ok"))
@@ -64,14 +68,14 @@ def check_time_domain(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_amount_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Feed B: whether the amount lies from -50,000 to 50,000."""
-    raw = feed(spark, folder, FEED_B)
+    raw = feed(spark, folder, FEED_B, spread_rows=True)
     checked = V.domain_checks(raw, [SPEC.field("amount")], keep=(id_text(), F.col("amount").alias("amount_text")))
     return checked.select("id_text", "amount_text", "amount_ok")
 
 
 def field_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Feed B: every field graded null, unparseable, out of domain or fine (null)."""
-    raw = feed(spark, folder, FEED_B)
+    raw = feed(spark, folder, FEED_B, spread_rows=True)
     return V.field_verdicts(raw, SPEC, RUN.as_of, keep=(id_text(),))
 
 
@@ -102,7 +106,7 @@ def unusable_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Ranges and null/unparseable counts of feed A's client, card and merchant ids."""
-    raw = feed(spark, folder, FEED_A)
+    raw = feed(spark, folder, FEED_A, spread_rows=True)
     return V.profile_domains(raw, V.integer_fields(SPEC, include_key=False))
 
 

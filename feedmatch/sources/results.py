@@ -39,11 +39,13 @@ def parquet_result_sink(df: DataFrame, path: str, single_file: bool = False,
                         partition_month_of: str | None = None, cluster_by: tuple[str, ...] = ()) -> None:
     """Replaces the result folder at ``path`` with ``df`` as Parquet.
 
-    ``single_file`` moves all rows to one task to write one file; it serialises the write,
-    so use it only for a consumer that needs one file. ``partition_month_of`` names a
-    timestamp column whose UTC month (``yyyy-MM``) becomes the folder partition, and
-    ``cluster_by`` sorts rows within each file so that min/max statistics skip row groups.
-    No shuffle is added unless ``single_file`` is set.
+    ``partition_month_of`` names a timestamp column whose UTC month (``yyyy-MM``) becomes
+    the folder partition. Rows are first rebalanced on the partition column, so each month
+    is written by a few tasks in files of the advisory size (adaptive execution splits a
+    large month and merges small ones) rather than one small file per task and month.
+    ``cluster_by`` sorts rows within each file so that min/max statistics skip row
+    groups. ``single_file`` moves all rows to one task to write one file; it serialises
+    the write, so use it only for a consumer that needs exactly one file.
     """
     session = df.sparkSession
     session.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
@@ -54,6 +56,8 @@ def parquet_result_sink(df: DataFrame, path: str, single_file: bool = False,
         parts = [MONTH]
     if single_file:
         out = out.repartition(1)
+    else:
+        out = out.hint("rebalance", *parts)
     if parts or cluster_by:
         out = out.sortWithinPartitions(*parts, *cluster_by)
     writer = out.write.mode("overwrite")
