@@ -99,22 +99,24 @@ def outcomes(valid_a: DataFrame, valid_b: DataFrame, spec: FeedSpec) -> DataFram
                            outcome.alias("outcome"), kind.alias("kind"), column.alias("reason_column"),
                            *side_cols)
 
-    def rejected(valid: DataFrame, side: str) -> DataFrame:
-        rows = _suffixed(unusable_keys(valid, spec, side), side)
-        return rows.select(F.lit(None).cast("bigint").alias("id"), F.col(f"reason_{side}").alias("outcome"),
-                           F.lit(REASON).alias("kind"), F.col(f"reason_column_{side}").alias("reason_column"),
-                           *rows.columns)
+    return (matched.unionByName(rejected_outcomes(valid_a, spec, a), allowMissingColumns=True)
+            .unionByName(rejected_outcomes(valid_b, spec, b), allowMissingColumns=True))
 
-    return (matched.unionByName(rejected(valid_a, a), allowMissingColumns=True)
-            .unionByName(rejected(valid_b, b), allowMissingColumns=True))
 
+def rejected_outcomes(valid: DataFrame, spec: FeedSpec, side: str) -> DataFrame:
+    """Rows of one side whose key is unusable, each an outcome alone with its key problem."""
+    rows = _suffixed(unusable_keys(valid, spec, side), side)
+    return rows.select(F.lit(None).cast("bigint").alias("id"), F.col(f"reason_{side}").alias("outcome"),
+                       F.lit(REASON).alias("kind"), F.col(f"reason_column_{side}").alias("reason_column"),
+                       *rows.columns)
 
-def all_outcomes(out: DataFrame, spec: FeedSpec) -> DataFrame:
-    """``id_a, id_b`` (raw key texts), ``id`` (typed key), ``outcome``, ``reason_column``."""
+
+def all_outcomes(out: DataFrame, spec: FeedSpec, extra: tuple[str, ...] = ()) -> DataFrame:
+    """``id_a, id_b`` (raw key texts), ``id`` (typed key), ``outcome``, ``reason_column``, then ``extra``."""
     a, b = spec.sides
     key = spec.key.name
     return out.select(F.col(f"raw_{key}_{a}").alias(f"id_{a}"), F.col(f"raw_{key}_{b}").alias(f"id_{b}"),
-                      "id", "outcome", "reason_column")
+                      "id", "outcome", "reason_column", *extra)
 
 
 def run_stamp(df: DataFrame, run: RunSpec) -> DataFrame:
@@ -122,27 +124,33 @@ def run_stamp(df: DataFrame, run: RunSpec) -> DataFrame:
     return df.withColumns({"run_id": F.lit(run.run_id), "loaded_at": F.lit(run.loaded_at).cast("timestamp")})
 
 
-def reconciled_pairs(out: DataFrame, spec: FeedSpec, run: RunSpec) -> DataFrame:
-    """The compared pairs: typed key, both sides' typed values side by side, status, stamp."""
+def reconciled_pairs(out: DataFrame, spec: FeedSpec, run: RunSpec, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The compared pairs: typed key, both sides' typed values side by side, status, stamp.
+
+    ``extra`` columns of ``out`` are carried after the stamp.
+    """
     a, b = spec.sides
     values = [F.col(f"{f.name}_{s}") for f in spec.fields for s in (a, b)]
     rows = out.where(F.col("kind") == STATUS).select(F.col("id").alias(spec.key.name), *values,
-                                                     F.col("outcome").alias("status"))
-    return run_stamp(rows, run)
+                                                     F.col("outcome").alias("status"), *extra)
+    stamped = run_stamp(rows, run)
+    return stamped.select(*[c for c in stamped.columns if c not in extra], *extra)
 
 
-def quarantine_rows(out: DataFrame, spec: FeedSpec, run: RunSpec) -> DataFrame:
+def quarantine_rows(out: DataFrame, spec: FeedSpec, run: RunSpec, extra: tuple[str, ...] = ()) -> DataFrame:
     """Every other outcome, with both sides' raw text, the reason and its column, and the stamp.
 
-    ``id`` is side a's key text, else side b's.
+    ``id`` is side a's key text, else side b's. ``extra`` columns of ``out`` are carried
+    after the stamp.
     """
     a, b = spec.sides
     key = spec.key.name
     values = [F.col(f"raw_{f.name}_{s}").alias(f"{f.name}_{s}") for f in spec.fields for s in (a, b)]
     rows = out.where(F.col("kind") == REASON).select(
         F.coalesce(F.col(f"raw_{key}_{a}"), F.col(f"raw_{key}_{b}")).alias(key), *values,
-        F.col("outcome").alias("reason"), "reason_column")
-    return run_stamp(rows, run)
+        F.col("outcome").alias("reason"), "reason_column", *extra)
+    stamped = run_stamp(rows, run)
+    return stamped.select(*[c for c in stamped.columns if c not in extra], *extra)
 
 
 def orphans(pairs: DataFrame, spec: FeedSpec) -> DataFrame:

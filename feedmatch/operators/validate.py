@@ -94,6 +94,15 @@ def validated_feed(raw: DataFrame, spec: FeedSpec, side: str, as_of: datetime |
                       typed(F.col(key.name), key).alias(key.name))
     dup_key = key.name if duplicates_on == TYPED else f"raw_{key.name}"
     counted = with_key_copies(base, dup_key, in_domain(F.col(key.name), key))
+    return graded(counted, spec, side, as_of, keep)
+
+
+def graded(counted: DataFrame, spec: FeedSpec, side: str, as_of: datetime | None = None,
+           keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parses every field of rows carrying ``raw_*`` texts, the typed key and ``copies``, and
+    adds their first problem; the result has the columns of :func:`validated_feed`."""
+    key = spec.key
+    names = spec.columns
     parsed = counted.select(*keep, *[f"raw_{n}" for n in names], key.name,
                             *[typed(F.col(f"raw_{f.name}"), f).alias(f.name) for f in spec.fields], "copies")
     key_verdict = verdict(F.col(f"raw_{key.name}"), F.col(key.name), in_domain(F.col(key.name), key))

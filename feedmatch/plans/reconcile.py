@@ -242,3 +242,12 @@ def closed_loop_row_check(spark: SparkSession, folder: str) -> DataFrame:
     """The per-row closed-loop check over the stored feed A with seed 7."""
     raw_a, _ = stored_feeds(spark, folder, spread_rows=True)
     return closed_loop(raw_a, work_dir(spark, "closed-loop"))
+
+
+def daily_incremental_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome counts each daily run publishes over the stored feeds' landing history."""
+    from feedmatch.streaming.daily import daily_changes
+    configure(spark)
+    cols = [*CARD_TRANSACTIONS.columns, "received_at"]
+    return daily_changes(read_table(spark, folder, FEED_A).select(*cols),
+                         read_table(spark, folder, FEED_B).select(*cols), CARD_TRANSACTIONS, FIXED_RUN)

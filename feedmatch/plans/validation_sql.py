@@ -199,6 +199,8 @@ FROM ({outcomes_sql()}) WHERE kind = 'reason'"""
 
 RECONCILE_FEEDS_SQL = f"SELECT outcome AS label, count(*) AS rows FROM ({outcomes_sql()}) GROUP BY outcome"
 
+OUTCOME_LABEL_COUNTS_SQL = f"SELECT outcome, count(*) AS rows FROM ({outcomes_sql()}) GROUP BY outcome"
+
 RUN_STAMP_SQL = f"SELECT id AS id_text, {STAMP} FROM feed_b"
 
 FUZZY_ORPHAN_PAIRS_SQL = f"""WITH p AS ({pairs_sql()}),
