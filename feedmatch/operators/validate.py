@@ -60,23 +60,56 @@ def field_verdicts(raw: DataFrame, spec: FeedSpec, as_of: datetime | None = None
     return raw.select(*keep, *[v.alias(f"{name}_verdict") for name, v in _verdicts(spec, as_of).items()])
 
 
-def with_key_copies(df: DataFrame, key: str, usable: Column, copies: str = "copies") -> DataFrame:
+# A key held by more rows than this is split off before the shuffle on the key.
+HOT_KEY_ROWS = 1_000_000
+# At most this many such keys are broadcast (about 80 KB of keys and counts).
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(counts: DataFrame, key: str, copies: str, hot_key_rows: int) -> list | None:
+    """The keys held by more than ``hot_key_rows`` rows, with their counts.
+
+    Runs one small job over the pre-aggregated counts. Returns ``None`` when more than
+    :data:`MAX_HOT_KEYS` keys qualify, so that no unbounded set is ever broadcast.
+    """
+    heavy = counts.where(F.col(copies) > hot_key_rows)
+    n = heavy.count()
+    if n == 0 or n > MAX_HOT_KEYS:
+        return [] if n == 0 else None
+    return heavy.collect()
+
+
+def with_key_copies(df: DataFrame, key: str, usable: Column, copies: str = "copies",
+                    hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Adds ``copies``, the number of usable rows sharing the row's ``key`` value.
 
     Rows where ``usable`` is false or null get a null count and skip the shuffle. The
-    counts are pre-aggregated per task, then joined back with a sort-merge join: the
-    count table grows with the data, so it is never broadcast, and adaptive execution
-    can split the partition of a key that holds a large share of the rows.
+    counts are pre-aggregated per task, so a key held by a third of all rows costs one
+    partial row per task. Keys held by more than ``hot_key_rows`` rows are found first
+    and their rows get their count from a broadcast of those few keys, in the task that
+    read them: they never enter the shuffle on the key, and no task receives a hot
+    key's rows. Every other row is joined with its count by a sort-merge join on the
+    key, so its output is already partitioned for the join with the other feed.
     """
     keep = F.coalesce(usable, F.lit(False))
     keyed = df.where(keep)
     loose = df.where(~keep).withColumn(copies, F.lit(None).cast("bigint"))
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias(copies))
+    hot = hot_keys(counts, key, copies, hot_key_rows)
+    if hot:
+        spark = df.sparkSession
+        hot_counts = spark.createDataFrame(hot, counts.schema)
+        values = [r[key] for r in hot]
+        heavy = keyed.where(F.col(key).isin(values)).join(F.broadcast(hot_counts), key, "inner")
+        keyed = keyed.where(~F.col(key).isin(values))
+        counts = counts.where(~F.col(key).isin(values))
+        loose = loose.unionByName(heavy.select(*df.columns, copies))
     return keyed.join(counts.hint("merge"), key, "inner").select(*df.columns, copies).unionByName(loose)
 
 
 def validated_feed(raw: DataFrame, spec: FeedSpec, side: str, as_of: datetime | None = None,
-                   keep: tuple[str, ...] = (), duplicates_on: str = TYPED) -> DataFrame:
+                   keep: tuple[str, ...] = (), duplicates_on: str = TYPED,
+                   hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Raw text, typed values, key copies and first problem of every row of one feed.
 
     Only the key is typed before the shuffle on the key; every other field is parsed
@@ -93,7 +126,7 @@ def validated_feed(raw: DataFrame, spec: FeedSpec, side: str, as_of: datetime |
     base = raw.select(*keep, *[F.col(n).alias(f"raw_{n}") for n in names],
                       typed(F.col(key.name), key).alias(key.name))
     dup_key = key.name if duplicates_on == TYPED else f"raw_{key.name}"
-    counted = with_key_copies(base, dup_key, in_domain(F.col(key.name), key))
+    counted = with_key_copies(base, dup_key, in_domain(F.col(key.name), key), hot_key_rows=hot_key_rows)
     return graded(counted, spec, side, as_of, keep)
 
 
