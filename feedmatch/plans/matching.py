@@ -36,7 +36,7 @@ def all_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return M.all_outcomes(feed_outcomes(spark, folder), SPEC)
 
 
-def reconcile_reference_mode(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_raw_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """As :func:`all_outcomes`, but duplicate keys are judged on the exact raw key text."""
     return M.all_outcomes(feed_outcomes(spark, folder, RAW), SPEC)
 

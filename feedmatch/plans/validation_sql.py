@@ -184,7 +184,7 @@ FROM ({pairs_sql()}) WHERE id_a IS NOT NULL AND id_b IS NOT NULL AND reason_a IS
 
 ALL_OUTCOMES_SQL = f"SELECT raw_id_a AS id_a, raw_id_b AS id_b, id, outcome, reason_column FROM ({outcomes_sql()})"
 
-REFERENCE_MODE_OUTCOMES_SQL = (f"SELECT raw_id_a AS id_a, raw_id_b AS id_b, id, outcome, reason_column "
+RAW_KEY_DUPLICATES_OUTCOMES_SQL = (f"SELECT raw_id_a AS id_a, raw_id_b AS id_b, id, outcome, reason_column "
                                f"FROM ({outcomes_sql('raw_id')})")
 
 STAMP = "'20250101T000000Z' AS run_id, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS loaded_at"

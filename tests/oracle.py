@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB over a table folder and compares it with a Spark result."""
+"""Runs the SQL statement of a job in DuckDB over a table folder and compares it with a Spark result."""
 
 from __future__ import annotations
 
