@@ -47,6 +47,15 @@ CARD_FAULT_WIDTHS = (
     ("merchant_out_of_range", 5178),
 )
 
+# Fixed group shares for seeded plans: the key fault, the null faults, the value faults.
+CARD_FAULT_GROUPS = (
+    (500, ("id_shift",)),
+    (2000, ("null_date", "null_client_id", "null_card_id", "null_amount", "null_merchant_id")),
+    (72500, ("date_jitter", "date_shift", "date_future", "date_malformed", "amount_rounding", "amount_change",
+             "amount_fat_finger", "amount_malformed", "client_change", "client_out_of_range", "card_change",
+             "card_out_of_range", "merchant_change", "merchant_out_of_range")),
+)
+
 # The outcome each fault must produce; a moved key leaves an orphan on both sides.
 CARD_FAULT_OUTCOMES = {
     "none": ("MATCHED",),
@@ -99,6 +108,31 @@ class FaultPlan:
     def weights(self) -> dict[str, float]:
         return {name: width / self.scale for name, width in self.widths}
 
+    @classmethod
+    def spread(cls, seed: int, groups: tuple[tuple[int, tuple[str, ...]], ...] = None,
+               scale: int = 100_000, spec: FeedSpec = CARD_TRANSACTIONS) -> FaultPlan:
+        """A plan whose faults share fixed group totals in proportions drawn from ``seed``.
+
+        ``groups`` pairs a total width (out of ``scale``) with the faults that split it;
+        by default the key fault keeps 0.5%, the null faults share 2% and the value
+        faults share 72.5%. Widths are whole numbers and every group keeps its total, so
+        one seed always gives the same plan.
+        """
+        import random
+
+        groups = groups or CARD_FAULT_GROUPS
+        rng = random.Random(seed)
+        widths = []
+        for total, names in groups:
+            draws = [rng.random() for _ in names]
+            exact = [total * d / sum(draws) for d in draws]
+            whole = [int(x) for x in exact]
+            order = sorted(range(len(names)), key=lambda i: exact[i] - whole[i], reverse=True)
+            for i in order[:total - sum(whole)]:
+                whole[i] += 1
+            widths += list(zip(names, whole))
+        return cls(seed=seed, widths=tuple(widths), scale=scale, spec=spec)
+
 
 def row_draws(raw: DataFrame, plan: FaultPlan, key: str = "id") -> DataFrame:
     """Adds the draws ``u``, ``m`` and ``s`` from the seed and the raw key text."""

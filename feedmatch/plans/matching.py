@@ -120,3 +120,21 @@ def custom_spec_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Feed A against feed B under :data:`LENIENT_SPEC`."""
     configure(spark)
     return reconcile_with_spec(read_table(spark, folder, FEED_A), read_table(spark, folder, FEED_B), LENIENT_SPEC)
+
+
+def landing_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per whole-day landing lag between the two sides of each pair, the pairs and their outcomes.
+
+    The lag is B's landing day minus A's, over every pair of feed A and feed B. It tells
+    how long unmatched rows must be carried forward before a late counterpart lands.
+    """
+    configure(spark)
+    keep = ("received_at",)
+    a = validated_feed(raw_feed(read_table(spark, folder, FEED_A), SPEC, keep), SPEC, "a", RUN.as_of, keep=keep)
+    b = validated_feed(raw_feed(read_table(spark, folder, FEED_B), SPEC, keep), SPEC, "b", RUN.as_of, keep=keep)
+    out = M.outcomes(a, b, SPEC).where(F.col("id_a").isNotNull() & F.col("id_b").isNotNull())
+    lag = F.datediff(F.to_date("received_at_b"), F.to_date("received_at_a"))
+    return out.groupBy(lag.alias("lag_days")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if((F.col("kind") == M.STATUS) & (F.col("outcome") != "MATCHED")).alias("breaks"),
+        F.count_if(F.col("kind") == M.REASON).alias("quarantined"))

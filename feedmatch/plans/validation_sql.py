@@ -212,3 +212,18 @@ SELECT oa.id AS id_a, ob.id AS id_b, CAST(abs(epoch(oa.date) - epoch(ob.date)) A
        CAST(abs(oa.amount - ob.amount) AS DECIMAL(13,2)) AS amount_gap
 FROM oa JOIN ob ON oa.client_id = ob.client_id AND oa.card_id = ob.card_id AND oa.merchant_id = ob.merchant_id
  AND abs(epoch(oa.date) - epoch(ob.date)) <= 60 AND abs(oa.amount - ob.amount) <= 0.01"""
+
+LANDING_LAG_SQL = f"""WITH a AS (SELECT * FROM feed_a),
+b AS (SELECT * FROM feed_b),
+va AS ({validated_sql('a', 'a', extra='received_at, ')}),
+vb AS ({validated_sql('b', 'b', extra='received_at, ')})
+SELECT CAST(date_diff('day', CAST(timezone('UTC', va.received_at) AS DATE),
+                      CAST(timezone('UTC', vb.received_at) AS DATE)) AS INTEGER) AS lag_days,
+       count(*) AS pairs,
+       count(*) FILTER (WHERE va.reason IS NULL AND vb.reason IS NULL AND NOT (
+         abs(epoch(va.date) - epoch(vb.date)) <= 60 AND abs(va.amount - vb.amount) <= 0.01
+         AND va.client_id = vb.client_id AND va.card_id = vb.card_id AND va.merchant_id = vb.merchant_id)) AS breaks,
+       count(*) FILTER (WHERE va.reason IS NOT NULL OR vb.reason IS NOT NULL) AS quarantined
+FROM va JOIN vb ON va.id = vb.id
+WHERE va.reason_column IS DISTINCT FROM 'id_a' AND vb.reason_column IS DISTINCT FROM 'id_b'
+GROUP BY 1"""

@@ -70,3 +70,17 @@ def test_expected_counts_sum_to_rows_plus_moved_keys(spark):
     assert sum(by_fault.values()) == 2000
     assert sum(expected.values()) == 2000 + by_fault.get("id_shift", 0)
     assert abs(by_fault["none"] / 2000 - 0.25) < 0.05
+
+
+def test_spread_plans_keep_group_totals_and_depend_only_on_the_seed():
+    one, again, other = X.FaultPlan.spread(5), X.FaultPlan.spread(5), X.FaultPlan.spread(6)
+    assert one == again and one.widths != other.widths
+    widths = dict(one.widths)
+    for total, names in X.CARD_FAULT_GROUPS:
+        assert sum(widths[n] for n in names) == total
+    assert [n for n, _ in one.widths] == [n for n, _ in X.CARD_FAULT_WIDTHS]
+
+
+def test_closed_loop_with_a_spread_plan_has_no_mismatch(spark):
+    misses = closed_loop(clean_feed(spark, 2000), work_dir(spark, "loop"), X.FaultPlan.spread(99)).collect()
+    assert misses == []
