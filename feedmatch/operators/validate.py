@@ -8,9 +8,10 @@ column name carries the side suffix, as in ``amount_b``.
 
 Duplicate keys are found with a grouped count joined back on the key, not a window: the
 count is pre-aggregated on the map side, so a key held by a third of all rows costs one
-partial row per task, and the join back is an equi-join that adaptive execution splits
-when one key is hot. Rows whose key is null, untyped or out of range never enter that
-shuffle, so they cannot pile up in one partition either.
+partial row per task. Keys held by more rows than one task should take are split off
+before the shuffle and counted through a bounded broadcast. Rows whose key is null,
+untyped or out of range never enter that shuffle, so they cannot pile up in one
+partition either.
 """
 
 from __future__ import annotations
@@ -74,8 +75,10 @@ def hot_keys(counts: DataFrame, key: str, copies: str, hot_key_rows: int) -> lis
     """
     heavy = counts.where(F.col(copies) > hot_key_rows)
     n = heavy.count()
-    if n == 0 or n > MAX_HOT_KEYS:
-        return [] if n == 0 else None
+    if n == 0:
+        return []
+    if n > MAX_HOT_KEYS:
+        return None
     return heavy.collect()
 
 

@@ -162,3 +162,20 @@ def test_break_mix_on_no_pairs_is_six_null_rows(spark):
     assert [r["break_type"] for r in rows] == ["Amount Break", "Date Break", "Client Break", "Card Break",
                                               "Merchant Break", "Multi Break"]
     assert all(r["break_count"] is None for r in rows)
+
+
+def test_a_callers_own_specification_changes_order_tolerances_and_fields(spark):
+    from feedmatch.plans.matching import LENIENT_SPEC, reconcile_with_spec
+    a = spark.createDataFrame([row(1), row(2), row(3), row(4)], COLUMNS)
+    b = spark.createDataFrame([row(1, amount="$100.90", card_id="99"), row(2, date="2020-01-15 12:59:00"),
+                               row(3, amount="$102.00", client_id="11"), row(4, amount="$1,000")], COLUMNS)
+    got = {r["id"]: (r["outcome"], r["reason_column"]) for r in reconcile_with_spec(a, b, LENIENT_SPEC).collect()}
+    assert got == {1: ("MATCHED", None), 2: ("MATCHED", None), 3: ("MULTI_BREAK", None),
+                   4: ("UNPARSEABLE", "amount_b")}
+
+
+def test_audit_without_a_manifest_fails(spark):
+    from feedmatch.plans.reconcile import first_manifest_expected
+    from feedmatch.sources.manifest import MANIFEST_SCHEMA
+    with pytest.raises(ValueError):
+        first_manifest_expected(spark.createDataFrame([], MANIFEST_SCHEMA))
