@@ -19,7 +19,8 @@ def row(case, **changes):
     return tuple(values[c] for c in ("id", "date", "client_id", "card_id", "amount", "merchant_id"))
 
 
-# Side A and side B rows per case; None means the side has no row.
+# Made-up side A and side B rows per case, each a change to the base row; an empty list
+# means the side has no row.
 CASES = {
     1: ([{}], [{}]),
     2: ([{}], [{"date": "2020-01-15 12:01:00"}]),

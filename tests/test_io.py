@@ -16,6 +16,7 @@ from feedmatch.sources.results import (PAIR_LAYOUT, QUARANTINE_LAYOUT, parquet_r
 from tests.test_properties import clean_feed
 
 COLUMNS = ["id", "date", "client_id", "card_id", "amount", "merchant_id"]
+# Made-up cells that a CSV round trip could damage: spaces, quotes, commas, line breaks, empties.
 ODD = [(" 7 ", 'a "quoted", value', "line\nbreak", "", None, "trailing  "),
        ("007", "$1,234.56", "back\\slash", "  ", "#VALUE!", "x")]
 
