@@ -24,22 +24,23 @@ from feedmatch.operators.validate import TYPED, raw_feed, validated_feed
 from feedmatch.session import configure, work_dir
 from feedmatch.sources.feeds import csv_feed_scan, csv_feed_sink
 from feedmatch.sources.manifest import build_manifest, read_manifests, write_manifests
-from feedmatch.sources.results import (PAIR_LAYOUT, QUARANTINE_LAYOUT, parquet_result_scan, parquet_result_sink,
+from feedmatch.sources.results import (pair_layout, parquet_result_scan, parquet_result_sink, quarantine_layout,
                                        replace_table)
 from feedmatch.sources.tables import FEED_A, FEED_B, RUN_MANIFESTS, read_table, spread
-from feedmatch.spec import CARD_TRANSACTIONS, FIXED_RUN, FeedSpec, RunSpec
+from feedmatch.spec import CARD_TRANSACTIONS, FIXED_RUN, TIMESTAMP, FeedSpec, RunSpec
 
 
 @dataclass(frozen=True)
 class StoredResults:
-    """Where one reconciliation wrote its two result tables."""
+    """Where one reconciliation wrote its two result tables, and the spec they follow."""
 
     pairs: str
     quarantine: str
+    spec: FeedSpec = CARD_TRANSACTIONS
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        return (parquet_result_scan(spark, self.pairs, PAIR_LAYOUT),
-                parquet_result_scan(spark, self.quarantine, QUARANTINE_LAYOUT))
+        return (parquet_result_scan(spark, self.pairs, pair_layout(self.spec)),
+                parquet_result_scan(spark, self.quarantine, quarantine_layout(self.spec)))
 
     def label_counts(self, spark: SparkSession) -> DataFrame:
         """Stored rows per status or reason, counted from the files."""
@@ -57,11 +58,12 @@ def reconcile(raw_a: DataFrame, raw_b: DataFrame, target: str, spec: FeedSpec =
     a, b = spec.sides
     out = M.outcomes(validated_feed(raw_a, spec, a, run.as_of, duplicates_on=duplicates_on),
                      validated_feed(raw_b, spec, b, run.as_of, duplicates_on=duplicates_on), spec)
+    clock = next((f.name for f in spec.fields if f.kind == TIMESTAMP), None)
     out = out.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored = StoredResults(os.path.join(target, "reconciled"), os.path.join(target, "quarantine"))
+        stored = StoredResults(os.path.join(target, "reconciled"), os.path.join(target, "quarantine"), spec)
         parquet_result_sink(M.reconciled_pairs(out, spec, run), stored.pairs,
-                            partition_month_of=f"{spec.fields[0].name}_{a}", cluster_by=("status",))
+                            partition_month_of=f"{clock}_{a}" if clock else None, cluster_by=("status",))
         parquet_result_sink(M.quarantine_rows(out, spec, run), stored.quarantine, cluster_by=("reason",))
     finally:
         out.unpersist()

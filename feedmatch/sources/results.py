@@ -9,24 +9,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, StructType, TimestampType)
-
-PAIR_LAYOUT = StructType([
-    StructField("id", LongType()),
-    StructField("date_a", TimestampType()), StructField("date_b", TimestampType()),
-    StructField("client_id_a", LongType()), StructField("client_id_b", LongType()),
-    StructField("card_id_a", LongType()), StructField("card_id_b", LongType()),
-    StructField("amount_a", DecimalType(12, 2)), StructField("amount_b", DecimalType(12, 2)),
-    StructField("merchant_id_a", LongType()), StructField("merchant_id_b", LongType()),
-    StructField("status", StringType()), StructField("run_id", StringType()),
-    StructField("loaded_at", TimestampType()),
-])
-
-QUARANTINE_LAYOUT = StructType(
-    [StructField(n, StringType()) for n in (
-        "id", "date_a", "date_b", "client_id_a", "client_id_b", "card_id_a", "card_id_b", "amount_a", "amount_b",
-        "merchant_id_a", "merchant_id_b", "reason", "reason_column", "run_id")]
-    + [StructField("loaded_at", TimestampType())])
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampType
+
+from feedmatch.spec import CARD_TRANSACTIONS, INTEGER, TIMESTAMP, FeedSpec, FieldSpec
+
+def _field_type(field: FieldSpec):
+    if field.kind == INTEGER:
+        return LongType()
+    if field.kind == TIMESTAMP:
+        return TimestampType()
+    return DecimalType(field.precision, field.scale)
+
+
+def pair_layout(spec: FeedSpec) -> StructType:
+    """Columns of the pairs table: typed key, both sides' typed values, status and stamp."""
+    a, b = spec.sides
+    return StructType([StructField(spec.key.name, LongType())]
+                      + [StructField(f"{f.name}_{s}", _field_type(f)) for f in spec.fields for s in (a, b)]
+                      + [StructField("status", StringType()), StructField("run_id", StringType()),
+                         StructField("loaded_at", TimestampType())])
+
+
+def quarantine_layout(spec: FeedSpec) -> StructType:
+    """Columns of the quarantine table: raw key, both sides' raw text, reason, column and stamp."""
+    a, b = spec.sides
+    return StructType([StructField(spec.key.name, StringType())]
+                      + [StructField(f"{f.name}_{s}", StringType()) for f in spec.fields for s in (a, b)]
+                      + [StructField(n, StringType()) for n in ("reason", "reason_column", "run_id")]
+                      + [StructField("loaded_at", TimestampType())])
+
+
+PAIR_LAYOUT = pair_layout(CARD_TRANSACTIONS)
+QUARANTINE_LAYOUT = quarantine_layout(CARD_TRANSACTIONS)
 
 MONTH = "month"
 
@@ -91,11 +105,12 @@ def result_table_layout(spark: SparkSession, name: str, layout: StructType, loca
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parted} LOCATION '{loc}'")
 
 
-def replace_table(df: DataFrame, table: str) -> int:
+def replace_table(df: DataFrame, table: str, month_of: str = "date_a") -> int:
     """Replaces every row of the existing catalog table ``table`` with ``df``; returns its row count.
 
     A missing table is an error and nothing is created. Columns are matched by name and
-    cast to the table's types.
+    cast to the table's types; a table partitioned by month gets the month of the
+    ``month_of`` column.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
@@ -103,7 +118,7 @@ def replace_table(df: DataFrame, table: str) -> int:
     target = spark.table(table).schema
     rows = df
     if MONTH in target.fieldNames() and MONTH not in df.columns:
-        rows = rows.withColumn(MONTH, F.date_format(F.col("date_a"), "yyyy-MM"))
+        rows = rows.withColumn(MONTH, F.date_format(F.col(month_of), "yyyy-MM"))
     rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     rows.write.insertInto(table, overwrite=True)

@@ -180,3 +180,16 @@ def test_audit_without_a_manifest_fails(spark):
     from feedmatch.sources.manifest import MANIFEST_SCHEMA
     with pytest.raises(ValueError):
         first_manifest_expected(spark.createDataFrame([], MANIFEST_SCHEMA))
+
+
+def test_results_of_another_specification_are_stored_and_read_back(spark):
+    from feedmatch.plans.matching import LENIENT_SPEC
+    from feedmatch.plans.reconcile import reconcile
+    from feedmatch.session import work_dir
+    a = spark.createDataFrame([row(1), row(2)], COLUMNS)
+    b = spark.createDataFrame([row(1, amount="$100.50"), row(2, amount="n/a")], COLUMNS)
+    stored = reconcile(a, b, work_dir(spark, "lenient"), LENIENT_SPEC, FIXED_RUN)
+    pairs, quarantine = stored.read(spark)
+    assert pairs.columns[:3] == ["id", "amount_a", "amount_b"]
+    assert [r["status"] for r in pairs.collect()] == ["MATCHED"]
+    assert [r["reason_column"] for r in quarantine.collect()] == ["amount_b"]
