@@ -139,11 +139,15 @@ def register_reporting_views(spark: SparkSession, reconciled: str = "reconciled"
 
 
 def reporting_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Registers the stored tables and the four reporting views; returns each view's row count."""
+    """Registers the stored tables and the four reporting views; returns each view's row count.
+
+    Every view, the two base views included, is kept as SQL text and resolved again on
+    each query, so the views see files written after they were registered.
+    """
     configure(spark)
     for name in (RECONCILED, QUARANTINE):
         path = table_path(folder, name).replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} USING parquet OPTIONS (path '{path}')")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{path}`")
     names = register_reporting_views(spark)
     counts = [spark.table(n).select(F.lit(n).alias("view_name"), F.count(F.lit(1)).alias("row_count"))
               for n in names]
