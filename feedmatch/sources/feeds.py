@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -24,11 +25,16 @@ CSV_OPTIONS = {
 def csv_feed_scan(spark: SparkSession, path: str, columns: list[str], multiline: bool = True) -> DataFrame:
     """The named columns of the headered CSV files under ``path``, all as text.
 
-    ``multiline`` allows quoted line breaks inside cells; it reads each file in one task,
-    so large feeds should arrive as many files. A missing column is an error.
+    The header names a text schema that is declared for the read, with no type
+    inference, and every file's header is checked against it, so a file with other
+    columns is an error rather than read out of place. ``multiline`` allows quoted line
+    breaks inside cells; it reads each file in one task, so large feeds should arrive
+    as many files. A missing column is an error.
     """
-    raw = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
-           .option("multiLine", str(multiline).lower()).csv(path))
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
+    header = reader.option("inferSchema", "false").csv(path).columns
+    text = StructType([StructField(c, StringType()) for c in header])
+    raw = reader.option("enforceSchema", "false").schema(text).csv(path)
     missing = [c for c in columns if c not in raw.columns]
     if missing:
         raise ValueError(f"feed at {path} lacks columns {missing}; it has {raw.columns}")

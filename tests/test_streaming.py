@@ -62,6 +62,13 @@ def test_stream_ends_with_the_batch_outcomes_across_a_restart(spark):
     layout = S.run_until_read(spark, paths["a"], paths["b"], state, SPEC, RUN)
     final = Counter(S.current_outcomes(spark, layout, SPEC).collect())
     assert final == batch_outcomes(spark, [0, 1, 2])
+    batch_a = spark.createDataFrame([r for d in range(3) for r in LANDINGS["a"][d]], SCHEMA)
+    batch_b = spark.createDataFrame([r for d in range(3) for r in LANDINGS["b"][d]], SCHEMA)
+    out = M.outcomes(validated_feed(batch_a, SPEC, "a", RUN.as_of), validated_feed(batch_b, SPEC, "b", RUN.as_of), SPEC)
+    assert (Counter(S.current_reconciled(spark, layout, SPEC, RUN).collect())
+            == Counter(M.reconciled_pairs(out, SPEC, RUN).collect()))
+    assert (Counter(S.current_quarantine(spark, layout, SPEC, RUN).collect())
+            == Counter(M.quarantine_rows(out, SPEC, RUN).collect()))
     counts = {r["outcome"]: r["rows"] for r in S.running_counts(spark, layout).collect()}
     assert counts == dict(Counter(r["outcome"] for r in final.elements()))
     assert counts["DUPLICATE_ID"] == 3
