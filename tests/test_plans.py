@@ -28,3 +28,13 @@ def test_reports_aggregate_partially(spark, small):
     text = plan_text(reports.counterparty_risk(spark, small))
     assert "partial_count" in text
     assert "ReadSchema: struct<id:bigint,client_id_a:bigint" in text or "client_id_a" in text
+
+
+def test_other_jobs_form_no_pairs_and_run_no_python(spark, small):
+    from feedmatch.plans import audit, faults, matching, reconcile
+    jobs = [matching.fuzzy_orphan_pairs, matching.reconcile_raw_key_duplicates, matching.landing_lag,
+            faults.corrupted_feed, faults.expected_outcomes, reconcile.daily_incremental_reconcile,
+            reports.dashboard_refresh, reports.monthly_exposure, audit.audit_verdicts]
+    for job in jobs:
+        text = plan_text(job(spark, small))
+        assert not any(f in text for f in FORBIDDEN), (job.__name__, text)
