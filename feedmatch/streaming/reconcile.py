@@ -96,25 +96,27 @@ def key_tracker(spec: FeedSpec):
             first = {s: [None] * width for s in sides}
         previous = slot(counts, first)
 
-        def duplicates(side: str, rows: list[list]) -> pd.DataFrame:
-            frame = pd.DataFrame(rows, columns=[f"raw_{c}" for c in cols])
+        def duplicates(side: str, rows: pd.DataFrame) -> pd.DataFrame:
+            frame = rows.rename(columns={c: f"raw_{c}" for c in cols}).reset_index(drop=True)
             frame.insert(0, "side", side)
             frame.insert(0, KEY, key[0])
             frame.insert(0, "event", "dup")
             return frame.reindex(columns=names)
 
+        # Chunks arrive as Arrow batches; copies pass through as whole slices, so a key
+        # with many rows costs a few vectorised steps per batch and no per-row Python.
         for chunk in chunks:
             for side in sides:
-                rows = chunk.loc[chunk["side"] == side, cols].values.tolist()
-                if not rows:
+                rows = chunk.loc[chunk["side"] == side, cols]
+                if rows.empty:
                     continue
                 seen = counts[side]
                 if seen == 1:
-                    yield duplicates(side, [first[side]])
+                    yield duplicates(side, pd.DataFrame([first[side]], columns=cols))
                 if seen + len(rows) >= 2:
                     yield duplicates(side, rows)
                 elif seen == 0:
-                    first[side] = rows[0]
+                    first[side] = [None if pd.isna(v) else v for v in rows.iloc[0].tolist()]
                 counts[side] = seen + len(rows)
 
         state.update(tuple([counts[s] for s in sides] + [v for s in sides for v in first[s]]))
