@@ -88,3 +88,13 @@ def test_daily_counts_follow_late_partners(spark):
         final[r["outcome"]] = r["rows"]
     want = Counter(r["outcome"] for r in batch_outcomes(spark, [0, 1, 2]).elements())
     assert {k: v for k, v in final.items() if v} == dict(want)
+
+
+def test_daily_counts_end_at_the_batch_counts_on_stored_feeds(spark, data_root):
+    from feedmatch.plans import matching, reconcile
+    folder = f"{data_root}/odd"
+    last = {}
+    for r in sorted(reconcile.daily_incremental_reconcile(spark, folder).collect(), key=lambda r: r["landing_day"]):
+        last[r["outcome"]] = r["rows"]
+    batch = Counter(r["outcome"] for r in matching.all_outcomes(spark, folder).collect())
+    assert {k: v for k, v in last.items() if v} == dict(batch)
