@@ -129,3 +129,21 @@ def monthly_exposure(facts: DataFrame) -> DataFrame:
         F.count_if(status != MATCHED).alias("breaks"),
         F.sum("break_amount_usd").alias("exposure"),
     )
+
+
+def load_status_changes(reconciled: DataFrame) -> DataFrame:
+    """Keys moving between statuses from one stored load to the next load that holds them.
+
+    Per key, its loads in run-id order are paired with the load before; the first load
+    that holds a key has no previous load and no previous status. A key stored twice in
+    one load counts once per distinct status. The window holds one key's loads, so its
+    size is bounded by the number of loads, whatever the number of rows.
+    """
+    per_load = reconciled.select("run_id", "id", "status").distinct()
+    order = Window.partitionBy("id").orderBy("run_id", "status")
+    steps = per_load.select(
+        F.lag("run_id").over(order).alias("previous_run_id"), "run_id",
+        F.lag("status").over(order).alias("from_status"), F.col("status").alias("to_status"))
+    between_loads = steps.where(~F.col("previous_run_id").eqNullSafe(F.col("run_id")))
+    return between_loads.groupBy("previous_run_id", "run_id", "from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("keys"))

@@ -65,6 +65,12 @@ def monthly_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return R.monthly_exposure(facts(spark, folder))
 
 
+def load_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys moving between statuses from one stored load to the next: breaks resolved or opened."""
+    configure(spark)
+    return R.load_status_changes(read_table(spark, folder, RECONCILED))
+
+
 def dashboard(facts_df: DataFrame, quarantine_df: DataFrame) -> DataFrame:
     """The dashboard's four panels as rows of ``panel, label, rank, value``."""
     value = "decimal(23,2)"

@@ -193,3 +193,15 @@ def test_results_of_another_specification_are_stored_and_read_back(spark):
     assert pairs.columns[:3] == ["id", "amount_a", "amount_b"]
     assert [r["status"] for r in pairs.collect()] == ["MATCHED"]
     assert [r["reason_column"] for r in quarantine.collect()] == ["amount_b"]
+
+
+
+def test_status_changes_between_loads(spark):
+    # Made-up stored pairs of three loads; key 2 is stored twice in the second load.
+    rows = [("r1", 1, "MATCHED"), ("r1", 2, "AMOUNT_BREAK"), ("r2", 1, "MATCHED"), ("r2", 2, "MATCHED"),
+            ("r2", 2, "MATCHED"), ("r2", 3, "DATE_BREAK"), ("r3", 3, "MATCHED")]
+    stored = spark.createDataFrame(rows, "run_id string, id long, status string")
+    got = {tuple(r[:4]): r["keys"] for r in R.load_status_changes(stored).collect()}
+    assert got == {(None, "r1", None, "MATCHED"): 1, (None, "r1", None, "AMOUNT_BREAK"): 1,
+                   ("r1", "r2", "MATCHED", "MATCHED"): 1, ("r1", "r2", "AMOUNT_BREAK", "MATCHED"): 1,
+                   (None, "r2", None, "DATE_BREAK"): 1, ("r2", "r3", "DATE_BREAK", "MATCHED"): 1}
