@@ -67,12 +67,16 @@ HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(counts: DataFrame, key: str, copies: str, hot_key_rows: int) -> list | None:
+def hot_keys(counts: DataFrame, key: str, copies: str, hot_key_rows: int | None) -> list | None:
     """The keys held by more than ``hot_key_rows`` rows, with their counts.
 
     Runs one small job over the pre-aggregated counts. Returns ``None`` when more than
-    :data:`MAX_HOT_KEYS` keys qualify, so that no unbounded set is ever broadcast.
+    :data:`MAX_HOT_KEYS` keys qualify, so that no unbounded set is ever broadcast, and
+    when ``hot_key_rows`` is ``None``: a caller whose keys are known to be spread can
+    skip the job that way.
     """
+    if hot_key_rows is None:
+        return None
     heavy = counts.where(F.col(copies) > hot_key_rows)
     n = heavy.count()
     if n == 0:
@@ -83,7 +87,7 @@ def hot_keys(counts: DataFrame, key: str, copies: str, hot_key_rows: int) -> lis
 
 
 def with_key_copies(df: DataFrame, key: str, usable: Column, copies: str = "copies",
-                    hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                    hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Adds ``copies``, the number of usable rows sharing the row's ``key`` value.
 
     Rows where ``usable`` is false or null get a null count and skip the shuffle. The
@@ -112,7 +116,7 @@ def with_key_copies(df: DataFrame, key: str, usable: Column, copies: str = "copi
 
 def validated_feed(raw: DataFrame, spec: FeedSpec, side: str, as_of: datetime | None = None,
                    keep: tuple[str, ...] = (), duplicates_on: str = TYPED,
-                   hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                   hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Raw text, typed values, key copies and first problem of every row of one feed.
 
     Only the key is typed before the shuffle on the key; every other field is parsed

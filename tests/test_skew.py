@@ -49,3 +49,13 @@ def test_hot_duplicate_key_skips_the_shuffle_and_every_copy_is_reported(skew_ses
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert re.search(r"Filter .*NOT \(try_cast\(id#\d+ as bigint\) (= 7|INSET 7)\)", plan), plan
+
+
+def test_hot_key_check_can_be_skipped_without_changing_results(spark):
+    clean = clean_feed(spark, 300)
+    a = clean.unionByName(clean.where(F.col("id") == "7"))
+    checked = M.outcomes(validated_feed(a, SPEC, "a", RUN.as_of, hot_key_rows=1),
+                         validated_feed(clean, SPEC, "b", RUN.as_of, hot_key_rows=1), SPEC)
+    skipped = M.outcomes(validated_feed(a, SPEC, "a", RUN.as_of, hot_key_rows=None),
+                         validated_feed(clean, SPEC, "b", RUN.as_of, hot_key_rows=None), SPEC)
+    assert Counter(M.all_outcomes(checked, SPEC).collect()) == Counter(M.all_outcomes(skipped, SPEC).collect())
