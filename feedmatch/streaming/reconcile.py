@@ -230,18 +230,19 @@ def keyed_sink(spec: FeedSpec, run: RunSpec, layout: StreamLayout):
 
 
 def start(spark: SparkSession, landing_a: str, landing_b: str, root: str, spec: FeedSpec, run: RunSpec,
-          files_per_trigger: int = 1, available_now: bool = True):
+          files_per_trigger: int = 1, available_now: bool = True, interval: str = "1 minute"):
     """Starts both streaming queries over the two landing folders; returns them.
 
     Progress lives under ``root``: starting again with the same ``root`` resumes after
-    the last committed batch. ``available_now`` reads what has landed and stops;
-    otherwise the queries keep running and pick up new files as they land.
+    the last committed batch. ``available_now`` reads what has landed and stops, which
+    suits a scheduled run such as the daily one; otherwise the queries keep running and
+    pick up new files every ``interval``.
     """
     layout = StreamLayout(root)
     a, b = spec.sides
     rows = (landing_stream(spark, landing_a, spec, a, files_per_trigger)
             .unionByName(landing_stream(spark, landing_b, spec, b, files_per_trigger)))
-    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    trigger = {"availableNow": True} if available_now else {"processingTime": interval}
     rejects = (rows.where(~_valid_key(spec)).writeStream.foreachBatch(rejects_sink(spec, run, layout))
                .option("checkpointLocation", layout.checkpoint(REJECTS)).trigger(**trigger).start())
     keyed = (key_events(rows, spec).writeStream.foreachBatch(keyed_sink(spec, run, layout))
