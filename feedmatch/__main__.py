@@ -41,6 +41,7 @@ def _print(rows) -> None:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the command line, runs one job and returns the process exit status."""
     parser = argparse.ArgumentParser(prog="feedmatch")
     jobs = parser.add_subparsers(dest="job", required=True)
     gen = jobs.add_parser("generate")

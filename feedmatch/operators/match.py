@@ -46,6 +46,7 @@ def match_feeds(valid_a: DataFrame, valid_b: DataFrame, spec: FeedSpec) -> DataF
 
 
 def both_present(spec: FeedSpec) -> Column:
+    """True on a row of the paired feeds where both sides have a usable row."""
     a, b = spec.sides
     key = spec.key.name
     return F.col(f"{key}_{a}").isNotNull() & F.col(f"{key}_{b}").isNotNull()
@@ -58,6 +59,7 @@ def break_flags(spec: FeedSpec) -> dict[str, Column]:
 
 
 def break_count(spec: FeedSpec) -> Column:
+    """The number of fields of a pair that disagree beyond their tolerance."""
     flags = break_flags(spec)
     return sum(F.coalesce(flag, F.lit(False)).cast("int") for flag in flags.values())
 
@@ -71,6 +73,7 @@ def status(spec: FeedSpec) -> Column:
 
 
 def field_gap(spec: FeedSpec, name: str) -> Column:
+    """The absolute gap between the two sides' typed values of one field."""
     a, b = spec.sides
     return gap(F.col(f"{name}_{a}"), F.col(f"{name}_{b}"), spec.field(name))
 

@@ -21,6 +21,7 @@ OUTCOMES = {"none": "MATCHED", "date_jitter": "MATCHED", "amount_rounding": "MAT
 
 
 def draw(stream: str) -> str:
+    """The draw of one stream for seed 7, from the first eight hex digits of the MD5 digest."""
     return f"CAST(('0x' || substr(md5('7:' || id || ':{stream}'), 1, 8)) AS BIGINT)"
 
 
@@ -52,6 +53,7 @@ AMOUNT_AFTER = f"""CASE WHEN fault = 'amount_malformed' THEN '#VALUE!' ELSE coal
 
 
 def entity_after(col: str, prefix: str, size: int, offset: int) -> str:
+    """An entity id after its change or out-of-range fault."""
     v = int_of(col)
     return f"""coalesce(CASE
   WHEN fault = '{prefix}_change' THEN CAST((({v} + 1 + m % {size - 1}) % {size} + {size}) % {size} AS VARCHAR)
@@ -65,6 +67,7 @@ MERCHANT_AFTER = entity_after("merchant_id", "merchant", 100343, 1000000)
 
 
 def nulled(col: str, after: str) -> str:
+    """A column after its null fault, else its value after other faults."""
     return f"CASE WHEN fault = 'null_{col}' THEN NULL ELSE {after} END"
 
 

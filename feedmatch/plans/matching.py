@@ -23,10 +23,12 @@ from feedmatch.spec import INTEGER, MONEY, TIMESTAMP, UTC, FeedSpec, FieldSpec,
 
 
 def feed_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable rows of feed A and feed B paired on the typed key."""
     return M.match_feeds(validated(spark, folder, FEED_A, "a"), validated(spark, folder, FEED_B, "b"), SPEC)
 
 
 def feed_outcomes(spark: SparkSession, folder: str, duplicates_on: str = TYPED) -> DataFrame:
+    """Every row of feed A and feed B in its outcome, with both sides' columns."""
     return M.outcomes(validated(spark, folder, FEED_A, "a", duplicates_on),
                       validated(spark, folder, FEED_B, "b", duplicates_on), SPEC)
 

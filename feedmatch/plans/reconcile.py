@@ -102,6 +102,7 @@ def publish_if_clean(spark: SparkSession, stored: StoredResults, audit: DataFram
 
 
 def require_tables(spark: SparkSession, *tables: str) -> None:
+    """Fails, before any work, when a target table does not exist."""
     missing = [t for t in tables if not spark.catalog.tableExists(t)]
     if missing:
         raise ValueError(f"target tables do not exist: {missing}")

@@ -29,6 +29,7 @@ FROM ({outcomes_sql()}) GROUP BY kind"""
 
 
 def label_audit_sql(found: str, expected: str) -> str:
+    """Found against expected counts per label, zero where a side lacks the label."""
     return f"""SELECT coalesce(f.label, e.label) AS label, coalesce(f.rows, 0) AS found,
        coalesce(e.expected, 0) AS expected, coalesce(f.rows, 0) <> coalesce(e.expected, 0) AS mismatch
 FROM ({found}) f FULL OUTER JOIN ({expected}) e ON f.label = e.label"""

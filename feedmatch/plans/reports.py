@@ -11,11 +11,13 @@ from feedmatch.sources.tables import QUARANTINE, RECONCILED, read_table, table_p
 
 
 def facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored pairs with their exposure."""
     configure(spark)
     return R.pair_exposure(read_table(spark, folder, RECONCILED))
 
 
 def quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored quarantine rows."""
     configure(spark)
     return read_table(spark, folder, QUARANTINE)
 

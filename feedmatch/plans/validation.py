@@ -80,6 +80,7 @@ def field_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validated(spark: SparkSession, folder: str, name: str, side: str, duplicates_on: str = V.TYPED) -> DataFrame:
+    """One stored feed validated as the given side."""
     return V.validated_feed(feed(spark, folder, name), SPEC, side, RUN.as_of, duplicates_on=duplicates_on)
 
 

@@ -16,19 +16,23 @@ ID_RANGES = {"client_id": (0, 1998), "card_id": (0, 6144), "merchant_id": (0, 10
 
 
 def int_of(c: str) -> str:
+    """The integer rule: an optional sign and digits, white space around allowed."""
     return f"TRY_CAST(regexp_extract({c}, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT)"
 
 
 def naive_time_of(c: str) -> str:
+    """The time rule without a zone: exactly yyyy-MM-dd HH:mm:ss and a real calendar time."""
     return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
             f"THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END")
 
 
 def time_of(c: str) -> str:
+    """The time rule, read as UTC."""
     return f"timezone('UTC', {naive_time_of(c)})"
 
 
 def money_of(c: str) -> str:
+    """The money rule: one leading $ dropped, then a decimal rounded to cents."""
     return f"TRY_CAST(CASE WHEN starts_with({c}, '$') THEN substr({c}, 2) ELSE {c} END AS DECIMAL(12,2))"
 
 
@@ -55,6 +59,7 @@ OK_TESTS = {
 
 
 def verdicts_sql(table: str, extra: str = "") -> str:
+    """Typed values and the verdict of every column."""
     cols = ", ".join(f"{_verdict('raw_' + n, n, OK_TESTS[n])} AS v_{n}" for n in ("id",) + FIELDS)
     return f"SELECT *, {cols} FROM ({typed_sql(table, extra)})"
 

@@ -14,6 +14,7 @@ RUN_MANIFESTS = "run_manifests"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where the table ``name`` is stored in ``folder``."""
     return os.path.join(folder, f"{name}.parquet")
 
 
