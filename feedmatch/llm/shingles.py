@@ -95,8 +95,8 @@ def shingle_hashes(words: np.ndarray, begin: np.ndarray,
     return mix(total), at
 
 
-def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Slices a string column into runs of whole texts of about ``CHUNK_BYTES``.
+def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Slices a string column into runs of whole texts of about ``size`` bytes.
 
     Yields the index of the run's first text, its bytes and its text offsets. A longer
     text is a run of its own; a null counts as empty.
@@ -109,7 +109,7 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         yield at, data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at]
         at = to
 
