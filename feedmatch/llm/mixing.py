@@ -67,41 +67,44 @@ def budgets(supply: Mapping[Path, int], total: float, weights: Mapping[Path, flo
 
 
 def mixed(documents: DataFrame, levels: Sequence[str] = LEVELS, weights: Mapping[Path, float] | None = None,
-          total_tokens: int | None = None, max_epochs: int = MAX_EPOCHS, seed: int = 0) -> DataFrame:
+          used: float = 1.0, max_epochs: int = MAX_EPOCHS, seed: int = 0) -> DataFrame:
     """``documents`` with ``n_tokens`` and ``copies``, the times each is used in the mixture.
 
     ``levels`` name the columns that lead from the root to a leaf; a null there is a source of
-    its own. ``total_tokens`` defaults to as many as the documents have. A leaf's last epoch
-    ends before the document that would exceed its budget. Rows with the same ``doc_id`` are
-    used equally often. The table of leaves, one row per source, is handled by the driver.
+    its own. The mixture has ``used`` times as many tokens as the documents, or fewer if they
+    cannot supply them in ``max_epochs``. A leaf's last epoch ends before the document that would
+    exceed its budget. Rows with the same ``doc_id`` are used equally often. Columns that are
+    there already under the two names are replaced. The table of leaves, one row per source,
+    is handled by the driver.
     """
     spark = documents.sparkSession
     leaf = F.array(*(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in levels))
-    sized = documents.withColumn("n_tokens", tokens())
+    kept = [c for c in documents.columns if c not in ("n_tokens", "copies")]
+    sized = documents.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), F.col("doc_id"), leaf.alias("leaf"),
+                             tokens().alias("n_tokens"))
     rank = lambda epoch: F.xxhash64(F.lit(seed), epoch, F.coalesce("doc_id", F.lit(-1)))
-    narrow = stored(sized.select("doc_id", leaf.alias("leaf"), "n_tokens"), work_dir(spark, "mixing"), "sizes")
+    narrow = stored(sized.drop("row"), work_dir(spark, "mixing"), "sizes")
     supply = {tuple(r.leaf): r.held for r in narrow.groupBy("leaf").agg(F.sum("n_tokens").alias("held")).collect()}
-    total = sum(supply.values()) if total_tokens is None else total_tokens
+    total = used * sum(supply.values())
     plan = [(list(k), int(b // supply[k]) if supply[k] else 1, int(b % supply[k]) if supply[k] else 0)
             for k, b in budgets(supply, total, weights or {}, max_epochs).items()]
-    plan = F.broadcast(spark.createDataFrame(plan, "leaf array<string>, epochs int, rest long"))
+    planned = F.broadcast(spark.createDataFrame(plan, "leaf array<string>, epochs int, rest long"))
 
     # The last document of each leaf's partial epoch: first its range of ranks, then itself.
-    last = (narrow.join(plan, "leaf").where("rest > 0").withColumn("rank", rank(F.col("epochs")))
+    last = (narrow.join(planned, "leaf").where("rest > 0").withColumn("rank", rank(F.col("epochs")))
             .withColumn("range", F.shiftright("rank", RANGE_SHIFT)))
     before = Window.partitionBy("leaf").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (last.groupBy("leaf", "range").agg(F.sum("n_tokens").alias("held"))
-              .withColumn("before", F.coalesce(F.sum("held").over(before), F.lit(0))).join(plan, "leaf")
+              .withColumn("before", F.coalesce(F.sum("held").over(before), F.lit(0))).join(planned, "leaf")
               .where("before <= rest and before + held > rest").select("leaf", "range", "before"))
     running = F.col("before") + F.sum("n_tokens").over(Window.partitionBy("leaf").orderBy("rank"))
     cuts = (last.join(F.broadcast(ranges), ["leaf", "range"]).withColumn("running", running)
             .groupBy("leaf").agg(F.min(F.when(F.col("running") > F.col("rest"), F.col("rank"))).alias("cut")))
     cuts = {tuple(r.leaf): r.cut for r in cuts.collect()}
-    uses = spark.createDataFrame([(list(r[0]), r[1], cuts.get(tuple(r[0])) if r[2] else -(1 << 63)) for r in plan.collect()],
+    uses = spark.createDataFrame([(leaf, epochs, cuts.get(tuple(leaf)) if rest else -(1 << 63)) for leaf, epochs, rest in plan],
                                  "leaf array<string>, epochs int, cut long")
-    return (sized.withColumn("leaf", leaf).join(F.broadcast(uses), "leaf")
-            .withColumn("copies", F.col("epochs") + F.coalesce(rank(F.col("epochs")) < F.col("cut"), F.lit(True)).cast("int"))
-            .select(*documents.columns, "n_tokens", "copies"))
+    copies = F.col("epochs") + F.coalesce(rank(F.col("epochs")) < F.col("cut"), F.lit(True)).cast("int")
+    return sized.join(F.broadcast(uses), "leaf").select("row.*", "n_tokens", copies.alias("copies"))
 
 
 def with_domain(documents: DataFrame) -> DataFrame:
