@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmatch.llm.shingles import text_chunks
-from feedmatch.llm.stored import stored
+from feedmatch.llm.stored import sent_if_small, stored
 from feedmatch.session import work_dir
 from feedmatch.sources.tables import read_table
 
@@ -112,6 +112,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     rows = stored(documents.mapInArrow(_digests, "doc_id long, text_sha256 string, fingerprint long"), folder, "digests")
     repeated = repeated_fingerprints(rows, rows.count())
     suspects = stored(rows.join(repeated, "fingerprint").select("doc_id", "text_sha256").distinct(), folder, "suspects")
+    suspects = sent_if_small(suspects)
     groups = stored(
         documents.join(suspects, documents["doc_id"].eqNullSafe(suspects["doc_id"]))
         .select(documents["doc_id"], "text", "text_sha256").mapInArrow(_lower, "doc_id long, text_sha256 string, bytes binary")
