@@ -14,7 +14,7 @@ from feedmatch.llm.decontaminate import leaked_passages
 from feedmatch.llm.language_id import known_languages, learn_languages
 from feedmatch.llm.mixing import mixed, with_domain
 from feedmatch.llm.ngram_join import similar_documents
-from feedmatch.llm.stored import stored
+from feedmatch.llm.stored import sent_if_small, stored
 from feedmatch.llm.token_files import token_table
 from feedmatch.session import work_dir
 from feedmatch.sources.tables import read_table
@@ -30,14 +30,20 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies, once."""
-    kept = similar_documents(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    found = stored(similar_documents(docs), work_dir(spark, "near-copies"), "found")
+    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
+    repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    docs = docs.join(sent_if_small(copies), "doc_id", "left_anti")
+    twice = sent_if_small(repeated)
+    return (docs.join(twice, "doc_id", "left_anti")
+            .unionByName(docs.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
     leaks = leaked_passages(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaked = stored(leaks.select("doc_id").distinct(), work_dir(spark, "benchmark-leaks"), "leaked")
+    return docs.join(sent_if_small(leaked), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,15 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmatch.llm.stored import stored
+from feedmatch.llm.stored import sent_if_small, stored
 from feedmatch.session import work_dir
 from feedmatch.sources.tables import read_table
 
 SIMILARITY_PERCENT = 75
 SHINGLE_WORDS = 5
 RADIUS = 15
-#: Passage shingles are sent to every task up to this number, and joined by a shuffle beyond.
-BROADCAST_SHINGLES = 1_000_000
 #: Stands for a null id.
 NO_ID = -(1 << 63)
 
@@ -83,16 +81,14 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame, similarity_perce
     stretches = None
     for k in sizes:
         own = items.where(F.least("size", F.lit(SHINGLE_WORDS)) == k)
-        known = own.select("size", F.posexplode(_shingles(k)).alias("at", "shingle")).distinct()
-        if known.count() <= BROADCAST_SHINGLES:
-            known = F.broadcast(known)
+        known = sent_if_small(own.select("size", F.posexplode(_shingles(k)).alias("at", "shingle")).distinct())
         start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("at"), F.col("n") - F.col("size")))
         hits = (documents.select("doc_id", F.size("words").alias("n"), F.posexplode(_shingles(k)).alias("place", "shingle"))
                 .join(known, "shingle").select("doc_id", start.alias("start"), "size"))
         stretches = hits if stretches is None else stretches.unionByName(hits)
     keys = ["doc_id", "start", "size"]
     stretches = stored(stretches.distinct(), folder, "stretches")
-    cut = stored(documents.join(stretches, "doc_id").select(*keys, F.slice("words", F.col("start") + 1, F.col("size")).alias("words"))
+    cut = stored(documents.join(sent_if_small(stretches), "doc_id").select(*keys, F.slice("words", F.col("start") + 1, F.col("size")).alias("words"))
                  .distinct(), folder, "cut")
 
     ours = _simhash(cut, keys).select(*keys, "simhash", _blocks(radius).alias("part"))

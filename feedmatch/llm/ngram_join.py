@@ -6,9 +6,9 @@ Documents whose first shingles and size are the same form one group; only groups
 compared, on the shingles they share, and what remains is expanded to its members and
 verified on whole sets.
 
-The work runs in two passes. The first ties each group to the one other group it shares
-most with, which gathers sets of near copies without listing their pairs. The second
-compares only what the first left apart, so that no link between two components is missed.
+The work runs in two passes. In the first each group tries one other group at a time, which
+gathers sets of near copies without listing their pairs. The second compares only what the
+first left apart, so that no link between two components is missed.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feedmatch.llm.components import components
 from feedmatch.llm.shingles import mix, shingle_hashes, shingle_sets, text_chunks, word_hashes
-from feedmatch.llm.stored import stored
+from feedmatch.llm.stored import sent_if_small, stored
 from feedmatch.session import work_dir
 from feedmatch.sources.tables import read_table
 
@@ -32,6 +32,9 @@ CELL_BITS, PART_BITS = 20, 14
 #: First shingles that one task compares at a time.
 BLOCK_ROWS = 1_000_000
 PAIR_ROWS = 2_000_000
+#: Times that each group tries the likeliest of a few others before all that remain are compared.
+TURNS = 4
+PARTNERS = 16
 #: Groups on a shingle that more groups hold are looked at in the second pass only.
 FEW_HOLDERS = 8
 SALTS = 64
@@ -142,8 +145,7 @@ def _blocks(levels: np.ndarray, blocks: int, percent: int):
 
 
 _SHARED = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_id", pa.int64()), ("group_id", pa.int64()),
-                     ("last", pa.int64()), ("shingle", pa.int64()), ("place", pa.int32()), ("head", pa.int64()),
-                     ("holders", pa.int64())])
+                     ("last", pa.int64()), ("shingle", pa.int64()), ("place", pa.int32()), ("holders", pa.int64())])
 
 
 def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
@@ -160,9 +162,8 @@ def _shared(table: pa.Table) -> pa.Table:
     new = np.ones(len(shingles), bool)
     new[1:] = (shingles[1:] != shingles[:-1]) | (groups[1:] != groups[:-1])
     shingles, groups, places = shingles[new], groups[new], places[new]
-    _, start, count = np.unique(shingles, return_index=True, return_counts=True)
+    _, count = np.unique(shingles, return_counts=True)
     keep = np.repeat(count > 1, count)
-    head = np.repeat(groups[start] if len(groups) else groups, count)[keep]
     sets = _joined(table["sets"], _SET)
     n, m = int(keep.sum()), len(sets)
     pad = lambda name, kind: pa.concat_arrays([pa.array(sets[name], kind), pa.nulls(n, kind)])
@@ -170,12 +171,37 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.Table.from_arrays(
         [pad("doc_id", pa.int64()), pad("n", pa.int64()), pad("set_id", pa.int64()),
          pa.concat_arrays([pa.array(sets["group_id"]), pa.array(groups[keep])]), pad("last", pa.int64()),
-         tail(shingles[keep], pa.int64()), tail(places[keep], pa.int32()), tail(head, pa.int64()),
+         tail(shingles[keep], pa.int64()), tail(places[keep], pa.int32()),
          tail(np.repeat(count, count)[keep], pa.int64())], schema=_SHARED)
 
 
+def _partners(turn: int) -> Callable[[pa.Table], pa.Table]:
+    """Of one block: for each group, a few of other components that it shares shingles with.
+
+    All groups on a shingle look to the same few, which ``turn`` draws, so that rows grow with
+    the groups and not with their pairs. Also gives on how many shingles they were shared.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        shingle, group, component = (table[c].to_numpy() for c in ("shingle", "group_id", "component"))
+        component = np.where(component == 0, group, component)
+        order = np.lexsort((mix(group.view(np.uint64) + np.uint64(turn)), shingle))
+        shingle, group, component = shingle[order], group[order], component[order]
+        start = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+        size = np.diff(np.append(start, len(shingle)))
+        first, size = np.repeat(start, size), np.repeat(size, size)
+        found = []
+        for i in range(min(PARTNERS, int(size.max(initial=0)))):
+            to = first + np.minimum(i, size - 1)
+            has = (size > i) & (component[to] != component)
+            found.append(pa.table({"group_id": group[has], "partner": group[to[has]]}))
+        return (pa.concat_tables(found).group_by(["group_id", "partner"]).aggregate([([], "count_all")])
+                .rename_columns(["group_id", "partner", "shared"]))
+    return run
+
+
 _PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("shared", pa.int64()), ("bound", pa.int64()),
-                    ("at_a", pa.int64()), ("at_b", pa.int64())])
+                    ("at_a", pa.int64()), ("at_b", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()),
+                    ("last_a", pa.int64()), ("last_b", pa.int64())])
 
 
 def _apart(percent: int) -> Callable[[pa.Table], pa.Table]:
@@ -184,8 +210,10 @@ def _apart(percent: int) -> Callable[[pa.Table], pa.Table]:
     With each pair come the number of shared first shingles, the most that the sets can
     have in common from the first of them on, and the places of the last of them.
     """
+    fixed = ["n_a", "n_b", "last_a", "last_b"]
+
     def run(table: pa.Table) -> pa.Table:
-        t = {c: table[c].to_numpy() for c in ("shingle", "group_id", "component", "n", "place")}
+        t = {c: table[c].to_numpy() for c in ("shingle", "group_id", "component", "n", "last", "place")}
         order = np.lexsort((t["component"], t["shingle"]))
         t = {k: v[order] for k, v in t.items()}
         rows = len(order)
@@ -211,12 +239,13 @@ def _apart(percent: int) -> Callable[[pa.Table], pa.Table]:
             i, j = np.where(swap, j, i), np.where(swap, i, j)
             left = np.minimum(t["n"][i] - t["place"][i], t["n"][j] - t["place"][j])
             pairs = pa.table({"a": t["group_id"][i], "b": t["group_id"][j], "left": left,
-                              "at_a": t["place"][i], "at_b": t["place"][j]})
-            out.append(pairs.group_by(["a", "b"]).aggregate(
+                              "at_a": t["place"][i], "at_b": t["place"][j], "n_a": t["n"][i], "n_b": t["n"][j],
+                              "last_a": t["last"][i], "last_b": t["last"][j]})
+            out.append(pairs.group_by(["a", "b", *fixed]).aggregate(
                 [("left", "count"), ("left", "max"), ("at_a", "max"), ("at_b", "max")]))
         if not out:
             return _PAIRS.empty_table()
-        return pa.concat_tables(out).select(["a", "b", "left_count", "left_max", "at_a_max", "at_b_max"]) \
+        return pa.concat_tables(out).select(["a", "b", "left_count", "left_max", "at_a_max", "at_b_max", *fixed]) \
             .rename_columns(_PAIRS.names).cast(_PAIRS)
     return run
 
@@ -248,18 +277,29 @@ def _fitting(first: DataFrame, groups: DataFrame, blocks: int, percent: int) ->
     shingle and component (0: several). Beyond the shared first shingles, two sets can have
     no more in common than what the smaller rest of them holds.
     """
+    fixed = ["n_a", "n_b", "last_a", "last_b"]
     pairs = (first.join(groups, "group_id")
-             .select(F.pmod("shingle", F.lit(blocks)).alias("block"), "shingle", "group_id", "component", "n", "place")
-             .groupBy("block").applyInArrow(_apart(percent), "a long, b long, shared long, bound long, at_a long, at_b long")
-             .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("bound").alias("bound"),
-                                    F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b")))
-    side = lambda s: groups.select(F.col("group_id").alias(s), F.col("n").alias(f"n_{s}"), F.col("last").alias(f"last_{s}"))
+             .select(F.pmod("shingle", F.lit(blocks)).alias("block"), "shingle", "group_id", "component", "n", "last", "place")
+             .groupBy("block").applyInArrow(_apart(percent), ", ".join(f"{c} long" for c in _PAIRS.names))
+             .groupBy("a", "b", *fixed).agg(F.sum("shared").alias("shared"), F.max("bound").alias("bound"),
+                                            F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b")))
     took = lambda s: F.expr(f"n_{s} - ({percent} * n_{s} + 99) div 100 + 1")
     seen = lambda s, o: F.when(F.col(f"last_{s}") <= F.col(f"last_{o}"), took(s)).otherwise(F.col(f"at_{s}") + 1)
     most = F.col("shared") + F.least(F.col("n_a") - seen("a", "b"), F.col("n_b") - seen("b", "a"))
     enough = lambda common: (100 + percent) * common >= percent * (F.col("n_a") + F.col("n_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(enough(F.col("bound")) & enough(most)).select(F.col("a").alias("group_a"), F.col("b").alias("group_b")))
+    return (pairs.where(enough(F.col("bound")) & enough(most))
+            .select(F.col("a").alias("group_a"), F.col("b").alias("group_b")))
+
+
+def _placed(wanted: DataFrame, links: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The component of each set so far, and of each group: 0 if its sets are in several."""
+    roots = components(links, f"{folder}/components")
+    placed = stored(wanted.join(roots.toDF("set_id", "root"), "set_id", "left")
+                    .withColumn("root", F.coalesce("root", "set_id")), folder, "placed")
+    groups = stored(placed.groupBy("group_id").agg(
+        F.min("n").alias("n"), F.min("last").alias("last"),
+        F.when(F.min("root") == F.max("root"), F.min("root")).otherwise(0).alias("component")), folder, "groups")
+    return placed, groups
 
 
 def similar_documents(documents: DataFrame, similarity_percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -280,7 +320,7 @@ def similar_documents(documents: DataFrame, similarity_percent: int = SIMILARITY
         documents.mapInArrow(_blocks(levels, blocks, percent),
                              "block int, shingles binary, groups binary, places binary, sets binary")
         .groupBy("block").applyInArrow(_shared, "doc_id long, n long, set_id long, group_id long, last long, "
-                                                "shingle long, place int, head long, holders long"), folder, "found")
+                                                "shingle long, place int, holders long"), folder, "found")
     sets, first = found.where("n is not null"), found.where("shingle is not null").drop("n", "last")
     members = stored(sets.where("n > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), *(F.min(c).alias(c) for c in ("group_id", "n", "last"))), folder, "members")
@@ -295,24 +335,30 @@ def similar_documents(documents: DataFrame, similarity_percent: int = SIMILARITY
               .unionByName(first.where(F.col("holders") > FEW_HOLDERS).select("group_id"))
               .unionByName(groups.where("sets > 1").select("group_id")).distinct())
     wanted = stored(members.join(groups.select("group_id", "first_set"), "group_id").join(wanted, "group_id"), folder, "wanted")
-    whole = stored(documents.join(wanted.select("doc_id", "set_id"), "doc_id")
+    whole = stored(documents.join(sent_if_small(wanted.select("doc_id", "set_id")), "doc_id")
                    .select("set_id", "text").mapInArrow(_whole_sets(levels), "set_id long, shingles array<long>")
                    .dropDuplicates(["set_id"]), folder, "whole")
-
     lead = wanted.select("group_id", "first_set").distinct()
-    nearest = (first.where("group_id <> head").groupBy("group_id", "head").count()
-               .groupBy("group_id").agg(F.max_by("head", F.struct("count", "head")).alias("head")))
-    close = (nearest.join(lead.toDF("group_id", "a"), "group_id").join(lead.toDF("head", "b"), "head").select("a", "b")
-             .unionByName(wanted.where("set_id <> first_set").select(F.col("set_id").alias("a"), F.col("first_set").alias("b"))))
-    links = stored(_verified(close, whole, percent), folder, "close-links")
-
-    # What the first pass left in different components, compared in full.
-    roots = components(links, f"{folder}/close")
-    placed = stored(wanted.join(roots.toDF("set_id", "root"), "set_id", "left")
-                    .withColumn("root", F.coalesce("root", "set_id")), folder, "placed")
-    whose = stored(placed.groupBy("group_id").agg(
-        F.min("n").alias("n"), F.min("last").alias("last"),
-        F.when(F.min("root") == F.max("root"), F.min("root")).otherwise(0).alias("component")), folder, "whose")
+    first = stored(first.join(lead, "group_id").select("group_id", "shingle", "place"), folder, "first")
+    blocks = 1 + first.count() // BLOCK_ROWS
+
+    # Each group tries one other at a time, which soon gathers most near copies.
+    inner = wanted.where("set_id <> first_set").select(F.col("set_id").alias("a"), F.col("first_set").alias("b"))
+    links = stored(_verified(inner, whole, percent), folder, "links-inside")
+    for turn in range(TURNS):
+        placed, whose = _placed(wanted, links, f"{folder}/{turn}")
+        nearest = (first.join(whose, "group_id").select(F.pmod("shingle", F.lit(blocks)).alias("block"), "shingle", "group_id", "component")
+                   .groupBy("block").applyInArrow(_partners(turn), "group_id long, partner long, shared long")
+                   .groupBy("group_id", "partner").agg(F.sum("shared").alias("shared"))
+                   .groupBy("group_id").agg(F.max_by("partner", F.struct("shared", "partner")).alias("partner")))
+        tried = nearest.join(lead.toDF("group_id", "a"), "group_id").join(lead.toDF("partner", "b"), "partner").select("a", "b")
+        new = stored(_verified(tried, whole, percent), folder, f"links-{turn}")
+        if new.isEmpty():
+            break
+        links = links.unionByName(new)
+
+    # What is still in different components is compared in full.
+    placed, whose = _placed(wanted, links, f"{folder}/rest")
     inside = whose.where("component = 0").select(F.col("group_id").alias("group_a"), F.col("group_id").alias("group_b"))
     ends = lambda s: placed.select(F.col("group_id").alias(f"group_{s}"), F.col("set_id").alias(s), F.col("root").alias(f"root_{s}"))
     rest = (_fitting(first, whose, blocks, percent).unionByName(inside)
