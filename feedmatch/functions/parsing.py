@@ -10,6 +10,7 @@ session time zone. Money drops one leading currency symbol, then reads a signed
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -23,17 +24,31 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (text == F.lit(""))
 
 
+# White space that may surround a number; Spark's casts would also skip control characters.
+_SPACE = r"[ \t\n\x0B\f\r]*"
+_WHOLE = rf"\A{_SPACE}[+-]?[0-9]+{_SPACE}\z"
+_DECIMAL = rf"\A{_SPACE}[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{_SPACE}\z"
+
+
+def _time_shape(pattern: str) -> str:
+    """A regular expression for text with a digit for every letter of a date pattern."""
+    parts = re.findall(r"'[^']*'|[A-Za-z]|[^A-Za-z']", pattern)
+    return r"\A" + "".join("[0-9]" if p.isalpha() else re.escape(p.strip("'")) for p in parts) + r"\z"
+
+
 def typed(text: Column, spec: FieldSpec) -> Column:
     """The typed value of ``text`` under the field's parser, or null."""
     if spec.kind == INTEGER:
-        return text.try_cast("bigint")
+        return F.when(text.rlike(_WHOLE), text.try_cast("bigint"))
     if spec.kind == TIMESTAMP:
         # An explicit zero offset pins the reading to UTC, independent of the session.
-        return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(spec.pattern + "X"))
+        return F.when(text.rlike(_time_shape(spec.pattern)),
+                      F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(spec.pattern + "X")))
     if spec.kind == MONEY:
         symbol = spec.symbol
         body = F.when(text.startswith(symbol), text.substr(F.lit(len(symbol) + 1), F.length(text)))
-        return F.coalesce(body, text).try_cast(spec.sql_type)
+        number = F.coalesce(body, text)
+        return F.when(number.rlike(_DECIMAL), number.try_cast(spec.sql_type))
     raise ValueError(f"unknown field kind {spec.kind!r}")
 
 

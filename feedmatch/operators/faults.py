@@ -179,7 +179,9 @@ def date_after(plan: FaultPlan, name: str = "date") -> Column:
     m = F.col("m")
     jitter = F.timestamp_seconds(seconds + _sign() * (F.lit(1) + F.pmod(m, F.lit(JITTER_SECONDS))))
     shift = F.timestamp_seconds(seconds + F.lit(SHIFT_SECONDS[0]) + F.pmod(m, F.lit(SHIFT_SECONDS[1])))
-    future = F.timestamp_add("YEAR", F.lit(FUTURE_YEARS), value)
+    # 29 February becomes the 28th, whether or not the later year has a 29th.
+    leap_day = (F.month(value) == 2) & (F.dayofmonth(value) == 29)
+    future = F.timestamp_add("YEAR", F.lit(FUTURE_YEARS), F.timestamp_add("DAY", -leap_day.cast("int"), value))
     changed = (F.when(_is("date_jitter"), timestamp_text(jitter, f.pattern))
                .when(_is("date_shift"), timestamp_text(shift, f.pattern))
                .when(_is("date_future"), timestamp_text(future, f.pattern))
@@ -214,7 +216,8 @@ def entity_after(plan: FaultPlan, name: str, prefix: str) -> Column:
     f = plan.spec.field(name)
     value = typed(F.col(name), f)
     size = f.high - f.low + 1
-    other = F.lit(f.low) + F.pmod(value - F.lit(f.low) + F.lit(1) + F.pmod(F.col("m"), F.lit(size - 1)), F.lit(size))
+    other = F.lit(f.low) + F.pmod(F.pmod(value, F.lit(size)) + F.lit(1 - f.low)
+                                     + F.pmod(F.col("m"), F.lit(size - 1)), F.lit(size))
     pushed = F.try_add(value, F.lit(OUT_OF_RANGE_OFFSETS[name]))
     changed = (F.when(_is(f"{prefix}_change"), other.cast("string"))
                .when(_is(f"{prefix}_out_of_range"), pushed.cast("string")))

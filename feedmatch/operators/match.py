@@ -11,9 +11,8 @@ The first rule that applies decides a row's outcome:
    one is that field's break, several are ``MULTI_BREAK``.
 
 :func:`outcomes` builds one lazy DataFrame holding both sides' raw and typed values and
-the outcome; the result tables and reports are projections and aggregates of it. Usable
-keys are unique per side, so the full outer join is one-to-one and cannot skew; rows
-with unusable keys are split off before the join and never shuffled on the key.
+the outcome; the result tables and reports are projections and aggregates of it. Both feeds
+are paired by one aggregate per key, in which every key has at most one row of each side.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmatch.functions.parsing import agrees, gap
-from feedmatch.operators.validate import unusable_keys, usable_rows
+from feedmatch.operators.validate import TYPED, unusable_keys, usable_rows
 from feedmatch.spec import MATCHED, MISSING_IN_A, MISSING_IN_B, MULTI_BREAK, FeedSpec, RunSpec
 
 STATUS = "status"
@@ -33,16 +32,28 @@ def _suffixed(validated: DataFrame, side: str) -> DataFrame:
     return validated.select(*[F.col(c).alias(f"{c}_{side}") for c in validated.columns])
 
 
-def match_feeds(valid_a: DataFrame, valid_b: DataFrame, spec: FeedSpec) -> DataFrame:
+def match_feeds(valid_a: DataFrame, valid_b: DataFrame, spec: FeedSpec, duplicates_on: str = TYPED) -> DataFrame:
     """Usable rows of both sides, paired on the typed key; unmatched rows keep a null partner.
 
-    Every column of a side gets that side's suffix (``raw_id_a``, ``amount_b``).
+    Both feeds are grouped once by key, with a place for one row of each side. When
+    duplicates are judged on the raw text, several rows may share a typed key, and a join
+    pairs each of them. Every column of a side gets that side's suffix (``raw_id_a``, ``amount_b``).
     """
-    a, b = spec.sides
-    key = spec.key.name
-    left = _suffixed(usable_rows(valid_a, spec, a), a)
-    right = _suffixed(usable_rows(valid_b, spec, b), b)
-    return left.join(right, F.col(f"{key}_{a}") == F.col(f"{key}_{b}"), "full_outer")
+    sides = dict(zip(spec.sides, (valid_a, valid_b)))
+    if duplicates_on != TYPED:
+        left, right = (_suffixed(usable_rows(valid, spec, s), s) for s, valid in sides.items())
+        return left.join(right, F.equal_null(*(F.col(f"{spec.key.name}_{s}") for s in sides)), "full_outer")
+
+    def placed(side: str) -> DataFrame:
+        own = F.struct(*sides[side].columns)
+        empty = {s: F.lit(None).cast(valid.select(F.struct(*valid.columns)).schema[0].dataType) for s, valid in sides.items()}
+        return usable_rows(sides[side], spec, side).select(
+            F.col(spec.key.name).alias("_key"), *[(own if s == side else empty[s]).alias(f"_{s}") for s in sides])
+
+    a, b = sides
+    pairs = (placed(a).unionByName(placed(b)).groupBy("_key")
+             .agg(*[F.any_value(f"_{s}", F.lit(True)).alias(f"_{s}") for s in sides]))
+    return pairs.select(*[F.col(f"_{s}").getField(c).alias(f"{c}_{s}") for s, valid in sides.items() for c in valid.columns])
 
 
 def both_present(spec: FeedSpec) -> Column:
@@ -78,40 +89,34 @@ def field_gap(spec: FeedSpec, name: str) -> Column:
     return gap(F.col(f"{name}_{a}"), F.col(f"{name}_{b}"), spec.field(name))
 
 
-def outcomes(valid_a: DataFrame, valid_b: DataFrame, spec: FeedSpec) -> DataFrame:
+def outcomes(valid_a: DataFrame, valid_b: DataFrame, spec: FeedSpec, duplicates_on: str = TYPED) -> DataFrame:
     """Every row of both feeds in exactly one outcome row.
 
     Columns: ``id`` (typed key, null for an unusable key), ``outcome`` (status or
     reason), ``kind`` (``status`` for a compared pair, else ``reason``),
     ``reason_column``, then each side's validated columns with the side suffix; the
-    absent side of an orphan or key reject is all null.
+    absent side of an orphan or key reject is all null. ``duplicates_on`` must be as in
+    :func:`~feedmatch.operators.validate.validated_feed`.
     """
-    a, b = spec.sides
-    key = spec.key.name
-    pairs = match_feeds(valid_a, valid_b, spec)
-    both = both_present(spec)
-    problem = F.coalesce(F.col(f"reason_{a}"), F.col(f"reason_{b}"))
-    outcome = (F.when(F.col(f"{key}_{b}").isNull(), F.lit(MISSING_IN_B))
-               .when(F.col(f"{key}_{a}").isNull(), F.lit(MISSING_IN_A))
-               .when(problem.isNotNull(), problem)
-               .otherwise(status(spec)))
-    kind = F.when(both & problem.isNull(), F.lit(STATUS)).otherwise(F.lit(REASON))
-    column = F.when(both, F.coalesce(F.col(f"reason_column_{a}"), F.col(f"reason_column_{b}")))
-    side_cols = [c for c in pairs.columns]
-    matched = pairs.select(F.coalesce(F.col(f"{key}_{a}"), F.col(f"{key}_{b}")).alias("id"),
-                           outcome.alias("outcome"), kind.alias("kind"), column.alias("reason_column"),
-                           *side_cols)
-
-    return (matched.unionByName(rejected_outcomes(valid_a, spec, a), allowMissingColumns=True)
-            .unionByName(rejected_outcomes(valid_b, spec, b), allowMissingColumns=True))
-
-
-def rejected_outcomes(valid: DataFrame, spec: FeedSpec, side: str) -> DataFrame:
-    """Rows of one side whose key is unusable, each an outcome alone with its key problem."""
-    rows = _suffixed(unusable_keys(valid, spec, side), side)
-    return rows.select(F.lit(None).cast("bigint").alias("id"), F.col(f"reason_{side}").alias("outcome"),
-                       F.lit(REASON).alias("kind"), F.col(f"reason_column_{side}").alias("reason_column"),
-                       *rows.columns)
+    sides = dict(zip(spec.sides, (valid_a, valid_b)))
+    rows = match_feeds(valid_a, valid_b, spec, duplicates_on)
+    for side, valid in sides.items():
+        rows = rows.unionByName(_suffixed(unusable_keys(valid, spec, side), side), allowMissingColumns=True)
+
+    # The number of rows that hold a side's key: 1 if it can be paired, null without a key or a row.
+    here = {s: F.coalesce(F.col(f"copies_{s}") == 1, F.lit(False)) for s in sides}
+    a, b = sides
+    missing = F.when(here[a] & ~here[b], F.lit(MISSING_IN_B)).when(here[b] & ~here[a], F.lit(MISSING_IN_A))
+    side = F.when(F.col(f"reason_{a}").isNotNull(), F.lit(a)).when(F.col(f"reason_{b}").isNotNull(), F.lit(b))
+    of_side = lambda name: F.when(F.col("_side") == a, F.col(f"{name}_{a}")).otherwise(F.col(f"{name}_{b}"))
+    labelled = rows.withColumns({"_missing": missing, "_side": F.when(missing.isNull(), side)})
+    problem = F.when(F.col("_side").isNotNull(), of_side("reason"))
+    compared = F.col("_missing").isNull() & F.col("_side").isNull()
+    usable = F.when(here[a], F.col(f"{spec.key.name}_{a}")).when(here[b], F.col(f"{spec.key.name}_{b}"))
+    return labelled.select(
+        usable.alias("id"), F.when(compared, status(spec)).otherwise(F.ifnull(F.col("_missing"), problem)).alias("outcome"),
+        F.when(compared, F.lit(STATUS)).otherwise(F.lit(REASON)).alias("kind"),
+        F.when(F.col("_side").isNotNull(), of_side("reason_column")).alias("reason_column"), *rows.columns)
 
 
 def all_outcomes(out: DataFrame, spec: FeedSpec, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -134,16 +134,21 @@ def monthly_exposure(facts: DataFrame) -> DataFrame:
 def load_status_changes(reconciled: DataFrame) -> DataFrame:
     """Keys moving between statuses from one stored load to the next load that holds them.
 
-    Per key, its loads in run-id order are paired with the load before; the first load
-    that holds a key has no previous load and no previous status. A key stored twice in
-    one load counts once per distinct status. The window holds one key's loads, so its
-    size is bounded by the number of loads, whatever the number of rows.
+    A key's distinct statuses in a load are compared with those in the load before it that
+    holds the key: one that is new there came from each one that is gone. Keys that kept their
+    statuses are left out. In a key's first load there is nothing to compare, so the previous
+    load and status are null. The window holds one key's loads, whatever the number of rows.
     """
-    per_load = reconciled.select("run_id", "id", "status").distinct()
-    order = Window.partitionBy("id").orderBy("run_id", "status")
-    steps = per_load.select(
-        F.lag("run_id").over(order).alias("previous_run_id"), "run_id",
-        F.lag("status").over(order).alias("from_status"), F.col("status").alias("to_status"))
-    between_loads = steps.where(~F.col("previous_run_id").eqNullSafe(F.col("run_id")))
-    return between_loads.groupBy("previous_run_id", "run_id", "from_status", "to_status").agg(
+    loads = reconciled.groupBy("id", "run_id").agg(F.collect_set("status").alias("now"))
+    order = Window.partitionBy("id").orderBy("run_id")
+    steps = loads.select("run_id", "now", F.lag("run_id").over(order).alias("previous_run_id"),
+                         F.lag("now").over(order).alias("before"))
+    gone = F.when(F.col("before").isNull(), F.array(F.lit(None).cast("string"))).when(
+        F.size(F.array_except("before", "now")) > 0, F.array_except("before", "now")).otherwise(F.col("before"))
+    new = F.when(F.col("before").isNull(), F.col("now")).when(
+        F.size(F.array_except("now", "before")) > 0, F.array_except("now", "before")).otherwise(F.col("now"))
+    changed = steps.where(F.col("before").isNull() | (F.array_sort("before") != F.array_sort("now")))
+    moves = (changed.select("previous_run_id", "run_id", F.explode(gone).alias("from_status"), new.alias("to"))
+             .select("previous_run_id", "run_id", "from_status", F.explode("to").alias("to_status")))
+    return moves.groupBy("previous_run_id", "run_id", "from_status", "to_status").agg(
         F.count(F.lit(1)).alias("keys"))

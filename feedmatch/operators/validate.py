@@ -6,12 +6,9 @@ problem (``reason``, ``reason_column``). Problems are checked in priority order:
 key's own verdict, then a duplicated key, then each field's verdict in spec order. The
 column name carries the side suffix, as in ``amount_b``.
 
-Duplicate keys are found with a grouped count joined back on the key, not a window: the
-count is pre-aggregated on the map side, so a key held by a third of all rows costs one
-partial row per task. Keys held by more rows than one task should take are split off
-before the shuffle and counted through a bounded broadcast. Rows whose key is null,
-untyped or out of range never enter that shuffle, so they cannot pile up in one
-partition either.
+Duplicate keys are found with a grouped count, not a window: the count is pre-aggregated on
+the map side, so a key held by a third of all rows costs one partial row per task, and its
+rows look their count up in several tasks.
 """
 
 from __future__ import annotations
@@ -61,69 +58,32 @@ def field_verdicts(raw: DataFrame, spec: FeedSpec, as_of: datetime | None = None
     return raw.select(*keep, *[v.alias(f"{name}_verdict") for name, v in _verdicts(spec, as_of).items()])
 
 
-# A key held by more rows than this is split off before the shuffle on the key.
-HOT_KEY_ROWS = 1_000_000
-# At most this many such keys are broadcast (about 80 KB of keys and counts).
-MAX_HOT_KEYS = 10_000
+# Rows of one key are looked up in this many tasks.
+KEY_TASKS = 16
 
 
-def hot_keys(counts: DataFrame, key: str, copies: str, hot_key_rows: int | None) -> list | None:
-    """The keys held by more than ``hot_key_rows`` rows, with their counts.
-
-    Runs one small job over the pre-aggregated counts. Returns ``None`` when more than
-    :data:`MAX_HOT_KEYS` keys qualify, so that no unbounded set is ever broadcast, and
-    when ``hot_key_rows`` is ``None``: a caller whose keys are known to be spread can
-    skip the job that way.
-    """
-    if hot_key_rows is None:
-        return None
-    heavy = counts.where(F.col(copies) > hot_key_rows)
-    n = heavy.count()
-    if n == 0:
-        return []
-    if n > MAX_HOT_KEYS:
-        return None
-    return heavy.collect()
-
-
-def with_key_copies(df: DataFrame, key: str, usable: Column, copies: str = "copies",
-                    hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+def with_key_copies(df: DataFrame, key: str, usable: Column, copies: str = "copies") -> DataFrame:
     """Adds ``copies``, the number of usable rows sharing the row's ``key`` value.
 
-    Rows where ``usable`` is false or null get a null count and skip the shuffle. The
-    counts are pre-aggregated per task, so a key held by a third of all rows costs one
-    partial row per task. Keys held by more than ``hot_key_rows`` rows are found first
-    and their rows get their count from a broadcast of those few keys, in the task that
-    read them: they never enter the shuffle on the key, and no task receives a hot
-    key's rows. Every other row is joined with its count by a sort-merge join on the
-    key, so its output is already partitioned for the join with the other feed.
+    Rows where ``usable`` is false or null get a null count. Counts are pre-aggregated per
+    task, and only those of repeated keys are looked up. Rows go to the look-up by key and
+    by their position in the input, which a retry keeps, so the rows of one key always
+    spread over :data:`KEY_TASKS` tasks, and rows without a usable key over all.
     """
-    keep = F.coalesce(usable, F.lit(False))
-    keyed = df.where(keep)
-    loose = df.where(~keep).withColumn(copies, F.lit(None).cast("bigint"))
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias(copies))
-    hot = hot_keys(counts, key, copies, hot_key_rows)
-    if hot:
-        spark = df.sparkSession
-        hot_counts = spark.createDataFrame(hot, counts.schema)
-        values = [r[key] for r in hot]
-        heavy = keyed.where(F.col(key).isin(values)).join(F.broadcast(hot_counts), key, "inner")
-        keyed = keyed.where(~F.col(key).isin(values))
-        counts = counts.where(~F.col(key).isin(values))
-        loose = loose.unionByName(heavy.select(*df.columns, copies))
-    return keyed.join(counts.hint("merge"), key, "inner").select(*df.columns, copies).unionByName(loose)
+    keyed = F.coalesce(usable, F.lit(False))
+    repeated = (df.where(keyed).groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_copies"))
+                .where("_copies > 1").withColumn("_task", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(KEY_TASKS - 1).cast("long")))))
+    numbered = df.withColumn("_row", F.monotonically_increasing_id())
+    placed = (numbered.withColumn("_key", F.when(keyed, F.col(key)))
+              .withColumn("_task", F.when(keyed, F.col("_row") % KEY_TASKS).otherwise(F.col("_row"))))
+    return (placed.join(repeated, ["_key", "_task"], "left")
+            .select(*df.columns, F.when(keyed, F.coalesce("_copies", F.lit(1))).alias(copies)))
 
 
 def validated_feed(raw: DataFrame, spec: FeedSpec, side: str, as_of: datetime | None = None,
-                   keep: tuple[str, ...] = (), duplicates_on: str = TYPED,
-                   hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+                   keep: tuple[str, ...] = (), duplicates_on: str = TYPED) -> DataFrame:
     """Raw text, typed values, key copies and first problem of every row of one feed.
 
-    Only the key is typed before the shuffle on the key; every other field is parsed
-    after it, once per row, so parsing runs in as many tasks as the shuffle has
-    partitions whatever the layout of the input files. Rows with a usable key come out
-    hash-partitioned on it, ready for the join with the other feed.
-
     ``duplicates_on="typed"`` treats ``007`` and ``7`` as the same key, which is also the
     value rows are paired on. ``duplicates_on="raw"`` judges duplicates on the exact key
     text instead, so differently written copies of one key stay usable.
@@ -133,7 +93,7 @@ def validated_feed(raw: DataFrame, spec: FeedSpec, side: str, as_of: datetime |
     base = raw.select(*keep, *[F.col(n).alias(f"raw_{n}") for n in names],
                       typed(F.col(key.name), key).alias(key.name))
     dup_key = key.name if duplicates_on == TYPED else f"raw_{key.name}"
-    counted = with_key_copies(base, dup_key, in_domain(F.col(key.name), key), hot_key_rows=hot_key_rows)
+    counted = with_key_copies(base, dup_key, in_domain(F.col(key.name), key))
     return graded(counted, spec, side, as_of, keep)
 
 
@@ -145,16 +105,17 @@ def graded(counted: DataFrame, spec: FeedSpec, side: str, as_of: datetime | None
     names = spec.columns
     parsed = counted.select(*keep, *[f"raw_{n}" for n in names], key.name,
                             *[typed(F.col(f"raw_{f.name}"), f).alias(f.name) for f in spec.fields], "copies")
-    key_verdict = verdict(F.col(f"raw_{key.name}"), F.col(key.name), in_domain(F.col(key.name), key))
-    checks = [(key_verdict, key.name),
-              (F.when(F.col("copies") > 1, F.lit(DUPLICATE_ID)), key.name),
-              *[(verdict(F.col(f"raw_{f.name}"), F.col(f.name), in_domain(F.col(f.name), f, as_of)), f.name)
-                for f in spec.fields]]
-    issue = F.coalesce(*[F.when(reason.isNotNull(),
-                                F.struct(reason.alias("reason"), F.lit(f"{col}_{side}").alias("column")))
-                         for reason, col in checks])
-    return parsed.select(*keep, *[f"raw_{n}" for n in names], *names, "copies",
-                         issue.getField("reason").alias("reason"), issue.getField("column").alias("reason_column"))
+    found = {f.name: verdict(F.col(f"raw_{f.name}"), F.col(f.name), in_domain(F.col(f.name), f, as_of))
+             for f in (key, *spec.fields)}
+    # A repeated key has no verdict of its own, so the two can share the key's place.
+    found[key.name] = F.ifnull(found[key.name], F.when(F.col("copies") > 1, F.lit(DUPLICATE_ID)))
+    names_of = F.array(*[F.lit(f"{name}_{side}") for name in found])
+    place = F.array_position(F.transform(F.array(*found.values()), lambda v: v.isNotNull()), True)
+    first = F.nullif(place, F.lit(0))
+    return (parsed.withColumn("_found", F.array(*found.values())).withColumn("_first", first)
+            .select(*keep, *[f"raw_{n}" for n in names], *names, "copies",
+                    F.try_element_at("_found", F.col("_first").cast("int")).alias("reason"),
+                    F.try_element_at(names_of, F.col("_first").cast("int")).alias("reason_column")))
 
 
 def duplicate_keys(raw: DataFrame, spec: FeedSpec) -> DataFrame:

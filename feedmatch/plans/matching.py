@@ -6,6 +6,7 @@ fixed clock of the stored loads.
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 from decimal import Decimal
 
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from feedmatch.operators import match as M
 from feedmatch.operators.validate import RAW, TYPED, raw_feed, validated_feed
 from feedmatch.plans.validation import validated
-from feedmatch.session import configure
+from feedmatch.session import configure, work_dir
+from feedmatch.sources.results import PAIR_LAYOUT, QUARANTINE_LAYOUT, parquet_result_scan, parquet_result_sink
 from feedmatch.sources.tables import FEED_A, FEED_B, read_table
 from feedmatch.spec import CARD_TRANSACTIONS as SPEC
 from feedmatch.spec import FIXED_RUN as RUN
@@ -30,7 +32,7 @@ def feed_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def feed_outcomes(spark: SparkSession, folder: str, duplicates_on: str = TYPED) -> DataFrame:
     """Every row of feed A and feed B in its outcome, with both sides' columns."""
     return M.outcomes(validated(spark, folder, FEED_A, "a", duplicates_on),
-                      validated(spark, folder, FEED_B, "b", duplicates_on), SPEC)
+                      validated(spark, folder, FEED_B, "b", duplicates_on), SPEC, duplicates_on)
 
 
 def all_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,13 +83,18 @@ def break_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconciled_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The compared pairs with typed values side by side, status and run stamp."""
-    return M.reconciled_pairs(feed_outcomes(spark, folder), SPEC, RUN)
+    """Stores the compared pairs by month, clustered by status, and reads the table back."""
+    target = os.path.join(work_dir(spark, "pairs"), "reconciled")
+    parquet_result_sink(M.reconciled_pairs(feed_outcomes(spark, folder), SPEC, RUN), target,
+                        partition_month_of="date_a", cluster_by=("status",))
+    return parquet_result_scan(spark, target, PAIR_LAYOUT)
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row that could not be compared, with raw text, reason and column."""
-    return M.quarantine_rows(feed_outcomes(spark, folder), SPEC, RUN)
+    """Stores every row that could not be compared, clustered by reason, and reads the table back."""
+    target = os.path.join(work_dir(spark, "quarantined"), "quarantine")
+    parquet_result_sink(M.quarantine_rows(feed_outcomes(spark, folder), SPEC, RUN), target, cluster_by=("reason",))
+    return parquet_result_scan(spark, target, QUARANTINE_LAYOUT)
 
 
 def fuzzy_orphan_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +24,8 @@ from feedmatch.session import configure, work_dir
 from feedmatch.sources.feeds import csv_feed_scan, csv_feed_sink
 from feedmatch.sources.manifest import build_manifest, read_manifests, write_manifests
 from feedmatch.sources.results import (pair_layout, parquet_result_scan, parquet_result_sink, quarantine_layout,
-                                       replace_table)
-from feedmatch.sources.tables import FEED_A, FEED_B, RUN_MANIFESTS, read_table, spread
+                                       replace_tables)
+from feedmatch.sources.tables import FEED_A, FEED_B, RUN_MANIFESTS, read_table
 from feedmatch.spec import CARD_TRANSACTIONS, FIXED_RUN, TIMESTAMP, FeedSpec, RunSpec
 
 
@@ -57,25 +56,25 @@ def reconcile(raw_a: DataFrame, raw_b: DataFrame, target: str, spec: FeedSpec =
     """
     a, b = spec.sides
     out = M.outcomes(validated_feed(raw_a, spec, a, run.as_of, duplicates_on=duplicates_on),
-                     validated_feed(raw_b, spec, b, run.as_of, duplicates_on=duplicates_on), spec)
+                     validated_feed(raw_b, spec, b, run.as_of, duplicates_on=duplicates_on), spec, duplicates_on)
     clock = next((f.name for f in spec.fields if f.kind == TIMESTAMP), None)
-    out = out.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stored = StoredResults(os.path.join(target, "reconciled"), os.path.join(target, "quarantine"), spec)
-        parquet_result_sink(M.reconciled_pairs(out, spec, run), stored.pairs,
-                            partition_month_of=f"{clock}_{a}" if clock else None, cluster_by=("status",))
-        parquet_result_sink(M.quarantine_rows(out, spec, run), stored.quarantine, cluster_by=("reason",))
-    finally:
-        out.unpersist()
+    # Both tables are narrow reads of the outcomes, which are stored once for them.
+    labelled = os.path.join(target, "outcomes")
+    out.write.mode("overwrite").parquet(labelled)
+    out = out.sparkSession.read.parquet(labelled)
+    stored = StoredResults(os.path.join(target, "reconciled"), os.path.join(target, "quarantine"), spec)
+    parquet_result_sink(M.reconciled_pairs(out, spec, run), stored.pairs,
+                        partition_month_of=f"{clock}_{a}" if clock else None, cluster_by=("status",))
+    parquet_result_sink(M.quarantine_rows(out, spec, run), stored.quarantine, cluster_by=("reason",))
     return stored
 
 
-def stored_feeds(spark: SparkSession, folder: str, spread_rows: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Feed A and feed B as text; ``spread_rows`` spreads small inputs for projection-heavy jobs."""
+def stored_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Feed A and feed B as text."""
     configure(spark)
     a = raw_feed(read_table(spark, folder, FEED_A), CARD_TRANSACTIONS)
     b = raw_feed(read_table(spark, folder, FEED_B), CARD_TRANSACTIONS)
-    return (spread(a), spread(b)) if spread_rows else (a, b)
+    return a, b
 
 
 def reconcile_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,8 +95,7 @@ def publish_if_clean(spark: SparkSession, stored: StoredResults, audit: DataFram
     if audit.where(F.col("mismatch")).limit(1).count() > 0:
         return False
     pairs, quarantine = stored.read(spark)
-    replace_table(pairs, pairs_table)
-    replace_table(quarantine, quarantine_table)
+    replace_tables({pairs_table: pairs, quarantine_table: quarantine})
     return True
 
 
@@ -143,8 +141,8 @@ def load_results(spark: SparkSession, stored: StoredResults, pairs_table: str, q
     """Replaces both existing tables with a run's result files; rows each table holds afterwards."""
     require_tables(spark, pairs_table, quarantine_table)
     pairs, quarantine = stored.read(spark)
-    rows = [("reconciled", replace_table(pairs, pairs_table)),
-            ("quarantine", replace_table(quarantine, quarantine_table))]
+    loaded = replace_tables({pairs_table: pairs, quarantine_table: quarantine})
+    rows = [("reconciled", loaded[pairs_table]), ("quarantine", loaded[quarantine_table])]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
@@ -186,7 +184,7 @@ def generate_feeds(raw_a: DataFrame, target: str, plan: X.FaultPlan = X.FaultPla
 
 def generate_stored_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Builds feed B from the stored feed A with seed 7 and writes both feeds and the manifest."""
-    raw_a, _ = stored_feeds(spark, folder, spread_rows=True)
+    raw_a, _ = stored_feeds(spark, folder)
     feed_b, _ = generate_feeds(raw_a, work_dir(spark, "generate"))
     return feed_b
 
@@ -208,7 +206,7 @@ def end_to_end(spark: SparkSession, raw_a: DataFrame, pairs_table: str, quaranti
 
 def end_to_end_run(spark: SparkSession, folder: str, pairs_table: str, quarantine_table: str) -> DataFrame:
     """The whole chain over the stored feed A."""
-    raw_a, _ = stored_feeds(spark, folder, spread_rows=True)
+    raw_a, _ = stored_feeds(spark, folder)
     return end_to_end(spark, raw_a, pairs_table, quarantine_table)
 
 
@@ -243,7 +241,7 @@ def closed_loop(raw_a: DataFrame, target: str, plan: X.FaultPlan = X.FaultPlan()
 
 def closed_loop_row_check(spark: SparkSession, folder: str) -> DataFrame:
     """The per-row closed-loop check over the stored feed A with seed 7."""
-    raw_a, _ = stored_feeds(spark, folder, spread_rows=True)
+    raw_a, _ = stored_feeds(spark, folder)
     return closed_loop(raw_a, work_dir(spark, "closed-loop"))
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from feedmatch.plans.faults_sql import CORRUPTED_FEED_SQL, EXPECTED_OUTCOMES_SQL, LABELLED, OUTCOMES
-from feedmatch.plans.validation_sql import outcomes_sql, validated_sql
 
 FEED_COLUMNS = ("id", "date", "client_id", "card_id", "amount", "merchant_id")
 
@@ -22,61 +20,3 @@ PARQUET_RESULT_SINK_SQL = "SELECT * FROM reconciled"
 PARQUET_RESULT_SCAN_SQL = "SELECT * FROM quarantine"
 
 RUN_MANIFEST_SQL = "SELECT run_id, seed, weights, rows, errors, expected FROM run_manifests"
-
-LOAD_RESULTS_SQL = f"""SELECT CASE kind WHEN 'status' THEN 'reconciled' ELSE 'quarantine' END AS table_name,
-       count(*) AS rows
-FROM ({outcomes_sql()}) GROUP BY kind"""
-
-
-def label_audit_sql(found: str, expected: str) -> str:
-    """Found against expected counts per label, zero where a side lacks the label."""
-    return f"""SELECT coalesce(f.label, e.label) AS label, coalesce(f.rows, 0) AS found,
-       coalesce(e.expected, 0) AS expected, coalesce(f.rows, 0) <> coalesce(e.expected, 0) AS mismatch
-FROM ({found}) f FULL OUTER JOIN ({expected}) e ON f.label = e.label"""
-
-
-FOUND = f"SELECT outcome AS label, count(*) AS rows FROM ({outcomes_sql()}) GROUP BY outcome"
-
-FIRST_MANIFEST_EXPECTED = """SELECT CAST(e.key AS VARCHAR) AS label, CAST(e.value AS BIGINT) AS expected
-FROM (SELECT unnest(map_entries(expected)) AS e FROM run_manifests
-      WHERE run_id = (SELECT min(run_id) FROM run_manifests))"""
-
-AUDITED_PUBLISH_SQL = label_audit_sql(FOUND, FIRST_MANIFEST_EXPECTED)
-
-GENERATED_OUTCOMES = outcomes_sql().replace("FROM feed_b", f"FROM ({CORRUPTED_FEED_SQL})")
-
-END_TO_END_RUN_SQL = label_audit_sql(
-    f"SELECT outcome AS label, count(*) AS rows FROM ({GENERATED_OUTCOMES}) GROUP BY outcome",
-    f"SELECT label, rows AS expected FROM ({EXPECTED_OUTCOMES_SQL})")
-
-_EXPECTED_A = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in OUTCOMES.items())
-
-CLOSED_LOOP_ROW_CHECK_SQL = f"""WITH lab AS ({LABELLED}),
-va AS ({validated_sql('lab', 'a', extra='fault, ')}),
-vb AS ({validated_sql(f'({CORRUPTED_FEED_SQL})', 'b')}),
-ua AS (SELECT * FROM va WHERE reason_column IS DISTINCT FROM 'id_a'),
-ub AS (SELECT * FROM vb WHERE reason_column IS DISTINCT FROM 'id_b'),
-outcome_a AS (
-  SELECT ua.raw_id AS id_text, ua.fault,
-         CASE WHEN ub.id IS NULL THEN 'MISSING_IN_B'
-              WHEN coalesce(ua.reason, ub.reason) IS NOT NULL THEN coalesce(ua.reason, ub.reason)
-              WHEN (CASE WHEN abs(epoch(ua.date) - epoch(ub.date)) > 60 THEN 1 ELSE 0 END
-                  + CASE WHEN abs(ua.amount - ub.amount) > 0.01 THEN 1 ELSE 0 END
-                  + CASE WHEN ua.client_id <> ub.client_id THEN 1 ELSE 0 END
-                  + CASE WHEN ua.card_id <> ub.card_id THEN 1 ELSE 0 END
-                  + CASE WHEN ua.merchant_id <> ub.merchant_id THEN 1 ELSE 0 END) = 0 THEN 'MATCHED'
-              WHEN (CASE WHEN abs(epoch(ua.date) - epoch(ub.date)) > 60 THEN 1 ELSE 0 END
-                  + CASE WHEN abs(ua.amount - ub.amount) > 0.01 THEN 1 ELSE 0 END
-                  + CASE WHEN ua.client_id <> ub.client_id THEN 1 ELSE 0 END
-                  + CASE WHEN ua.card_id <> ub.card_id THEN 1 ELSE 0 END
-                  + CASE WHEN ua.merchant_id <> ub.merchant_id THEN 1 ELSE 0 END) > 1 THEN 'MULTI_BREAK'
-              WHEN abs(epoch(ua.date) - epoch(ub.date)) > 60 THEN 'DATE_BREAK'
-              WHEN abs(ua.amount - ub.amount) > 0.01 THEN 'AMOUNT_BREAK'
-              WHEN ua.client_id <> ub.client_id THEN 'CLIENT_BREAK'
-              WHEN ua.card_id <> ub.card_id THEN 'CARD_BREAK'
-              ELSE 'MERCHANT_BREAK' END AS actual
-  FROM ua LEFT JOIN ub ON ua.id = ub.id
-  UNION ALL SELECT raw_id, fault, reason FROM va WHERE reason_column = 'id_a')
-SELECT id_text, fault, expected, actual FROM (
-  SELECT id_text, fault, CASE fault WHEN 'id_shift' THEN 'MISSING_IN_B' {_EXPECTED_A} END AS expected, actual
-  FROM outcome_a) WHERE expected IS DISTINCT FROM actual"""

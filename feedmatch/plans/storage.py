@@ -28,8 +28,8 @@ def csv_feed_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return csv_feed_scan(spark, target, CARD_TRANSACTIONS.columns)
 
 
-def parquet_result_round_trip(spark: SparkSession, folder: str, single_file: bool = True) -> DataFrame:
-    """Writes the stored pairs as one Parquet result file and reads them back under the pair layout."""
+def parquet_result_round_trip(spark: SparkSession, folder: str, single_file: bool = False) -> DataFrame:
+    """Writes the stored pairs as Parquet result files and reads them back under the pair layout."""
     configure(spark)
     rows = read_table(spark, folder, RECONCILED)
     target = os.path.join(work_dir(spark, "parquet"), "reconciled")

@@ -64,63 +64,6 @@ def verdicts_sql(table: str, extra: str = "") -> str:
     return f"SELECT *, {cols} FROM ({typed_sql(table, extra)})"
 
 
-def validated_sql(table: str, side: str, duplicates_on: str = "id", extra: str = "") -> str:
-    """Every row with raw and typed values, copies of its usable key, and its first problem."""
-    checks = [("v_id", "id"), ("CASE WHEN copies > 1 THEN 'DUPLICATE_ID' END", "id")] + [(f"v_{n}", n) for n in FIELDS]
-    reason = " ".join(f"WHEN {r} IS NOT NULL THEN {r}" for r, _ in checks)
-    column = " ".join(f"WHEN {r} IS NOT NULL THEN '{c}_{side}'" for r, c in checks)
-    return f"""SELECT *, CASE {reason} END AS reason, CASE {column} END AS reason_column
-FROM (SELECT *, CASE WHEN v_id IS NULL THEN count(*) OVER (PARTITION BY v_id IS NULL, {duplicates_on}) END AS copies
-      FROM ({verdicts_sql(table, extra)}))"""
-
-
-def pairs_sql(duplicates_on: str = "id") -> str:
-    """Usable rows of both feeds, full outer joined on the typed key; columns suffixed ``_a``/``_b``."""
-    names = ["raw_id", "raw_date", "raw_client_id", "raw_card_id", "raw_amount", "raw_merchant_id", "id", *FIELDS,
-             "reason", "reason_column"]
-    sel = ", ".join(f"{s}.{n} AS {n}_{s}" for s in ("a", "b") for n in names)
-    return f"""SELECT {sel}
-FROM (SELECT * FROM ({validated_sql('feed_a', 'a', duplicates_on)}) WHERE reason_column IS DISTINCT FROM 'id_a') a
-FULL OUTER JOIN (SELECT * FROM ({validated_sql('feed_b', 'b', duplicates_on)}) WHERE reason_column IS DISTINCT FROM 'id_b') b
-ON a.id = b.id"""
-
-
-BREAKS = (
-    ("DATE_BREAK", "abs(epoch(date_a) - epoch(date_b)) > 60"),
-    ("AMOUNT_BREAK", "abs(amount_a - amount_b) > 0.01"),
-    ("CLIENT_BREAK", "client_id_a <> client_id_b"),
-    ("CARD_BREAK", "card_id_a <> card_id_b"),
-    ("MERCHANT_BREAK", "merchant_id_a <> merchant_id_b"),
-)
-N_BREAKS = " + ".join(f"(CASE WHEN {t} THEN 1 ELSE 0 END)" for _, t in BREAKS)
-STATUS = ("CASE WHEN ({n}) = 0 THEN 'MATCHED' WHEN ({n}) > 1 THEN 'MULTI_BREAK' ".format(n=N_BREAKS)
-          + " ".join(f"WHEN {t} THEN '{label}'" for label, t in BREAKS) + " END")
-
-
-def outcomes_sql(duplicates_on: str = "id") -> str:
-    """One row per outcome with both sides' columns; ``kind`` tells a compared pair from a reason."""
-    side_cols = ["raw_id", "raw_date", "raw_client_id", "raw_card_id", "raw_amount", "raw_merchant_id", *FIELDS]
-
-    def alone(side: str, table: str) -> str:
-        cols = ", ".join((f"{c} AS {c}_{s}" if s == side else f"NULL AS {c}_{s}")
-                         for s in ("a", "b") for c in side_cols)
-        return f"""SELECT NULL::BIGINT AS id, reason AS outcome, 'reason' AS kind, reason_column, {cols}
-FROM ({validated_sql(table, side, duplicates_on)}) WHERE reason_column = 'id_{side}'"""
-
-    cols = ", ".join(f"{c}_{s}" for s in ("a", "b") for c in side_cols)
-    return f"""SELECT coalesce(id_a, id_b) AS id,
-       CASE WHEN id_b IS NULL THEN 'MISSING_IN_B' WHEN id_a IS NULL THEN 'MISSING_IN_A'
-            WHEN coalesce(reason_a, reason_b) IS NOT NULL THEN coalesce(reason_a, reason_b) ELSE {STATUS} END AS outcome,
-       CASE WHEN id_a IS NOT NULL AND id_b IS NOT NULL AND reason_a IS NULL AND reason_b IS NULL
-            THEN 'status' ELSE 'reason' END AS kind,
-       CASE WHEN id_a IS NOT NULL AND id_b IS NOT NULL THEN coalesce(reason_column_a, reason_column_b) END
-         AS reason_column,
-       {cols}
-FROM ({pairs_sql(duplicates_on)})
-UNION ALL {alone('a', 'feed_a')}
-UNION ALL {alone('b', 'feed_b')}"""
-
-
 PARSE_INTEGERS_SQL = f"""SELECT id AS id_text, {int_of('id')} AS id, {int_of('client_id')} AS client_id,
        {int_of('card_id')} AS card_id, {int_of('merchant_id')} AS merchant_id FROM feed_a"""
 
@@ -143,14 +86,6 @@ FIELD_VERDICTS_SQL = ("SELECT raw_id AS id_text, "
                       + ", ".join(f"v_{n} AS {n}_verdict" for n in ("id",) + FIELDS)
                       + f" FROM ({verdicts_sql('feed_b')})")
 
-FIRST_ISSUE_SQL = f"SELECT raw_id AS id_text, reason, reason_column FROM ({validated_sql('feed_b', 'b')})"
-
-VALIDATED_FEED_SQL = f"""SELECT raw_id, raw_date, raw_client_id, raw_card_id, raw_amount, raw_merchant_id,
-       id, date, client_id, card_id, amount, merchant_id, reason, reason_column
-FROM ({validated_sql('feed_a', 'a')})"""
-
-UNUSABLE_KEYS_SQL = f"""SELECT raw_id AS id_text, reason, reason_column FROM ({validated_sql('feed_a', 'a')})
-WHERE reason_column = 'id_a'"""
 
 DUPLICATE_KEYS_SQL = f"""SELECT id_text, id, copies FROM (
   SELECT id AS id_text, {int_of('id')} AS id, count(*) OVER (PARTITION BY {int_of('id')}) AS copies
@@ -162,73 +97,8 @@ PROFILE_DOMAINS_SQL = " UNION ALL ".join(
        count(*) FILTER (WHERE {int_of(n)} IS NULL AND {n} IS NOT NULL AND {n} <> '') AS unparseable_rows
 FROM feed_a""" for n in ID_RANGES)
 
-MATCH_FEEDS_SQL = f"SELECT id_a, id_b, raw_id_a AS id_text_a, raw_id_b AS id_text_b FROM ({pairs_sql()})"
-
-ORPHANS_SQL = f"""SELECT id_a AS id, raw_id_a AS id_text, 'MISSING_IN_B' AS reason FROM ({pairs_sql()}) WHERE id_b IS NULL
-UNION ALL
-SELECT id_b AS id, raw_id_b AS id_text, 'MISSING_IN_A' AS reason FROM ({pairs_sql()}) WHERE id_a IS NULL"""
-
-PAIR_ISSUES_SQL = f"""SELECT id_a AS id, coalesce(reason_a, reason_b) AS reason,
-       coalesce(reason_column_a, reason_column_b) AS reason_column
-FROM ({pairs_sql()}) WHERE id_a IS NOT NULL AND id_b IS NOT NULL AND coalesce(reason_a, reason_b) IS NOT NULL"""
-
-TIME_BREAKS_SQL = f"""SELECT id_a AS id, date_a, date_b, CAST(abs(epoch(date_a) - epoch(date_b)) AS BIGINT) AS gap_seconds,
-       abs(epoch(date_a) - epoch(date_b)) > 60 AS date_break
-FROM ({pairs_sql()}) WHERE id_a IS NOT NULL AND id_b IS NOT NULL AND date_a IS NOT NULL AND date_b IS NOT NULL"""
-
-AMOUNT_BREAKS_SQL = f"""SELECT id_a AS id, amount_a, amount_b, CAST(abs(amount_a - amount_b) AS DECIMAL(13,2)) AS gap,
-       abs(amount_a - amount_b) > 0.01 AS amount_break
-FROM ({pairs_sql()}) WHERE id_a IS NOT NULL AND id_b IS NOT NULL AND amount_a IS NOT NULL AND amount_b IS NOT NULL"""
-
-IDENTITY_BREAKS_SQL = f"""SELECT id_a AS id, client_id_a <> client_id_b AS client_break, card_id_a <> card_id_b AS card_break,
-       merchant_id_a <> merchant_id_b AS merchant_break
-FROM ({pairs_sql()}) WHERE id_a IS NOT NULL AND id_b IS NOT NULL"""
-
-BREAK_STATUS_SQL = f"""SELECT id_a AS id, {STATUS} AS status, CAST({N_BREAKS} AS INTEGER) AS breaks
-FROM ({pairs_sql()}) WHERE id_a IS NOT NULL AND id_b IS NOT NULL AND reason_a IS NULL AND reason_b IS NULL"""
-
-ALL_OUTCOMES_SQL = f"SELECT raw_id_a AS id_a, raw_id_b AS id_b, id, outcome, reason_column FROM ({outcomes_sql()})"
-
-RAW_KEY_DUPLICATES_OUTCOMES_SQL = (f"SELECT raw_id_a AS id_a, raw_id_b AS id_b, id, outcome, reason_column "
-                               f"FROM ({outcomes_sql('raw_id')})")
 
 STAMP = "'20250101T000000Z' AS run_id, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS loaded_at"
 
-RECONCILED_PAIRS_SQL = f"""SELECT id, date_a, date_b, client_id_a, client_id_b, card_id_a, card_id_b, amount_a, amount_b,
-       merchant_id_a, merchant_id_b, outcome AS status, {STAMP}
-FROM ({outcomes_sql()}) WHERE kind = 'status'"""
-
-QUARANTINE_ROWS_SQL = f"""SELECT coalesce(raw_id_a, raw_id_b) AS id, """ + ", ".join(
-    f"raw_{n}_{s} AS {n}_{s}" for n in FIELDS for s in ("a", "b")) + f""", outcome AS reason, reason_column, {STAMP}
-FROM ({outcomes_sql()}) WHERE kind = 'reason'"""
-
-RECONCILE_FEEDS_SQL = f"SELECT outcome AS label, count(*) AS rows FROM ({outcomes_sql()}) GROUP BY outcome"
-
-OUTCOME_LABEL_COUNTS_SQL = f"SELECT outcome, count(*) AS rows FROM ({outcomes_sql()}) GROUP BY outcome"
 
 RUN_STAMP_SQL = f"SELECT id AS id_text, {STAMP} FROM feed_b"
-
-FUZZY_ORPHAN_PAIRS_SQL = f"""WITH p AS ({pairs_sql()}),
-oa AS (SELECT id_a AS id, date_a AS date, client_id_a AS client_id, card_id_a AS card_id, amount_a AS amount,
-              merchant_id_a AS merchant_id FROM p WHERE id_b IS NULL AND reason_a IS NULL),
-ob AS (SELECT id_b AS id, date_b AS date, client_id_b AS client_id, card_id_b AS card_id, amount_b AS amount,
-              merchant_id_b AS merchant_id FROM p WHERE id_a IS NULL AND reason_b IS NULL)
-SELECT oa.id AS id_a, ob.id AS id_b, CAST(abs(epoch(oa.date) - epoch(ob.date)) AS BIGINT) AS date_gap_seconds,
-       CAST(abs(oa.amount - ob.amount) AS DECIMAL(13,2)) AS amount_gap
-FROM oa JOIN ob ON oa.client_id = ob.client_id AND oa.card_id = ob.card_id AND oa.merchant_id = ob.merchant_id
- AND abs(epoch(oa.date) - epoch(ob.date)) <= 60 AND abs(oa.amount - ob.amount) <= 0.01"""
-
-LANDING_LAG_SQL = f"""WITH a AS (SELECT * FROM feed_a),
-b AS (SELECT * FROM feed_b),
-va AS ({validated_sql('a', 'a', extra='received_at, ')}),
-vb AS ({validated_sql('b', 'b', extra='received_at, ')})
-SELECT CAST(date_diff('day', CAST(timezone('UTC', va.received_at) AS DATE),
-                      CAST(timezone('UTC', vb.received_at) AS DATE)) AS INTEGER) AS lag_days,
-       count(*) AS pairs,
-       count(*) FILTER (WHERE va.reason IS NULL AND vb.reason IS NULL AND NOT (
-         abs(epoch(va.date) - epoch(vb.date)) <= 60 AND abs(va.amount - vb.amount) <= 0.01
-         AND va.client_id = vb.client_id AND va.card_id = vb.card_id AND va.merchant_id = vb.merchant_id)) AS breaks,
-       count(*) FILTER (WHERE va.reason IS NOT NULL OR vb.reason IS NOT NULL) AS quarantined
-FROM va JOIN vb ON va.id = vb.id
-WHERE va.reason_column IS DISTINCT FROM 'id_a' AND vb.reason_column IS DISTINCT FROM 'id_b'
-GROUP BY 1"""

@@ -44,5 +44,8 @@ def write_manifests(manifests: DataFrame, path: str) -> None:
 
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:
-    """Reads manifests back under the declared schema; a missing path is an error."""
-    return spark.read.schema(MANIFEST_SCHEMA).json(path)
+    """Reads manifests back under the declared schema; a path without any is an error."""
+    manifests = spark.read.schema(MANIFEST_SCHEMA).json(path)
+    if manifests.isEmpty():
+        raise ValueError(f"no run manifest at {path}")
+    return manifests

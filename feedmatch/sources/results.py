@@ -7,6 +7,8 @@ reason. Timestamps are written as microsecond instants.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampType
@@ -83,15 +85,18 @@ def parquet_result_sink(df: DataFrame, path: str, single_file: bool = False,
 def parquet_result_scan(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     """The rows stored under ``path``, checked against ``layout``.
 
-    Every file's footer is merged first; a column or type that differs from the layout
-    is an error rather than being cast or dropped. A month partition folder, if present,
-    is not part of the layout and is left out.
+    The footer of every file is compared: a column or type that differs from the layout is an
+    error rather than being cast, dropped or filled with nulls. A month partition folder, if
+    present, is not part of the layout and is left out.
     """
-    found = spark.read.option("mergeSchema", "true").parquet(path)
-    got = [(n, t) for n, t in _shape(found.schema) if n != MONTH or MONTH in layout.fieldNames()]
-    if got != _shape(layout):
-        raise ValueError(f"stored layout at {path} is {got}, expected {_shape(layout)}")
-    return found.select(*layout.fieldNames())
+    found = spark.read.parquet(path)
+    if not found.inputFiles():
+        raise ValueError(f"no result files at {path}")
+    for file in found.inputFiles():
+        got = [(n, t) for n, t in _shape(spark.read.parquet(file).schema) if n != MONTH or MONTH in layout.fieldNames()]
+        if got != _shape(layout):
+            raise ValueError(f"stored layout of {file} is {got}, expected {_shape(layout)}")
+    return spark.read.schema(layout).parquet(path).select(*layout.fieldNames())
 
 
 def result_table_layout(spark: SparkSession, name: str, layout: StructType, location: str,
@@ -105,22 +110,44 @@ def result_table_layout(spark: SparkSession, name: str, layout: StructType, loca
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parted} LOCATION '{loc}'")
 
 
-def replace_table(df: DataFrame, table: str, month_of: str = "date_a") -> int:
-    """Replaces every row of the existing catalog table ``table`` with ``df``; returns its row count.
+def replace_tables(tables: dict[str, DataFrame], month_of: str = "date_a") -> dict[str, int]:
+    """Replaces every row of existing catalog tables; returns the rows that each now has.
+
+    All new rows are first written to fresh folders beside the tables' own. Only then do the
+    tables point to them, so that a failed write leaves every table as it was, and a rerun
+    starts afresh. Former folders are kept for readers that still use them.
 
-    A missing table is an error and nothing is created. Columns are matched by name and
-    cast to the table's types; a table partitioned by month gets the month of the
-    ``month_of`` column.
+    A missing table is an error, and so is a column that a table lacks. Columns are matched by
+    name and cast to the table's types; a table partitioned by month gets the month of the
+    ``month_of`` column. Rows are sorted within files by status or reason.
     """
-    spark = df.sparkSession
-    if not spark.catalog.tableExists(table):
-        raise ValueError(f"table {table} does not exist")
-    target = spark.table(table).schema
-    rows = df
-    if MONTH in target.fieldNames() and MONTH not in df.columns:
-        rows = rows.withColumn(MONTH, F.date_format(F.col(month_of), "yyyy-MM"))
-    rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    rows.write.insertInto(table, overwrite=True)
-    spark.catalog.refreshTable(table)
-    return spark.table(table).count()
+    written = {}
+    for table, df in tables.items():
+        spark = df.sparkSession
+        if not spark.catalog.tableExists(table):
+            raise ValueError(f"table {table} does not exist")
+        target = spark.table(table).schema
+        parts = [MONTH] if MONTH in target.fieldNames() else []
+        if parts and MONTH not in df.columns:
+            df = df.withColumn(MONTH, F.date_format(F.col(month_of), "yyyy-MM"))
+        if extra := set(df.columns) - set(target.fieldNames()):
+            raise ValueError(f"table {table} lacks columns {sorted(extra)}")
+        detail = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+        written[table] = f"{detail['Location'].rstrip('/').split('@')[0]}@{uuid.uuid4().hex}"
+        cluster = [c for c in ("status", "reason") if c in target.fieldNames()]
+        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]).hint("rebalance", *parts)
+        if parts or cluster:
+            rows = rows.sortWithinPartitions(*parts, *cluster)
+        writer = rows.write
+        (writer.partitionBy(*parts) if parts else writer).parquet(written[table])
+    for table, path in written.items():
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        if MONTH in spark.table(table).columns:
+            spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+        spark.catalog.refreshTable(table)
+    return {table: spark.table(table).count() for table in written}
+
+
+def replace_table(df: DataFrame, table: str, month_of: str = "date_a") -> int:
+    """Replaces every row of one existing catalog table, as :func:`replace_tables` does."""
+    return replace_tables({table: df}, month_of)[table]

@@ -21,16 +21,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads an input read in fewer splits than the session has cores over all of them.
-
-    Projection-only jobs have no shuffle of their own, so a small input stored as one
-    row group would run in one task. When the scan already has enough splits, as any
-    large input does, the DataFrame is returned unchanged and no shuffle is added.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)

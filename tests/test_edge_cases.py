@@ -7,6 +7,7 @@ import pytest
 
 from feedmatch.operators import match as M
 from feedmatch.operators import report as R
+from feedmatch.operators.fuzzy import fuzzy_orphan_pairs
 from feedmatch.operators.validate import RAW, validated_feed
 from feedmatch.spec import CARD_TRANSACTIONS, FIXED_RUN
 
@@ -81,7 +82,7 @@ def outcomes(spark, cases, duplicates_on="typed"):
     a, b = feeds(spark, cases)
     spec = CARD_TRANSACTIONS
     return M.outcomes(validated_feed(a, spec, "a", FIXED_RUN.as_of, duplicates_on=duplicates_on),
-                      validated_feed(b, spec, "b", FIXED_RUN.as_of, duplicates_on=duplicates_on), spec)
+                      validated_feed(b, spec, "b", FIXED_RUN.as_of, duplicates_on=duplicates_on), spec, duplicates_on)
 
 
 def case_of(r):
@@ -147,7 +148,7 @@ def test_raw_duplicate_mode_pairs_every_variant(spark):
     b = spark.createDataFrame([row(30)], COLUMNS)
     spec = CARD_TRANSACTIONS
     out = M.outcomes(validated_feed(a, spec, "a", FIXED_RUN.as_of, duplicates_on=RAW),
-                     validated_feed(b, spec, "b", FIXED_RUN.as_of, duplicates_on=RAW), spec)
+                     validated_feed(b, spec, "b", FIXED_RUN.as_of, duplicates_on=RAW), spec, RAW)
     assert sorted(r["outcome"] for r in out.collect()) == ["MATCHED", "MATCHED"]
 
 
@@ -197,11 +198,32 @@ def test_results_of_another_specification_are_stored_and_read_back(spark):
 
 
 def test_status_changes_between_loads(spark):
-    # Made-up stored pairs of three loads; key 2 is stored twice in the second load.
+    # Made-up stored pairs of three loads; keys 2 and 4 are stored twice in one load.
     rows = [("r1", 1, "MATCHED"), ("r1", 2, "AMOUNT_BREAK"), ("r2", 1, "MATCHED"), ("r2", 2, "MATCHED"),
-            ("r2", 2, "MATCHED"), ("r2", 3, "DATE_BREAK"), ("r3", 3, "MATCHED")]
+            ("r2", 2, "MATCHED"), ("r2", 3, "DATE_BREAK"), ("r3", 3, "MATCHED"),
+            ("r2", 4, "AMOUNT_BREAK"), ("r2", 4, "DATE_BREAK"), ("r3", 4, "MATCHED")]
     stored = spark.createDataFrame(rows, "run_id string, id long, status string")
     got = {tuple(r[:4]): r["keys"] for r in R.load_status_changes(stored).collect()}
     assert got == {(None, "r1", None, "MATCHED"): 1, (None, "r1", None, "AMOUNT_BREAK"): 1,
-                   ("r1", "r2", "MATCHED", "MATCHED"): 1, ("r1", "r2", "AMOUNT_BREAK", "MATCHED"): 1,
-                   (None, "r2", None, "DATE_BREAK"): 1, ("r2", "r3", "DATE_BREAK", "MATCHED"): 1}
+                   ("r1", "r2", "AMOUNT_BREAK", "MATCHED"): 1, (None, "r2", None, "DATE_BREAK"): 2,
+                   (None, "r2", None, "AMOUNT_BREAK"): 1, ("r2", "r3", "DATE_BREAK", "MATCHED"): 2,
+                   ("r2", "r3", "AMOUNT_BREAK", "MATCHED"): 1}
+
+
+def test_pairs_by_hand(spark):
+    """Every report on pairs, over three made-up pairs and two orphans whose keys differ."""
+    a = [row(1), row(2), row(3, amount=None), row(4, client_id="7")]
+    b = [row(1, date="2020-01-15 12:02:00", amount="$100.50"), row(2, card_id="21"), row(3, merchant_id="x"), row(5, client_id="7")]
+    spec = CARD_TRANSACTIONS
+    valid = [validated_feed(spark.createDataFrame(x, COLUMNS), spec, s, FIXED_RUN.as_of) for s, x in zip("ab", (a, b))]
+    pairs = M.match_feeds(*valid, spec).cache()
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(M.pair_issues(pairs, spec)) == [(3, "NULL_VALUE", "amount_a")]
+    assert rows(M.break_status(pairs, spec)) == [(1, "MULTI_BREAK", 2), (2, "CARD_BREAK", 1)]
+    assert rows(M.orphans(pairs, spec)) == [(4, "4", "MISSING_IN_B"), (5, "5", "MISSING_IN_A")]
+    gaps = M.tolerance_breaks(pairs, spec, "date", "gap", "broken", "bigint").select("id", "gap", "broken")
+    assert rows(gaps) == [(1, 120, True), (2, 0, False), (3, 0, False)]
+    flags = M.identity_breaks(pairs, spec, {"card_id": "card", "merchant_id": "merchant"})
+    assert {tuple(r) for r in flags.collect()} == {(1, False, False), (2, True, False), (3, False, None)}
+    assert [tuple(r)[:3] for r in fuzzy_orphan_pairs(pairs, spec).collect()] == [(4, 5, 0)]
+    pairs.unpersist()

@@ -26,14 +26,14 @@ def test_fault_ranges_follow_the_catalogue(spark):
                    "merchant_out_of_range", "none", "none"]
 
 
-def test_leap_day_moves_to_the_same_calendar_date(spark):
+def test_leap_day_moves_to_the_day_before(spark):
     plan = X.FaultPlan()
     df = spark.createDataFrame([("2000-02-29 10:00:00", "date_future", 0, 0),
                                 ("2024-02-29 10:00:00", "date_future", 0, 0),
                                 ("2024-03-01 00:00:30", "date_jitter", 58, 0),
                                 ("bad", "date_shift", 5, 0)], "date string, fault string, m long, s long")
     got = [r[0] for r in df.select(X.date_after(plan)).collect()]
-    assert got == ["2100-02-28 10:00:00", "2124-02-29 10:00:00", "2024-02-29 23:59:31", "bad"]
+    assert got == ["2100-02-28 10:00:00", "2124-02-28 10:00:00", "2024-02-29 23:59:31", "bad"]
 
 
 def test_amount_faults_keep_two_decimals_and_the_sign_after_the_symbol(spark):
@@ -84,3 +84,12 @@ def test_spread_plans_keep_group_totals_and_depend_only_on_the_seed():
 def test_closed_loop_with_a_spread_plan_has_no_mismatch(spark):
     misses = closed_loop(clean_feed(spark, 2000), work_dir(spark, "loop"), X.FaultPlan.spread(99)).collect()
     assert misses == []
+
+
+def test_leap_days_and_the_largest_id(spark):
+    # Made-up rows: a leap day sent 100 years ahead, and an id at the end of its type.
+    plan = X.FaultPlan(seed=1)
+    df = spark.createDataFrame([("date_future", "2024-02-29 01:02:03", "5"), ("client_change", "x", str(2 ** 63 - 1))],
+                               "fault string, date string, client_id string").selectExpr("*", "7L AS m", "0L AS s")
+    date, client = df.select(X.date_after(plan), X.entity_after(plan, "client_id", "client")).collect()
+    assert date[0] == "2124-02-28 01:02:03" and client[1] == str((2 ** 63 - 1 + 1 + 7) % 1999)

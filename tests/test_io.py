@@ -12,7 +12,7 @@ from feedmatch.session import work_dir
 from feedmatch.sources.feeds import csv_feed_scan, csv_feed_sink
 from feedmatch.sources.manifest import read_manifests
 from feedmatch.sources.results import (PAIR_LAYOUT, QUARANTINE_LAYOUT, parquet_result_scan, parquet_result_sink,
-                                       replace_table, result_table_layout)
+                                       replace_table, replace_tables, result_table_layout)
 from tests.test_properties import clean_feed
 
 COLUMNS = ["id", "date", "client_id", "card_id", "amount", "merchant_id"]
@@ -101,3 +101,30 @@ def test_run_without_manifest_never_passes(spark):
     verdicts = {r["run_id"]: r for r in A.audit_verdicts(audit, manifests, counts.select("run_id")).collect()}
     assert verdicts["r1"]["passed"] and not verdicts["r2"]["passed"] and not verdicts["r3"]["passed"]
     assert verdicts["r2"]["mismatched"] == 1 and verdicts["r3"]["mismatched"] == 1
+
+
+def test_failed_write_leaves_both_tables_and_a_rerun_replaces_them(spark):
+    names, folder = ("kept_one", "kept_two"), work_dir(spark, "kept")
+    old, new = (spark.range(n).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in QUARANTINE_LAYOUT]) for n in (3, 5))
+    for name in names:
+        result_table_layout(spark, name, QUARANTINE_LAYOUT, f"{folder}/{name}")
+    replace_tables(dict.fromkeys(names, old))
+    broken = new.withColumn("id", F.raise_error(F.lit("made up for the test")).cast("string"))
+    with pytest.raises(Exception, match="made up"):
+        replace_tables({names[0]: new, names[1]: broken})
+    assert [spark.table(n).count() for n in names] == [3, 3]
+    assert replace_tables(dict.fromkeys(names, new)) == dict.fromkeys(names, 5)
+
+
+def test_every_result_file_is_checked(spark):
+    target = os.path.join(work_dir(spark, "mixed"), "pairs")
+    rows = spark.createDataFrame([], PAIR_LAYOUT)
+    rows.write.parquet(target)
+    rows.drop("merchant_id_b").write.mode("append").parquet(target)
+    with pytest.raises(ValueError, match="stored layout"):
+        parquet_result_scan(spark, target, PAIR_LAYOUT)
+
+
+def test_empty_manifest_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(ValueError, match="no run manifest"):
+        read_manifests(spark, str(tmp_path))

@@ -77,3 +77,15 @@ def test_money(spark, texts):
 def test_times(spark, texts):
     got = [None if v is None else v.replace(tzinfo=timezone.utc) for v in spark_values(spark, texts, "date")]
     assert got == [time_rule(t) for t in texts]
+
+
+def test_signed_years_and_control_characters_do_not_type(spark):
+    # Made-up damaged cells.
+    cells = ["-2023-01-05 10:00:00", "+12023-01-05 10:00:00", "\x01 7", "7\x00", " 7\t"]
+    df = spark.createDataFrame([(c,) for c in cells], "text string")
+    date, whole, money = (typed(F.col("text"), f) for f in
+                          (SPEC.field("date"), SPEC.key, SPEC.field("amount")))
+    rows = df.select(date, whole, money).collect()
+    assert [r[0] for r in rows] == [None] * 5
+    assert [r[1] for r in rows] == [None] * 4 + [7]
+    assert [r[2] is None for r in rows] == [True] * 4 + [False]

@@ -38,12 +38,3 @@ def test_other_jobs_form_no_pairs_and_run_no_python(spark, small):
     for job in jobs:
         text = plan_text(job(spark, small))
         assert not any(f in text for f in FORBIDDEN), (job.__name__, text)
-
-
-def test_small_inputs_are_spread_and_large_ones_left_alone(spark):
-    from feedmatch.sources.tables import spread
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores + 3)
-    assert spread(many) is many

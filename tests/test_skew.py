@@ -1,6 +1,5 @@
 """A key held by a third of all rows never reaches one task, and results stay whole."""
 
-import re
 from collections import Counter
 
 import pytest
@@ -35,27 +34,24 @@ def skew_session(spark):
             spark.conf.set(k, v)
 
 
-def test_hot_duplicate_key_skips_the_shuffle_and_every_copy_is_reported(skew_session):
+def test_no_task_receives_all_rows_of_a_hot_key(skew_session):
     spark = skew_session
     clean = clean_feed(spark, 2000)
     hot = (clean.where(F.col("id") == "7").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1000))))
            .select(clean.columns))
-    a = clean.unionByName(hot)
-    out = M.outcomes(validated_feed(a, SPEC, "a", RUN.as_of, hot_key_rows=100),
-                     validated_feed(clean, SPEC, "b", RUN.as_of, hot_key_rows=100), SPEC)
-    rows = M.all_outcomes(out, SPEC)
+    a = clean.unionByName(hot).coalesce(1)
+    valid = validated_feed(a, SPEC, "a", RUN.as_of)
+    per_task = valid.where(F.col("copies") == 1001).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 1001 and max(r["count"] for r in per_task) < 500
+
+    rows = M.all_outcomes(M.outcomes(valid, validated_feed(clean, SPEC, "b", RUN.as_of), SPEC), SPEC)
     got = Counter(r["outcome"] for r in rows.collect())
     assert got == Counter({"MATCHED": 1999, "DUPLICATE_ID": 1001, "MISSING_IN_A": 1})
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-    assert re.search(r"Filter .*NOT \(try_cast\(id#\d+ as bigint\) (= 7|INSET 7)\)", plan), plan
-
-
-def test_hot_key_check_can_be_skipped_without_changing_results(spark):
-    clean = clean_feed(spark, 300)
-    a = clean.unionByName(clean.where(F.col("id") == "7"))
-    checked = M.outcomes(validated_feed(a, SPEC, "a", RUN.as_of, hot_key_rows=1),
-                         validated_feed(clean, SPEC, "b", RUN.as_of, hot_key_rows=1), SPEC)
-    skipped = M.outcomes(validated_feed(a, SPEC, "a", RUN.as_of, hot_key_rows=None),
-                         validated_feed(clean, SPEC, "b", RUN.as_of, hot_key_rows=None), SPEC)
-    assert Counter(M.all_outcomes(checked, SPEC).collect()) == Counter(M.all_outcomes(skipped, SPEC).collect())
+
+
+def test_building_a_query_runs_no_job(spark):
+    clean = clean_feed(spark, 100)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("building", "")
+    M.outcomes(validated_feed(clean, SPEC, "a", RUN.as_of), validated_feed(clean, SPEC, "b", RUN.as_of), SPEC)
+    assert list(tracker.getJobIdsForGroup("building")) == []
