@@ -78,17 +78,21 @@ def _piece_ids(pieces: list[str], path: str) -> list[list[int]]:
     tokenizer, letters, known = _tokenizer(path)
     if len(known) > CACHED_WORDS:
         known.clear()
-    rest = []
-    for piece in pieces:
-        if piece not in known:
-            raw = piece.encode().decode("latin-1")
-            if _LETTERS.fullmatch(raw):  # one word for the tokenizer: its model alone decides
-                known[piece] = [t.id for t in tokenizer.model.tokenize(raw.translate(letters))]
+    found, rest = list(map(known.get, pieces)), []
+    for i, piece in enumerate(pieces):
+        if found[i] is None:
+            if piece.isascii() and piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
+                word = piece.replace(" ", letters[32])
+            elif _LETTERS.fullmatch(raw := piece.encode().decode("latin-1")):
+                word = raw.translate(letters)
             else:
-                rest.append(piece)
-    for piece, found in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-        known[piece] = found.ids
-    return [known[piece] for piece in pieces]
+                rest.append(i)
+                continue
+            # One word for the tokenizer: its model alone decides.
+            found[i] = known[piece] = [t.id for t in tokenizer.model.tokenize(word)]
+    for i, ids in zip(rest, tokenizer.encode_batch_fast([pieces[i] for i in rest], add_special_tokens=False)):
+        found[i] = known[pieces[i]] = ids.ids
+    return found
 
 
 def encode_texts(texts: pa.Array, path: str, end_id: int | None = END_ID) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +114,7 @@ def encode_texts(texts: pa.Array, path: str, end_id: int | None = END_ID) -> tup
         ends = end_id is not None
         of_text = np.append(0, stands)[np.searchsorted(cuts, offsets)]
         text = np.searchsorted(offsets[1:], cuts[:-1], "right") if ends else np.zeros(len(count), np.int64)
-        out = np.full(len(flat[:0]) + int(count.sum()) + ends * (len(offsets) - 1), end_id or 0, np.uint32)
+        out = np.full(int(count.sum()) + ends * (len(offsets) - 1), end_id or 0, np.uint32)
         place = np.arange(count.sum()) - np.repeat(stands - count, count)
         out[np.arange(count.sum()) + np.repeat(text, count)] = flat[np.repeat(start[which], count) + place]
         all_ids.append(out)
