@@ -33,7 +33,7 @@ CELL_BITS, PART_BITS = 20, 14
 BLOCK_ROWS = 1_000_000
 PAIR_ROWS = 2_000_000
 #: Times that each group tries the likeliest of a few others before all that remain are compared.
-TURNS = 4
+TURNS = 2
 PARTNERS = 16
 #: Groups on a shingle that more groups hold are looked at in the second pass only.
 FEW_HOLDERS = 8
