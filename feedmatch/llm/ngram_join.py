@@ -38,6 +38,8 @@ PARTNERS = 16
 #: Groups on a shingle that more groups hold are looked at in the second pass only.
 FEW_HOLDERS = 8
 SALTS = 64
+#: Words of 64 bits that outline the first shingles of a group.
+OUTLINE = 8
 #: Stands for a null id.
 NO_ID = -(1 << 63)
 
@@ -208,12 +210,24 @@ def _apart(percent: int) -> Callable[[pa.Table], pa.Table]:
     """Of one block: pairs of groups of fitting sizes that share a shingle across components.
 
     With each pair come the number of shared first shingles, the most that the sets can
-    have in common from the first of them on, and the places of the last of them.
+    have in common from the first of them on, and the places of the last of them. Pairs
+    whose outlines differ too much for similar sets are left out; every block agrees on these.
     """
     fixed = ["n_a", "n_b", "last_a", "last_b"]
+    outline = [f"outline_{k}" for k in range(OUTLINE)]
+
+    def may_fit(t: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        # Each shingle that only one of two groups has flips one bit at most.
+        differ = sum(np.bitwise_count((t[c][i] ^ t[c][j]).view(np.uint64)).astype(np.int64) for c in outline)
+        common = (t["firsts"][i] + t["firsts"][j] - differ) // 2
+        # All that the sets share up to the smaller last first shingle is among the first of both.
+        rest = t["n"] - _prefix(t["n"], percent)
+        rest = np.where(t["last"][i] <= t["last"][j], rest[i], rest[j])
+        return (100 + percent) * (common + rest) >= percent * (t["n"][i] + t["n"][j])
 
     def run(table: pa.Table) -> pa.Table:
-        t = {c: table[c].to_numpy() for c in ("shingle", "group_id", "component", "n", "last", "place")}
+        names = ("shingle", "group_id", "component", "n", "last", "place", "firsts", *outline)
+        t = {c: table[c].to_numpy() for c in names}
         order = np.lexsort((t["component"], t["shingle"]))
         t = {k: v[order] for k, v in t.items()}
         rows = len(order)
@@ -235,6 +249,8 @@ def _apart(percent: int) -> Callable[[pa.Table], pa.Table]:
             n, m = t["n"][i], t["n"][j]
             fits = 100 * np.minimum(n, m) >= percent * np.maximum(n, m)
             i, j = i[fits], j[fits]
+            fits = may_fit(t, i, j)
+            i, j = i[fits], j[fits]
             swap = t["group_id"][i] > t["group_id"][j]
             i, j = np.where(swap, j, i), np.where(swap, i, j)
             left = np.minimum(t["n"][i] - t["place"][i], t["n"][j] - t["place"][j])
@@ -245,8 +261,10 @@ def _apart(percent: int) -> Callable[[pa.Table], pa.Table]:
                 [("left", "count"), ("left", "max"), ("at_a", "max"), ("at_b", "max")]))
         if not out:
             return _PAIRS.empty_table()
-        return pa.concat_tables(out).select(["a", "b", "left_count", "left_max", "at_a_max", "at_b_max", *fixed]) \
-            .rename_columns(_PAIRS.names).cast(_PAIRS)
+        sums = pa.concat_tables(out).group_by(["a", "b", *fixed]).aggregate(
+            [("left_count", "sum"), *[(f"{c}_max", "max") for c in ("left", "at_a", "at_b")]])
+        return (sums.select(["a", "b", "left_count_sum", "left_max_max", "at_a_max_max", "at_b_max_max", *fixed])
+                .rename_columns(_PAIRS.names).cast(_PAIRS))
     return run
 
 
@@ -275,11 +293,16 @@ def _fitting(first: DataFrame, groups: DataFrame, blocks: int, percent: int) ->
 
     ``first`` lists the first shingles of each group, ``groups`` its size, last first
     shingle and component (0: several). Beyond the shared first shingles, two sets can have
-    no more in common than what the smaller rest of them holds.
+    no more in common than what the smaller rest of them holds. An outline of each group's
+    first shingles goes with every row, so that most pairs are dropped where they are found.
     """
     fixed = ["n_a", "n_b", "last_a", "last_b"]
-    pairs = (first.join(groups, "group_id")
-             .select(F.pmod("shingle", F.lit(blocks)).alias("block"), "shingle", "group_id", "component", "n", "last", "place")
+    bit = "shiftleft(1L, cast(pmod(shingle div {0}, 64) as int))".format(OUTLINE)
+    outlines = first.groupBy("group_id").agg(F.count("*").alias("firsts"), *[
+        F.expr(f"bit_xor(if(pmod(shingle, {OUTLINE}) = {k}, {bit}, 0L))").alias(f"outline_{k}") for k in range(OUTLINE)])
+    pairs = (first.join(groups.join(outlines, "group_id"), "group_id")
+             .select(F.pmod("shingle", F.lit(blocks)).alias("block"), "shingle", "group_id", "component", "n", "last",
+                     "place", *outlines.columns[1:])
              .groupBy("block").applyInArrow(_apart(percent), ", ".join(f"{c} long" for c in _PAIRS.names))
              .groupBy("a", "b", *fixed).agg(F.sum("shared").alias("shared"), F.max("bound").alias("bound"),
                                             F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b")))
