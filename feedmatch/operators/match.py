@@ -169,16 +169,16 @@ def quarantine_rows(out: DataFrame, spec: FeedSpec, run: RunSpec, extra: tuple[s
     return stamped.select(*[c for c in stamped.columns if c not in extra], *extra)
 
 
-def orphans(pairs: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Usable rows without a partner: ``id``, ``id_text`` and ``MISSING_IN_B``/``MISSING_IN_A``."""
+def orphans(pairs: DataFrame, spec: FeedSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Usable rows without a partner: ``id``, ``id_text``, ``MISSING_IN_B``/``MISSING_IN_A``, then ``keep``."""
     a, b = spec.sides
     key = spec.key.name
     lonely_a = pairs.where(F.col(f"{key}_{b}").isNull()).select(
         F.col(f"{key}_{a}").alias(key), F.col(f"raw_{key}_{a}").alias("id_text"),
-        F.lit(MISSING_IN_B).alias("reason"))
+        F.lit(MISSING_IN_B).alias("reason"), *[F.col(f"{c}_{a}").alias(c) for c in keep])
     lonely_b = pairs.where(F.col(f"{key}_{a}").isNull()).select(
         F.col(f"{key}_{b}").alias(key), F.col(f"raw_{key}_{b}").alias("id_text"),
-        F.lit(MISSING_IN_A).alias("reason"))
+        F.lit(MISSING_IN_A).alias("reason"), *[F.col(f"{c}_{b}").alias(c) for c in keep])
     return lonely_a.unionByName(lonely_b)
 
 

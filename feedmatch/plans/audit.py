@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmatch.operators import audit as A
 from feedmatch.session import configure
 from feedmatch.sources.tables import QUARANTINE, RECONCILED, RUN_MANIFESTS, read_table
+from feedmatch.spec import CARD_TRANSACTIONS
 
 
 def _stored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -29,7 +30,9 @@ def count_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored load: whether its counts pass the audit that gates publication."""
-    pairs, quarantine, manifests = _stored(spark, folder)
-    counts = A.outcome_counts(pairs, quarantine)
-    audit = A.count_audit(counts, A.expected_counts(manifests))
-    return A.audit_verdicts(audit, manifests.select("run_id"), counts.select("run_id"))
+    return A.load_verdicts(*_stored(spark, folder))
+
+
+def result_data_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven checks on the stored result rows, with the number of rows that fail each."""
+    return A.data_tests(*_stored(spark, folder), CARD_TRANSACTIONS)

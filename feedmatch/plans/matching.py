@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmatch.operators import match as M
+from feedmatch.operators.rematch import rematched
 from feedmatch.operators.validate import RAW, TYPED, raw_feed, validated_feed
 from feedmatch.plans.validation import validated
 from feedmatch.session import configure, work_dir
@@ -103,6 +104,18 @@ def fuzzy_orphan_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return propose(feed_pairs(spark, folder), SPEC)
 
 
+def reconcile_with_rematch(spark: SparkSession, folder: str) -> DataFrame:
+    """All outcomes after settling orphans that agree with one other orphan; stores both result tables."""
+    target = work_dir(spark, "rematch")
+    feed_outcomes(spark, folder).write.parquet(os.path.join(target, "outcomes"))
+    rematched(spark.read.parquet(os.path.join(target, "outcomes")), SPEC).write.parquet(os.path.join(target, "final"))
+    final = spark.read.parquet(os.path.join(target, "final"))
+    parquet_result_sink(M.reconciled_pairs(final, SPEC, RUN), os.path.join(target, "reconciled"),
+                        partition_month_of="date_a", cluster_by=("status",))
+    parquet_result_sink(M.quarantine_rows(final, SPEC, RUN), os.path.join(target, "quarantine"), cluster_by=("reason",))
+    return M.all_outcomes(final, SPEC, extra=("rematched",))
+
+
 # A caller's own description of the same two feeds: amount first with a one-dollar
 # tolerance, times within an hour, clients compared exactly, cards and merchants ignored.
 LENIENT_SPEC = FeedSpec(
@@ -131,17 +144,32 @@ def custom_spec_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile_with_spec(read_table(spark, folder, FEED_A), read_table(spark, folder, FEED_B), LENIENT_SPEC)
 
 
+def landed_feeds(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """Both feeds validated, each row with its landing time."""
+    configure(spark)
+    keep = ("received_at",)
+    return [validated_feed(raw_feed(read_table(spark, folder, name), SPEC, keep), SPEC, side, RUN.as_of, keep=keep)
+            for name, side in zip((FEED_A, FEED_B), SPEC.sides)]
+
+
+def break_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Every open orphan with the days from its landing to the last landing in either feed.
+
+    Shows which late counterparts to chase. Days are calendar days in UTC.
+    """
+    open_rows = M.orphans(M.match_feeds(*landed_feeds(spark, folder), SPEC), SPEC, keep=("received_at",))
+    landings = [read_table(spark, folder, name).select("received_at") for name in (FEED_A, FEED_B)]
+    latest = landings[0].unionByName(landings[1]).agg(F.max("received_at")).scalar()
+    return open_rows.withColumn("age_days", F.datediff(F.to_date(latest), F.to_date("received_at")))
+
+
 def landing_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per whole-day landing lag between the two sides of each pair, the pairs and their outcomes.
 
     The lag is B's landing day minus A's, over every pair of feed A and feed B. It tells
     how long unmatched rows must be carried forward before a late counterpart lands.
     """
-    configure(spark)
-    keep = ("received_at",)
-    a = validated_feed(raw_feed(read_table(spark, folder, FEED_A), SPEC, keep), SPEC, "a", RUN.as_of, keep=keep)
-    b = validated_feed(raw_feed(read_table(spark, folder, FEED_B), SPEC, keep), SPEC, "b", RUN.as_of, keep=keep)
-    out = M.outcomes(a, b, SPEC).where(F.col("id_a").isNotNull() & F.col("id_b").isNotNull())
+    out = M.outcomes(*landed_feeds(spark, folder), SPEC).where(F.col("id_a").isNotNull() & F.col("id_b").isNotNull())
     lag = F.datediff(F.to_date("received_at_b"), F.to_date("received_at_a"))
     return out.groupBy(lag.alias("lag_days")).agg(
         F.count(F.lit(1)).alias("pairs"),

@@ -23,9 +23,10 @@ from feedmatch.operators.validate import TYPED, raw_feed, validated_feed
 from feedmatch.session import configure, work_dir
 from feedmatch.sources.feeds import csv_feed_scan, csv_feed_sink
 from feedmatch.sources.manifest import build_manifest, read_manifests, write_manifests
-from feedmatch.sources.results import (pair_layout, parquet_result_scan, parquet_result_sink, quarantine_layout,
-                                       replace_tables)
-from feedmatch.sources.tables import FEED_A, FEED_B, RUN_MANIFESTS, read_table
+from feedmatch.sources.results import (PAIR_LAYOUT, QUARANTINE_LAYOUT, pair_layout, parquet_result_scan,
+                                       parquet_result_sink, quarantine_layout, replace_tables, result_table_layout)
+from feedmatch.sources.tables import (FEED_A, FEED_B, LOAD_MANIFESTS, LOAD_PAIRS, LOAD_QUARANTINE, QUARANTINE,
+                                      RECONCILED, RUN_MANIFESTS, read_table)
 from feedmatch.spec import CARD_TRANSACTIONS, FIXED_RUN, TIMESTAMP, FeedSpec, RunSpec
 
 
@@ -154,6 +155,48 @@ def load_stored_results(spark: SparkSession, folder: str, pairs_table: str, quar
     return load_results(spark, stored, pairs_table, quarantine_table)
 
 
+def restore_last_good_load(pairs: DataFrame, quarantine: DataFrame, manifests: DataFrame, pairs_table: str,
+                           quarantine_table: str) -> DataFrame:
+    """Puts the latest stored load that passes its audit back into both published tables.
+
+    Returns the published rows per label: ``run_id, label, rows``. Without a passing load the
+    tables stay as they were and there are no rows.
+    """
+    spark = pairs.sparkSession
+    require_tables(spark, pairs_table, quarantine_table)
+    best = A.load_verdicts(pairs, quarantine, manifests).where("passed").agg(F.max("run_id")).first()[0]
+    if best is not None:
+        of_load = F.col("run_id") == F.lit(best)
+        replace_tables({pairs_table: pairs.where(of_load), quarantine_table: quarantine.where(of_load)})
+    published = A.outcome_counts(spark.table(pairs_table), spark.table(quarantine_table))
+    return published if best is not None else published.limit(0)
+
+
+def restore_stored_load(spark: SparkSession, folder: str, pairs_table: str, quarantine_table: str) -> DataFrame:
+    """Restores from the stored history of loads."""
+    configure(spark)
+    history = [read_table(spark, folder, name) for name in (LOAD_PAIRS, LOAD_QUARANTINE, LOAD_MANIFESTS)]
+    return restore_last_good_load(*history, pairs_table, quarantine_table)
+
+
+def fill_result_tables(spark: SparkSession, folder: str, pairs_table: str = "all_reconciled",
+                       quarantine_table: str = "all_quarantine") -> DataFrame:
+    """Creates both typed result tables where absent and fills them with all stored results.
+
+    Returns the rows that the tables hold per month of side A's time and label.
+    """
+    configure(spark)
+    root = work_dir(spark, "result-tables")
+    result_table_layout(spark, pairs_table, PAIR_LAYOUT, os.path.join(root, "reconciled"), partition_month=True)
+    result_table_layout(spark, quarantine_table, QUARANTINE_LAYOUT, os.path.join(root, "quarantine"))
+    replace_tables({pairs_table: read_table(spark, folder, RECONCILED), quarantine_table: read_table(spark, folder, QUARANTINE)})
+    held = [spark.table(pairs_table).select(F.lit("reconciled").alias("table_name"),
+                                            F.date_trunc("month", "date_a").alias("month"), F.col("status").alias("label")),
+            spark.table(quarantine_table).select(F.lit("quarantine").alias("table_name"),
+                                                 F.lit(None).cast("timestamp").alias("month"), F.col("reason").alias("label"))]
+    return held[0].unionByName(held[1]).groupBy("table_name", "month", "label").agg(F.count(F.lit(1)).alias("rows"))
+
+
 @dataclass(frozen=True)
 class GeneratedFeeds:
     """Where a generated pair of feeds and its manifest were written."""

@@ -11,6 +11,10 @@ FEED_B = "feed_b"
 RECONCILED = "reconciled"
 QUARANTINE = "quarantine"
 RUN_MANIFESTS = "run_manifests"
+# A history of loads, laid out as the three tables above.
+LOAD_PAIRS = "load_pairs"
+LOAD_QUARANTINE = "load_quarantine"
+LOAD_MANIFESTS = "load_manifests"
 
 
 def table_path(folder: str, name: str) -> str:
