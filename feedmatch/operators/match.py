@@ -119,14 +119,6 @@ def outcomes(valid_a: DataFrame, valid_b: DataFrame, spec: FeedSpec, duplicates_
         F.when(F.col("_side").isNotNull(), of_side("reason_column")).alias("reason_column"), *rows.columns)
 
 
-def rejected_outcomes(valid: DataFrame, spec: FeedSpec, side: str) -> DataFrame:
-    """Rows of one side whose key cannot be paired, as :func:`outcomes` labels them."""
-    rows = _suffixed(unusable_keys(valid, spec, side), side)
-    return rows.withColumns({"id": F.lit(None).cast("bigint"), "outcome": F.col(f"reason_{side}"), "kind": F.lit(REASON),
-                             "reason_column": F.col(f"reason_column_{side}")}
-                            ).select("id", "outcome", "kind", "reason_column", *rows.columns)
-
-
 def all_outcomes(out: DataFrame, spec: FeedSpec, extra: tuple[str, ...] = ()) -> DataFrame:
     """``id_a, id_b`` (raw key texts), ``id`` (typed key), ``outcome``, ``reason_column``, then ``extra``."""
     a, b = spec.sides

@@ -1,46 +1,38 @@
 """Continuous reconciliation of two feeds whose rows land over time.
 
-Two streaming queries read the landing folders of feed A and feed B under a fixed text
-schema, oldest files first:
-
-* Rows whose key cannot be joined on (null, untyped, below the key's range) get their
-  outcome the moment they land; a stateless query writes them.
-* Rows with a valid key go to a stateful operator keyed by the typed key. Its state per
-  key is bounded: the number of copies seen per side and the raw text of the first copy.
-  Rows stream through it without being collected. Every copy beyond the first is a
-  ``DUPLICATE_ID`` outcome at once, and the first copy joins them when the second lands,
-  so duplicate outcomes are only ever appended. What remains per key is one revisable
-  slot: a pair, an orphan of one side, or nothing.
-
-Each micro-batch classifies the changed slots with the batch operators and writes every
-output under a folder named by its query and batch id, replacing that folder, so a
-replay after a restart rewrites the same files: nothing is lost or repeated. The current
-tables keep the latest slot version of every key; once both streams are read they equal
-the batch reconciliation of the complete feeds. Running outcome counts are per-batch
-deltas: a changed slot adds its new outcome and removes its previous one, which is
-re-derived from the previous slot's raw text.
+Two streaming queries read the landing folders of both feeds under a fixed text schema,
+oldest files first:
+
+* one logs every row as it landed,
+* the other keeps, per typed key, the number of rows and one row of each side, and logs the
+  keys that changed. This is a built-in aggregate, so its state is two counts and two rows a
+  key, whatever arrives; with many keys, choose the RocksDB state store for the session.
+
+Each micro-batch writes a folder named by its batch id and replaces that folder, so a replay
+after a restart writes the same files: nothing is lost or repeated. The outcomes as they stand
+follow from the latest state of each key. A key held once by a side is compared or is an
+orphan. Rows of repeated and of unusable keys come from the row log. Once both streams
+are read they equal the batch reconciliation of the complete feeds.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from feedmatch.functions.parsing import in_domain, typed
 from feedmatch.operators import match as M
 from feedmatch.operators.validate import graded
-from feedmatch.spec import FeedSpec, RunSpec
+from feedmatch.sources.results import parquet_result_sink
+from feedmatch.spec import TIMESTAMP, FeedSpec, RunSpec
 
-KEY = "slot_key"
-REJECTS = "rejects"
-KEYED = "keyed"
+KEY = "typed_key"
+ROWS = "rows"
+KEYS = "keys"
 
 
 def landing_schema(spec: FeedSpec) -> StructType:
@@ -51,92 +43,22 @@ def landing_schema(spec: FeedSpec) -> StructType:
 
 def landing_stream(spark: SparkSession, path: str, spec: FeedSpec, side: str,
                    files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder at ``path`` as a stream of text rows, oldest files first, tagged with ``side``."""
+    """The landing folder at ``path`` as a stream of text rows, oldest files first.
+
+    Each row is tagged with its ``side`` and its typed key, null if that cannot be paired.
+    """
     rows = (spark.readStream.schema(landing_schema(spec)).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(path))
-    return rows.select(F.lit(side).alias("side"), *spec.columns)
-
-
-def _slot_fields(spec: FeedSpec) -> list[str]:
-    return [f"{tag}_{s}_{c}" for tag in ("new", "old") for s in spec.sides for c in spec.columns]
-
-
-def event_schema(spec: FeedSpec) -> StructType:
-    """Events of the stateful operator: a duplicate copy, or a key's new and previous slot."""
-    return StructType([StructField("event", StringType()), StructField(KEY, LongType()),
-                       StructField("side", StringType())]
-                      + [StructField(f"raw_{c}", StringType()) for c in spec.columns]
-                      + [StructField(n, StringType()) for n in _slot_fields(spec)])
-
-
-def state_schema(spec: FeedSpec) -> StructType:
-    """Per key: copies seen per side and the raw text of each side's first copy."""
-    return StructType([StructField(f"n_{s}", LongType()) for s in spec.sides]
-                      + [StructField(f"{s}_{c}", StringType()) for s in spec.sides for c in spec.columns])
-
-
-def key_tracker(spec: FeedSpec):
-    """The per-key state function. It holds two counts and two rows per key, whatever arrives."""
-    sides = spec.sides
-    cols = spec.columns
-    width = len(cols)
-    names = event_schema(spec).fieldNames()
-
-    def slot(counts: dict, first: dict) -> list:
-        # A side takes part in the key's slot exactly when it holds one copy.
-        return [v for s in sides for v in (first[s] if counts[s] == 1 else [None] * width)]
-
-    def track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            saved = list(state.get)
-            counts = {s: int(saved[i]) for i, s in enumerate(sides)}
-            first = {s: saved[len(sides) + i * width: len(sides) + (i + 1) * width] for i, s in enumerate(sides)}
-        else:
-            counts = {s: 0 for s in sides}
-            first = {s: [None] * width for s in sides}
-        previous = slot(counts, first)
-
-        def duplicates(side: str, rows: pd.DataFrame) -> pd.DataFrame:
-            frame = rows.rename(columns={c: f"raw_{c}" for c in cols}).reset_index(drop=True)
-            frame.insert(0, "side", side)
-            frame.insert(0, KEY, key[0])
-            frame.insert(0, "event", "dup")
-            return frame.reindex(columns=names)
-
-        # Chunks arrive as Arrow batches; copies pass through as whole slices, so a key
-        # with many rows costs a few vectorised steps per batch and no per-row Python.
-        for chunk in chunks:
-            for side in sides:
-                rows = chunk.loc[chunk["side"] == side, cols]
-                if rows.empty:
-                    continue
-                seen = counts[side]
-                if seen == 1:
-                    yield duplicates(side, pd.DataFrame([first[side]], columns=cols))
-                if seen + len(rows) >= 2:
-                    yield duplicates(side, rows)
-                elif seen == 0:
-                    first[side] = [None if pd.isna(v) else v for v in rows.iloc[0].tolist()]
-                counts[side] = seen + len(rows)
-
-        state.update(tuple([counts[s] for s in sides] + [v for s in sides for v in first[s]]))
-        event = {"event": "slot", KEY: key[0], "side": None}
-        event.update(zip(_slot_fields(spec), slot(counts, first) + previous))
-        yield pd.DataFrame([event]).reindex(columns=names)
-
-    return track
-
-
-def _valid_key(spec: FeedSpec):
-    key = spec.key
-    return F.coalesce(in_domain(typed(F.col(key.name), key), key), F.lit(False))
-
-
-def key_events(stream: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Duplicate and slot events for the rows whose key is valid."""
-    keyed = stream.where(_valid_key(spec)).withColumn(KEY, typed(F.col(spec.key.name), spec.key))
-    return keyed.groupBy(KEY).applyInPandasWithState(
-        key_tracker(spec), event_schema(spec), state_schema(spec), "append", GroupStateTimeout.NoTimeout)
+    key = typed(F.col(spec.key.name), spec.key)
+    return rows.select(F.lit(side).alias("side"), F.when(in_domain(key, spec.key), key).alias(KEY), *spec.columns)
+
+
+def key_states(stream: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Per usable key: the number of rows of each side, and one of them."""
+    of = lambda s: F.col("side") == s
+    return stream.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
+        *[F.count_if(of(s)).alias(f"copies_{s}") for s in spec.sides],
+        *[F.any_value(F.when(of(s), F.struct(*spec.columns)), F.lit(True)).alias(f"row_{s}") for s in spec.sides])
 
 
 @dataclass(frozen=True)
@@ -148,88 +70,11 @@ class StreamLayout:
     def table(self, name: str) -> str:
         return os.path.join(self.root, "tables", name)
 
-    def batch(self, name: str, source: str, batch_id: int) -> str:
-        return os.path.join(self.table(name), f"source={source}", f"batch_id={batch_id}")
-
-    def checkpoint(self, source: str) -> str:
-        return os.path.join(self.root, "checkpoints", source)
-
-
-def _graded_side(rows: DataFrame, spec: FeedSpec, side: str, run: RunSpec, copies: int | None) -> DataFrame:
-    """Raw rows of one side graded as a validated feed, with a known copy count."""
-    key = spec.key
-    counted = rows.select(KEY, *[F.col(f"raw_{c}") for c in spec.columns],
-                          typed(F.col(f"raw_{key.name}"), key).alias(key.name),
-                          F.lit(copies).cast("bigint").alias("copies"))
-    return graded(counted, spec, side, run.as_of, keep=(KEY,))
-
-
-def _slot_outcomes(slots: DataFrame, spec: FeedSpec, tag: str, run: RunSpec) -> DataFrame:
-    """Outcomes of the ``new`` or ``old`` slots, paired and classified by the batch operators."""
-    a, b = spec.sides
-    sides = []
-    for s in (a, b):
-        rows = slots.where(F.col(f"{tag}_{s}_{spec.key.name}").isNotNull()).select(
-            KEY, *[F.col(f"{tag}_{s}_{c}").alias(f"raw_{c}") for c in spec.columns])
-        sides.append(_graded_side(rows, spec, s, run, 1))
-    out = M.outcomes(sides[0], sides[1], spec)
-    return out.withColumn(KEY, F.coalesce(F.col(f"{KEY}_{a}"), F.col(f"{KEY}_{b}")))
-
-
-FINAL = "final"
-SLOT = "slot"
-RETRACT = "retract"
-TOUCH = "touch"
-
-
-def _tagged(out: DataFrame, role: str, change: int) -> DataFrame:
-    return out.withColumns({"role": F.lit(role), "change": F.lit(change)})
-
+    def checkpoint(self, name: str) -> str:
+        return os.path.join(self.root, "checkpoints", name)
 
-def _finals(events: DataFrame, spec: FeedSpec, run: RunSpec, copies: int | None, key_col) -> DataFrame:
-    """Outcome rows of single rows that are final on arrival: duplicate copies or unusable keys."""
-    parts = []
-    for s in spec.sides:
-        rows = events.where(F.col("side") == s).select(key_col.alias(KEY),
-                                                       *[F.col(f"raw_{c}") for c in spec.columns])
-        parts.append(M.rejected_outcomes(_graded_side(rows, spec, s, run, copies), spec, s))
-    out = parts[0].unionByName(parts[1], allowMissingColumns=True)
-    return _tagged(out.withColumn(KEY, F.coalesce(*[F.col(f"{KEY}_{s}") for s in spec.sides])), FINAL, 1)
 
-
-def rejects_sink(spec: FeedSpec, run: RunSpec, layout: StreamLayout):
-    """The sink of the stateless query: rows with an unusable key are final outcomes on landing."""
-
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        raw = rows.select("side", *[F.col(c).alias(f"raw_{c}") for c in spec.columns])
-        out = _finals(raw, spec, run, None, F.lit(None).cast("bigint"))
-        out.write.mode("overwrite").parquet(layout.batch("outcomes", REJECTS, batch_id))
-
-    return handle
-
-
-def keyed_sink(spec: FeedSpec, run: RunSpec, layout: StreamLayout):
-    """The sink of the stateful query: duplicate copies, changed slots with their previous
-    version as a retraction, and a marker for every key the batch touched, in one write."""
-
-    def handle(events: DataFrame, batch_id: int) -> None:
-        events = events.persist()
-        try:
-            dups = _finals(events.where(F.col("event") == "dup"), spec, run, 2, F.col(KEY))
-            slots = events.where(F.col("event") == "slot")
-            new = _tagged(_slot_outcomes(slots, spec, "new", run), SLOT, 1)
-            old = _tagged(_slot_outcomes(slots, spec, "old", run), RETRACT, -1)
-            touched = _tagged(slots.select(KEY), TOUCH, 0)
-            out = (dups.unionByName(new, allowMissingColumns=True).unionByName(old, allowMissingColumns=True)
-                   .unionByName(touched, allowMissingColumns=True))
-            out.write.mode("overwrite").parquet(layout.batch("outcomes", KEYED, batch_id))
-        finally:
-            events.unpersist()
-
-    return handle
-
-
-def start(spark: SparkSession, landing_a: str, landing_b: str, root: str, spec: FeedSpec, run: RunSpec,
+def start(spark: SparkSession, landing_a: str, landing_b: str, root: str, spec: FeedSpec,
           files_per_trigger: int = 1, available_now: bool = True, interval: str = "1 minute"):
     """Starts both streaming queries over the two landing folders; returns them.
 
@@ -243,54 +88,65 @@ def start(spark: SparkSession, landing_a: str, landing_b: str, root: str, spec:
     rows = (landing_stream(spark, landing_a, spec, a, files_per_trigger)
             .unionByName(landing_stream(spark, landing_b, spec, b, files_per_trigger)))
     trigger = {"availableNow": True} if available_now else {"processingTime": interval}
-    rejects = (rows.where(~_valid_key(spec)).writeStream.foreachBatch(rejects_sink(spec, run, layout))
-               .option("checkpointLocation", layout.checkpoint(REJECTS)).trigger(**trigger).start())
-    keyed = (key_events(rows, spec).writeStream.foreachBatch(keyed_sink(spec, run, layout))
-             .option("checkpointLocation", layout.checkpoint(KEYED)).trigger(**trigger).start())
-    return rejects, keyed
+
+    def logged(df: DataFrame, name: str, mode: str):
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(os.path.join(layout.table(name), f"batch_id={batch_id}"))
+
+        return (df.writeStream.outputMode(mode).foreachBatch(write)
+                .option("checkpointLocation", layout.checkpoint(name)).trigger(**trigger).start())
+
+    return logged(rows, ROWS, "append"), logged(key_states(rows, spec), KEYS, "update")
 
 
 def run_until_read(spark: SparkSession, landing_a: str, landing_b: str, root: str, spec: FeedSpec,
                    run: RunSpec, files_per_trigger: int = 1) -> StreamLayout:
-    """Runs both queries over everything that has landed, then stops them."""
-    for query in start(spark, landing_a, landing_b, root, spec, run, files_per_trigger):
+    """Runs both queries over everything that has landed, then brings the result tables up to date."""
+    for query in start(spark, landing_a, landing_b, root, spec, files_per_trigger):
         query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    return StreamLayout(root)
-
+    layout = StreamLayout(root)
+    store_results(spark, layout, spec, run)
+    return layout
 
-def outcome_log(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """Every row any batch wrote, with its query and batch id."""
-    return spark.read.parquet(layout.table("outcomes"))
 
+def _standing_feed(landed: DataFrame, keys: DataFrame, spec: FeedSpec, side: str, run: RunSpec) -> DataFrame:
+    """All rows of one side that have landed, as a validated feed."""
+    copies = F.col(f"copies_{side}")
+    once = keys.where(copies == 1).select(KEY, f"row_{side}.*", copies.alias("copies"))
+    own = landed.where(F.col("side") == side).select(KEY, *spec.columns)
+    repeated = own.join(keys.where(copies > 1).select(KEY, copies.alias("copies")), KEY)
+    unusable = own.where(F.col(KEY).isNull()).withColumn("copies", F.lit(None).cast("bigint"))
+    rows = once.unionByName(repeated).unionByName(unusable)
+    return graded(rows.select(*[F.col(c).alias(f"raw_{c}") for c in spec.columns],
+                              typed(F.col(spec.key.name), spec.key).alias(spec.key.name), "copies"), spec, side, run.as_of)
 
-def current(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """Outcome rows as they stand: every final row, and the slot rows of each key's latest batch."""
-    log = outcome_log(spark, layout)
-    latest = (log.where(F.col("role") == TOUCH).groupBy(KEY).agg(F.max("batch_id").alias("batch_id"))
-              .withColumn("source", F.lit(KEYED)))
-    slots = log.where(F.col("role") == SLOT).join(latest, [KEY, "source", "batch_id"], "left_semi")
-    return log.where(F.col("role") == FINAL).unionByName(slots)
 
+def current(spark: SparkSession, layout: StreamLayout, spec: FeedSpec, run: RunSpec) -> DataFrame:
+    """Every outcome as the rows landed so far give it, in the columns of the batch operator."""
+    landed, changes = (spark.read.parquet(layout.table(name)) for name in (ROWS, KEYS))
+    state = [c for c in changes.columns if c not in (KEY, "batch_id")]
+    keys = changes.groupBy(KEY).agg(F.max_by(F.struct(*state), "batch_id").alias("state")).select(KEY, "state.*")
+    return M.outcomes(*[_standing_feed(landed, keys, spec, s, run) for s in spec.sides], spec)
 
-def current_outcomes(spark: SparkSession, layout: StreamLayout, spec: FeedSpec) -> DataFrame:
-    """Every outcome as it stands, in the columns of the batch reconciliation's outcome list."""
-    return M.all_outcomes(current(spark, layout), spec)
 
+def store_results(spark: SparkSession, layout: StreamLayout, spec: FeedSpec, run: RunSpec) -> None:
+    """Rewrites the outcome, pairs and quarantine tables from the logs.
 
-def current_reconciled(spark: SparkSession, layout: StreamLayout, spec: FeedSpec, run: RunSpec) -> DataFrame:
-    """The pairs table as it stands."""
-    return M.reconciled_pairs(current(spark, layout), spec, run)
+    The logs hold all that is needed, so a run that stops here is mended by the next.
+    """
+    current(spark, layout, spec, run).write.mode("overwrite").parquet(layout.table("outcomes"))
+    out = spark.read.parquet(layout.table("outcomes"))
+    clock = next((f"{f.name}_{spec.sides[0]}" for f in spec.fields if f.kind == TIMESTAMP), None)
+    parquet_result_sink(M.reconciled_pairs(out, spec, run), layout.table("reconciled"), partition_month_of=clock,
+                        cluster_by=("status",))
+    parquet_result_sink(M.quarantine_rows(out, spec, run), layout.table("quarantine"), cluster_by=("reason",))
 
 
-def current_quarantine(spark: SparkSession, layout: StreamLayout, spec: FeedSpec, run: RunSpec) -> DataFrame:
-    """The quarantine table as it stands."""
-    return M.quarantine_rows(current(spark, layout), spec, run)
+def stored_outcomes(spark: SparkSession, layout: StreamLayout, spec: FeedSpec) -> DataFrame:
+    """Every outcome of the last refresh, in the columns of the batch reconciliation's outcome list."""
+    return M.all_outcomes(spark.read.parquet(layout.table("outcomes")), spec)
 
 
-def running_counts(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """Outcome rows per label as they stand, summed from every batch's additions and retractions."""
-    changes = outcome_log(spark, layout).where(F.col("role") != TOUCH)
-    totals = changes.groupBy("outcome").agg(F.sum("change").cast("bigint").alias("rows"))
-    return totals.where(F.col("rows") > 0)
+def running_counts(spark: SparkSession, layout: StreamLayout, spec: FeedSpec) -> DataFrame:
+    """Outcome rows per label at the last refresh."""
+    return stored_outcomes(spark, layout, spec).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))

@@ -7,6 +7,7 @@ from datetime import datetime
 from feedmatch.operators import match as M
 from feedmatch.operators.validate import validated_feed
 from feedmatch.session import work_dir
+from feedmatch.sources.results import PAIR_LAYOUT, QUARANTINE_LAYOUT, parquet_result_scan
 from feedmatch.spec import CARD_TRANSACTIONS as SPEC
 from feedmatch.spec import FIXED_RUN as RUN
 from feedmatch.streaming import daily
@@ -52,7 +53,7 @@ def test_stream_ends_with_the_batch_outcomes_across_a_restart(spark):
     state = os.path.join(root, "state")
     paths = {s: land(spark, root, s, 0) for s in "ab"}
     layout = S.run_until_read(spark, paths["a"], paths["b"], state, SPEC, RUN)
-    first = Counter(S.current_outcomes(spark, layout, SPEC).collect())
+    first = Counter(S.stored_outcomes(spark, layout, SPEC).collect())
     assert first == batch_outcomes(spark, [0])
     assert Counter(r["outcome"] for r in first.elements())["MISSING_IN_B"] == 2
 
@@ -60,21 +61,21 @@ def test_stream_ends_with_the_batch_outcomes_across_a_restart(spark):
         for s in "ab":
             land(spark, root, s, day)
     layout = S.run_until_read(spark, paths["a"], paths["b"], state, SPEC, RUN)
-    final = Counter(S.current_outcomes(spark, layout, SPEC).collect())
+    final = Counter(S.stored_outcomes(spark, layout, SPEC).collect())
     assert final == batch_outcomes(spark, [0, 1, 2])
     batch_a = spark.createDataFrame([r for d in range(3) for r in LANDINGS["a"][d]], SCHEMA)
     batch_b = spark.createDataFrame([r for d in range(3) for r in LANDINGS["b"][d]], SCHEMA)
     out = M.outcomes(validated_feed(batch_a, SPEC, "a", RUN.as_of), validated_feed(batch_b, SPEC, "b", RUN.as_of), SPEC)
-    assert (Counter(S.current_reconciled(spark, layout, SPEC, RUN).collect())
+    assert (Counter(parquet_result_scan(spark, layout.table("reconciled"), PAIR_LAYOUT).collect())
             == Counter(M.reconciled_pairs(out, SPEC, RUN).collect()))
-    assert (Counter(S.current_quarantine(spark, layout, SPEC, RUN).collect())
+    assert (Counter(parquet_result_scan(spark, layout.table("quarantine"), QUARANTINE_LAYOUT).collect())
             == Counter(M.quarantine_rows(out, SPEC, RUN).collect()))
-    counts = {r["outcome"]: r["rows"] for r in S.running_counts(spark, layout).collect()}
+    counts = {r["outcome"]: r["rows"] for r in S.running_counts(spark, layout, SPEC).collect()}
     assert counts == dict(Counter(r["outcome"] for r in final.elements()))
     assert counts["DUPLICATE_ID"] == 3
 
     again = S.run_until_read(spark, paths["a"], paths["b"], state, SPEC, RUN)
-    assert Counter(S.current_outcomes(spark, again, SPEC).collect()) == final
+    assert Counter(S.stored_outcomes(spark, again, SPEC).collect()) == final
 
 
 def test_daily_counts_follow_late_partners(spark):
