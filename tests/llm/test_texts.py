@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from feedmatch.llm import simple8b
+from feedmatch.llm import masked_lm, simple8b
 from feedmatch.llm.chat import conversation_digests, escape, formatted_conversations, parse, unescape
 from feedmatch.llm.language_id import identified, learn_languages
 from feedmatch.llm.masked_lm import Vocabulary, initial, scored, train_network
@@ -110,7 +110,19 @@ def test_training_raises_the_likelihood_of_held_out_texts(spark, data_root):
     mean = lambda p: np.mean([r.per_word for r in scored(rest, words, p).collect() if r.n_words])
     assert mean(train_network(learnt, words)) > mean(initial()) + 1
     odd = spark.createDataFrame([(1, None), (2, " ")], "doc_id long, text string")
-    assert [tuple(r) for r in scored(odd, words, initial()).collect()] == [(1, 0, 0.0, None), (2, 0, 0.0, None)]
+    assert sorted(tuple(r) for r in scored(odd, words, initial()).collect()) == [(1, 0, 0.0, None), (2, 0, 0.0, None)]
+
+
+def test_rarer_words_have_chances_of_their_own(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, " ".join([f"w{i}"] * (i + 1))) for i in range(300)], "doc_id long, text string")
+    asked = spark.createDataFrame([(-1, "never"), *((i, f"w{i}") for i in range(300))], docs.schema)
+    flat, found = {k: np.zeros_like(v) for k, v in initial().items()}, []
+    for held in (masked_lm.KNOWN_WORDS, 200):
+        monkeypatch.setattr(masked_lm, "KNOWN_WORDS", held)
+        found.append({r.doc_id: r.log_likelihood for r in scored(asked, Vocabulary.of(docs), flat).collect()})
+    assert found[0] == pytest.approx(found[1])
+    assert len({round(found[0][i], 6) for i in range(170)}) > 150
+    assert sum(np.exp(v) for v in found[0].values()) < 1
 
 
 def test_shortages_go_to_siblings_before_other_branches():
