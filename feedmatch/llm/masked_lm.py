@@ -30,9 +30,8 @@ EDGE = RARER = 0
 KNOWN_WORDS = 1 << 17
 HIDDEN = 16
 REACH = (-2, -1, 1, 2)
+#: Each text takes part in one of the training passes.
 PASSES = 2
-#: One in so many texts takes part in a training pass, another share in each.
-TRAINING_SHARE = 8
 BATCH = 512
 SCORED = 4096
 RATE = 0.05
@@ -189,7 +188,7 @@ def _weighted(table: pa.Table) -> pa.Table:
 
 
 def train_network(documents: DataFrame, vocabulary: Vocabulary, passes: int = PASSES) -> Parameters:
-    """Trains on a share of ``documents`` in each pass, which grows with them."""
+    """Trains on all ``documents``, a share of them in each pass."""
     parameters, schema = initial(), "salt int, words long, values binary"
     for turn in range(passes):
         def run(batches: Iterator[pa.RecordBatch], start=parameters) -> Iterator[pa.RecordBatch]:
@@ -205,7 +204,7 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary, passes: int = PA
                 yield pa.RecordBatch.from_pydict({"salt": pa.array([salt], pa.int32()), "words": [seen],
                                                   "values": [_pack(p).tobytes()]})
 
-        share = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(TRAINING_SHARE)) == turn % TRAINING_SHARE
+        share = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(passes)) == turn
         means = (documents.where(share).select("text").mapInArrow(run, schema)
                  .groupBy("salt").applyInArrow(_weighted, schema).collect())
         if means:

@@ -125,6 +125,21 @@ def test_rarer_words_have_chances_of_their_own(spark, monkeypatch):
     assert sum(np.exp(v) for v in found[0].values()) < 1
 
 
+def test_every_text_trains_the_network(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    class Counting(Vocabulary):
+        def windows(self, texts):
+            seen.add(len(texts))
+            return Vocabulary.windows(self, texts)
+
+    docs = spark.createDataFrame([(i, f"one two {i}") for i in range(100)], "doc_id long, text string")
+    words = Vocabulary.of(docs)
+    words.__class__ = Counting
+    train_network(docs, words)
+    assert seen.value == 100
+
+
 def test_shortages_go_to_siblings_before_other_branches():
     supply = {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 1000}
     assert budgets(supply, 120, {}, 1) == {("a", "x"): 10, ("a", "y"): 50, ("b", "z"): 60}
