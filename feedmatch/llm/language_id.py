@@ -24,8 +24,10 @@ ORDER = 4
 SYMBOL_BITS = 6
 LETTERS, OTHER = 62, 63
 DISCOUNT = 0.75
-#: About so many texts of each language are learned from, and a fifth as many calibrate.
-SAMPLE_TEXTS = 2000
+#: About so many texts of each language are drawn at most.
+SAMPLE_TEXTS = 2400
+#: One in so many of them is not learned from but shows what such texts usually need.
+CALIBRATING = 6
 #: Texts are rejected beyond so many times the usual deviation from a language's mean.
 TOLERANCE = 8.0
 CHUNK_BYTES = 1 << 20
@@ -182,21 +184,33 @@ class LanguageModels:
 
 
 def _sample(documents: DataFrame, texts: int) -> DataFrame:
-    """About ``texts`` rows of each language for learning, and a fifth as many to calibrate."""
+    """About ``texts`` rows of each language, or all if it has fewer, with a number ``turn`` drawn for each."""
     counts = documents.groupBy("lang").count()
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / (1 << 30) * F.col("count") / texts
-    return (documents.join(F.broadcast(counts), "lang").withColumn("draw", draw).where("draw < 1.2")
-            .select("lang", "text", (F.col("draw") >= 1).alias("calibrates")))
+    return (documents.join(F.broadcast(counts), "lang").where(draw < 1)
+            .select("lang", "text", F.xxhash64("doc_id", "text", F.lit("calibration")).alias("turn")))
+
+
+def _calibrating(sample: DataFrame) -> DataFrame:
+    """``sample`` with ``calibrates``, true for the same share of every language.
+
+    Of two different texts or more, at least one calibrates and one is learned from.
+    """
+    edges = sample.groupBy("lang").agg(F.percentile_approx("turn", 1 / CALIBRATING, 10_000).alias("edge"), F.max("turn").alias("last"))
+    return (sample.join(F.broadcast(edges), "lang")
+            .select("lang", "text", ((F.col("turn") <= F.col("edge")) & (F.col("turn") < F.col("last"))).alias("calibrates")))
 
 
 def learn_languages(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModels:
     """Learns a model of each language in ``documents`` (``doc_id, text, lang``).
 
     Rows without a language or text are left out. About ``sample_texts`` whole texts of each
-    language are learned from, drawn by a hash of ``doc_id``.
+    language are drawn by a hash of ``doc_id``. Most are learned from; the others show how many
+    bits texts of that language need. A language with a single text is taken to need as many as
+    the most demanding of the others.
     """
-    sample = _sample(documents.where("lang is not null and text is not null").select("doc_id", "text", "lang"),
-                     sample_texts).persist()
+    sample = _calibrating(_sample(documents.where("lang is not null and text is not null").select("doc_id", "text", "lang"),
+                                  sample_texts)).persist()
 
     def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0x110000, np.int64)
@@ -232,18 +246,26 @@ def learn_languages(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> L
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            own, at = pa.compute.index_in(batch["lang"], pa.array(languages, pa.string())).fill_null(-2).to_numpy(zero_copy_only=False), 0
             for n, bits, best, _ in models.identify(batch["text"]):
-                yield pa.RecordBatch.from_pydict({"n": n, "bits": bits, "best": best})
+                right = best == own[at:at + len(n)]
+                yield pa.RecordBatch.from_pydict({"n": n[right], "bits": bits[right], "best": best[right]})
+                at += len(n)
 
     power = lambda k: F.avg(F.col("n") * F.pow("bits", F.lit(k))).alias(f"power_{k}")
-    usual = (sample.where("calibrates").select("text").mapInArrow(measure, "n long, bits double, best long").where("best >= 0")
-             .groupBy("best").agg(F.avg("bits").alias("mean"), F.stddev_pop("bits").alias("between"), *map(power, range(3)))
-             .collect())
+    usual = (sample.where("calibrates").select("lang", "text").mapInArrow(measure, "n long, bits double, best long")
+             .groupBy("best").agg(F.count("*").alias("texts"), F.avg("bits").alias("mean"), F.var_pop("bits").alias("between"),
+                                  *map(power, range(3))).collect())
     sample.unpersist()
+    # A few texts say little about deviations, so no language has less than the average one.
+    between = sum(r.texts * r.between for r in usual) / max(1, sum(r.texts for r in usual))
     models.usual[:] = SYMBOL_BITS, 0, 1
     for r in usual:
         one = max(0.0, r.power_2 - 2 * r.mean * r.power_1 + r.mean ** 2 * r.power_0) ** 0.5
-        models.usual[r.best] = r.mean, r.between, max(one, 1.0)
+        models.usual[r.best] = r.mean, max(r.between, between) ** 0.5, max(one, 1.0)
+    if usual:
+        known = [r.best for r in usual]
+        models.usual[np.setdiff1d(np.arange(len(languages)), known)] = models.usual[known].max(0)
     return models
 
 

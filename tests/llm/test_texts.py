@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from feedmatch.llm import masked_lm, simple8b
 from feedmatch.llm.chat import conversation_digests, escape, formatted_conversations, parse, unescape
@@ -103,6 +104,15 @@ def test_held_out_languages_are_recognised(spark, data_root):
     assert [rows[i].lang_pred for i in (1, 2, 3)] == ["und"] * 3 and not any(r.accepted for r in rows.values())
 
 
+@pytest.mark.parametrize("left_out", ["de", "es", "fr"])
+def test_texts_in_a_language_not_learned_are_rejected(spark, data_root, left_out):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    models = learn_languages(docs.where(F.col("lang") != left_out))
+    assert (models.usual[:, 0] < 4).all()
+    foreign = identified(docs.where((F.col("lang") == left_out) & (F.length("text") > 200)), models).collect()
+    assert len(foreign) > 20 and np.mean([r.accepted for r in foreign]) < 0.05
+
+
 def test_training_raises_the_likelihood_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
     learnt, rest = docs.where("doc_id % 4 <> 0"), docs.where("doc_id % 4 = 0")
