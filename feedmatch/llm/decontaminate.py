@@ -1,10 +1,8 @@
 """Finding passages of a benchmark in documents, with Spark's built-in functions only.
 
-A passage is compared with stretches of as many words as it has. A stretch is considered where
-it shares a shingle with some passage, without which no similarity is possible. Its SimHash
-must come close to that of a passage: fingerprints that differ in at most ``RADIUS`` of 64 bits
-agree on at least one of ``RADIUS + 1`` blocks of bits, so joining on blocks finds them all.
-Shingles weighted by their number of occurrences then decide.
+A passage is compared with stretches of as many words as it has, or with the whole of a shorter
+document. A stretch is considered where it shares a shingle with some passage, without which no
+similarity is possible. Shingles weighted by their number of occurrences then decide.
 """
 
 from __future__ import annotations
@@ -18,7 +16,6 @@ from feedmatch.sources.tables import read_table
 
 SIMILARITY_PERCENT = 75
 SHINGLE_WORDS = 5
-RADIUS = 15
 #: Stands for a null id.
 NO_ID = -(1 << 63)
 
@@ -35,33 +32,13 @@ def _shingles(size: int, words: str = "words") -> Column:
     return F.when(F.size(words) >= size, F.transform(F.sequence(F.lit(0), F.size(words) - size), run))
 
 
-def _simhash(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` and ``simhash``: each bit as in most of the hashes in the array ``words``."""
-    ones = [F.sum(F.shiftright("word", b).bitwiseAND(F.lit(1))).alias(f"b{b}") for b in range(64)]
-    bits = [F.shiftleft((2 * F.col(f"b{b}") > F.col("n")).cast("long"), b) for b in range(64)]
-    simhash = bits[0]
-    for bit in bits[1:]:
-        simhash = simhash.bitwiseOR(bit)
-    return (rows.select(*keys, F.explode("words").alias("word")).groupBy(*keys).agg(F.count("*").alias("n"), *ones)
-            .select(*keys, simhash.alias("simhash")))
-
-
-def _blocks(radius: int) -> Column:
-    """Rows of ``block, bits``: a fingerprint cut into ``radius + 1`` runs of bits."""
-    edges = [64 * i // (radius + 1) for i in range(radius + 2)]
-    return F.explode(F.array(*(F.struct(F.lit(i).alias("block"), F.shiftrightunsigned("simhash", a)
-                                        .bitwiseAND(F.lit((1 << b - a) - 1)).alias("bits"))
-                               for i, (a, b) in enumerate(zip(edges, edges[1:])))))
-
-
 def _counts(rows: DataFrame, keys: list[str], sizes: list[int]) -> DataFrame:
     """``keys``, ``shingle`` and its ``times`` in the array ``words`` of ``size`` words."""
     shingles = F.coalesce(*(F.when(F.least("size", F.lit(SHINGLE_WORDS)) == k, _shingles(k)) for k in sizes))
     return rows.select(*keys, F.explode(shingles).alias("shingle")).groupBy(*keys, "shingle").agg(F.count("*").alias("times"))
 
 
-def leaked_passages(documents: DataFrame, benchmark: DataFrame, similarity_percent: int = SIMILARITY_PERCENT,
-                    radius: int = RADIUS) -> DataFrame:
+def leaked_passages(documents: DataFrame, benchmark: DataFrame, similarity_percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Passages of ``benchmark`` (``item_id, text``) found in ``documents`` (``doc_id, text``).
 
     Returns ``doc_id, item_id, start, size, similarity``: the most similar stretch of ``size``
@@ -89,16 +66,11 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame, similarity_perce
     keys = ["doc_id", "start", "size"]
     stretches = stored(stretches.distinct(), folder, "stretches")
     cut = stored(documents.join(sent_if_small(stretches), "doc_id").select(*keys, F.slice("words", F.col("start") + 1, F.col("size")).alias("words"))
-                 .distinct(), folder, "cut")
-
-    ours = _simhash(cut, keys).select(*keys, "simhash", _blocks(radius).alias("part"))
-    theirs = (_simhash(items, ["item_id", "size"])
-              .select("item_id", "size", F.col("simhash").alias("other"), _blocks(radius).alias("part")))
-    near = (ours.join(theirs, ["size", "part"]).where(F.bit_count(F.col("simhash").bitwiseXOR(F.col("other"))) <= radius)
-            .select(*keys, "item_id").distinct())
-    both = (near.join(_counts(items, ["item_id", "size"], sizes).withColumnRenamed("times", "theirs"), ["item_id", "size"])
-            .join(_counts(cut, keys, sizes), [*keys, "shingle"])
-            .groupBy(*keys, "item_id").agg(F.sum(F.least("times", "theirs")).alias("common")))
+                 .withColumn("length", F.size("words")).distinct(), folder, "cut")
+
+    theirs = stored(_counts(items, ["item_id", "size"], sizes).withColumnRenamed("times", "theirs"), folder, "theirs")
+    both = (_counts(cut, [*keys, "length"], sizes).join(sent_if_small(theirs), ["size", "shingle"])
+            .groupBy(*keys, "length", "item_id").agg(F.sum(F.least("times", "theirs")).alias("common")))
     total = 2 * (F.col("size") - F.least("size", F.lit(SHINGLE_WORDS)) + 1)
     best = F.max_by(F.struct("start", "size", "similarity"), F.struct("similarity", -F.col("start"))).alias("best")
     return (both.withColumn("similarity", F.col("common") / (total - F.col("common")))

@@ -97,3 +97,16 @@ def test_benchmark_passages_are_found_whole_or_nearly(spark):
     assert set(got) == {(0, 0), (1, 1), (4, 3)}
     assert got[0, 0].similarity == 1 and got[0, 0].start == 80 and got[1, 1].similarity < 1
     assert leaked_passages(frame(spark, texts), benchmark.limit(0)).count() == 0
+
+
+def test_no_changed_passage_is_missed(spark):
+    items = [words(s, 12 + s % 40) for s in range(400)]
+    texts = [" ".join(w[:-k] + ["other"] * k) for w in items for k in (1, 2, 3, 4)]
+    want = set()
+    for i, text in enumerate(texts):
+        a, b = shingles(" ".join(items[i // 4])), shingles(text)
+        if len(a) == len(items[i // 4]) - 4 == len(b) and 4 * len(a & b) >= 3 * len(a | b):
+            want.add((i, i // 4))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in leaked_passages(frame(spark, texts), benchmark).collect()}
+    assert len(want) > 800 and want <= got
