@@ -71,7 +71,8 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame, similarity_perce
     theirs = stored(_counts(items, ["item_id", "size"], sizes).withColumnRenamed("times", "theirs"), folder, "theirs")
     both = (_counts(cut, [*keys, "length"], sizes).join(sent_if_small(theirs), ["size", "shingle"])
             .groupBy(*keys, "length", "item_id").agg(F.sum(F.least("times", "theirs")).alias("common")))
-    total = 2 * (F.col("size") - F.least("size", F.lit(SHINGLE_WORDS)) + 1)
+    # A stretch is shorter than the passage where the document is.
+    total = F.col("size") + F.col("length") - 2 * (F.least("size", F.lit(SHINGLE_WORDS)) - 1)
     best = F.max_by(F.struct("start", "size", "similarity"), F.struct("similarity", -F.col("start"))).alias("best")
     return (both.withColumn("similarity", F.col("common") / (total - F.col("common")))
             .where(100 * F.col("common") >= similarity_percent * (total - F.col("common")))

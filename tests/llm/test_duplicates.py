@@ -99,6 +99,13 @@ def test_benchmark_passages_are_found_whole_or_nearly(spark):
     assert leaked_passages(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_a_document_shorter_than_the_passage_counts_by_its_own_length(spark):
+    item = words(5, 40)
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: r.similarity for r in leaked_passages(frame(spark, [" ".join(item[:n]) for n in (33, 31, 30)]), benchmark).collect()}
+    assert got == {0: pytest.approx(29 / 36), 1: pytest.approx(27 / 36)}
+
+
 def test_no_changed_passage_is_missed(spark):
     items = [words(s, 12 + s % 40) for s in range(400)]
     texts = [" ".join(w[:-k] + ["other"] * k) for w in items for k in (1, 2, 3, 4)]
