@@ -28,22 +28,35 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return known_languages(docs, learn_languages(docs))
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``row`` that only rows of the same id and text share.
+
+    Ids alone may be null or stand for several texts.
+    """
+    return docs.withColumn("row", F.xxhash64("doc_id", "text"))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies, once."""
-    found = stored(similar_documents(docs), work_dir(spark, "near-copies"), "found")
-    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    docs = docs.join(sent_if_small(copies), "doc_id", "left_anti")
-    twice = sent_if_small(repeated)
-    return (docs.join(twice, "doc_id", "left_anti")
-            .unionByName(docs.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns))
+    """Keeps the document with the smallest id of each group of near copies, once; null comes first."""
+    work, rows = work_dir(spark, "near-copies"), _told_apart(docs)
+    found = stored(similar_documents(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row"), work, "found")
+    groups = found.where("row <> component_id").select("component_id").distinct()
+    members = found.join(sent_if_small(groups), "component_id", "left_semi").distinct()
+    named = stored(rows.select("row", "doc_id").join(sent_if_small(members), "row").select("component_id", "doc_id", "row"), work, "named")
+    first = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    copies = named.select("row").distinct().join(sent_if_small(first), "row", "left_anti")
+    twice = sent_if_small(found.groupBy("row").count().where("count > 1").select("row"))
+    rows = rows.join(sent_if_small(copies), "row", "left_anti")
+    return (rows.join(twice, "row", "left_anti")
+            .unionByName(rows.join(twice, "row", "left_semi").dropDuplicates(["row"])).select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    leaks = leaked_passages(docs, read_table(spark, folder, "benchmark"))
-    leaked = stored(leaks.select("doc_id").distinct(), work_dir(spark, "benchmark-leaks"), "leaked")
-    return docs.join(sent_if_small(leaked), "doc_id", "left_anti").select(docs.columns)
+    rows = _told_apart(docs)
+    leaks = leaked_passages(rows.select(F.col("row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    leaked = stored(leaks.select(F.col("doc_id").alias("row")).distinct(), work_dir(spark, "benchmark-leaks"), "leaked")
+    return rows.join(sent_if_small(leaked), "row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame, similarity_perce
     Returns ``doc_id, item_id, start, size, similarity``: the most similar stretch of ``size``
     words from word ``start`` on, for each document and passage whose shingles have a weighted
     Jaccard similarity of at least ``similarity_percent``. Passages of under five words must
-    occur as they are. Null and empty texts match nothing. Repeated rows count once; columns
+    occur as they are. Texts that share an id are searched apart. Null and empty texts match nothing. Repeated rows count once; columns
     other than those named are ignored.
     """
     folder = work_dir(documents.sparkSession, "leaked-passages")
@@ -53,19 +53,19 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame, similarity_perce
     sizes = [r.k for r in items.select(F.least("size", F.lit(SHINGLE_WORDS)).alias("k")).distinct().orderBy("k").collect()]
     if not sizes:
         return documents.sparkSession.createDataFrame([], "doc_id long, item_id long, start int, size int, similarity double")
-    documents = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), word_hashes().alias("words"))
+    documents = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), word_hashes().alias("words")).withColumn("text_id", F.xxhash64("words"))
 
     stretches = None
     for k in sizes:
         own = items.where(F.least("size", F.lit(SHINGLE_WORDS)) == k)
         known = sent_if_small(own.select("size", F.posexplode(_shingles(k)).alias("at", "shingle")).distinct())
         start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("at"), F.col("n") - F.col("size")))
-        hits = (documents.select("doc_id", F.size("words").alias("n"), F.posexplode(_shingles(k)).alias("place", "shingle"))
-                .join(known, "shingle").select("doc_id", start.alias("start"), "size"))
+        hits = (documents.select("doc_id", "text_id", F.size("words").alias("n"), F.posexplode(_shingles(k)).alias("place", "shingle"))
+                .join(known, "shingle").select("doc_id", "text_id", start.alias("start"), "size"))
         stretches = hits if stretches is None else stretches.unionByName(hits)
-    keys = ["doc_id", "start", "size"]
+    keys = ["doc_id", "text_id", "start", "size"]
     stretches = stored(stretches.distinct(), folder, "stretches")
-    cut = stored(documents.join(sent_if_small(stretches), "doc_id").select(*keys, F.slice("words", F.col("start") + 1, F.col("size")).alias("words"))
+    cut = stored(documents.join(sent_if_small(stretches), ["doc_id", "text_id"]).select(*keys, F.slice("words", F.col("start") + 1, F.col("size")).alias("words"))
                  .withColumn("length", F.size("words")).distinct(), folder, "cut")
 
     theirs = stored(_counts(items, ["item_id", "size"], sizes).withColumnRenamed("times", "theirs"), folder, "theirs")

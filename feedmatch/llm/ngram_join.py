@@ -92,6 +92,11 @@ def _ranked(levels: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return lambda h: (levels[_cells(h)].astype(np.uint64) << np.uint64(58)) | (h & np.uint64((1 << 58) - 1))
 
 
+def _names(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Ids of sets by their elements up to ``end``, from running sums of mixed hashes."""
+    return mix(mix(sums[end] - sums[begin[:-1]]) + np.diff(begin).astype(np.uint64)).view(np.int64)
+
+
 def _prefix(n: np.ndarray, percent: int) -> np.ndarray:
     """How many first elements of a set of ``n`` must hold one of any partner's."""
     return np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
@@ -110,11 +115,9 @@ def _blocks(levels: np.ndarray, blocks: int, percent: int):
                 took = _prefix(n, percent)
                 sums = np.zeros(len(hashes) + 1, np.uint64)
                 np.cumsum(mix(hashes), out=sums[1:])
-                of = lambda end, n=n, begin=begin, sums=sums: mix(
-                    mix(sums[end] - sums[begin[:-1]]) + n.astype(np.uint64)).view(np.int64)
                 rows = np.zeros(len(n), _SET)
                 rows["doc_id"], rows["n"] = ids[first:first + len(n)], n
-                rows["set_id"], rows["group_id"] = of(begin[1:]), of(begin[:-1] + took)
+                rows["set_id"], rows["group_id"] = _names(sums, begin, begin[1:]), _names(sums, begin, begin[:-1] + took)
                 if len(hashes):
                     rows["last"] = np.where(n > 0, hashes[np.maximum(begin[:-1] + took - 1, 0)], 0)
                 sets.append(rows)
@@ -271,10 +274,10 @@ def _apart(percent: int) -> Callable[[pa.Table], pa.Table]:
 def _whole_sets(levels: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, hashes, begin in shingle_sets(batch["text"], _ranked(levels)):
-                n = len(begin) - 1
+            for _, hashes, begin in shingle_sets(batch["text"], _ranked(levels)):
+                sums = np.append(np.uint64(0), np.cumsum(mix(hashes), dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["set_id"].slice(first, n),
+                    [pa.array(_names(sums, begin, begin[1:])),
                      pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(hashes.view(np.int64)))],
                     ["set_id", "shingles"])
     return run
@@ -358,8 +361,10 @@ def similar_documents(documents: DataFrame, similarity_percent: int = SIMILARITY
               .unionByName(first.where(F.col("holders") > FEW_HOLDERS).select("group_id"))
               .unionByName(groups.where("sets > 1").select("group_id")).distinct())
     wanted = stored(members.join(groups.select("group_id", "first_set"), "group_id").join(wanted, "group_id"), folder, "wanted")
-    whole = stored(documents.join(sent_if_small(wanted.select("doc_id", "set_id")), "doc_id")
-                   .select("set_id", "text").mapInArrow(_whole_sets(levels), "set_id long, shingles array<long>")
+    # Other texts may have the same ids, so sets are told apart by what they hold.
+    whole = stored(documents.join(sent_if_small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
+                   .select("text").mapInArrow(_whole_sets(levels), "set_id long, shingles array<long>")
+                   .join(sent_if_small(wanted.select("set_id")), "set_id", "left_semi")
                    .dropDuplicates(["set_id"]), folder, "whole")
     lead = wanted.select("group_id", "first_set").distinct()
     first = stored(first.join(lead, "group_id").select("group_id", "shingle", "place"), folder, "first")

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from corpus_pipeline import drop_benchmark_leaks, drop_near_copies
 from feedmatch.llm.components import components
 from feedmatch.llm.decontaminate import leaked_passages
 from feedmatch.llm.exact_dedup import exact_duplicates
@@ -117,3 +118,16 @@ def test_no_changed_passage_is_missed(spark):
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in leaked_passages(frame(spark, texts), benchmark).collect()}
     assert len(want) > 800 and want <= got
+
+
+@pytest.mark.parametrize("shared", [None, 5])
+def test_texts_that_share_an_id_are_told_apart(spark, tmp_path, shared):
+    texts = [" ".join(words(s, 60)) for s in range(20)]
+    rows = [(shared, t) for t in texts] + [(100 + i, t + " more") for i, t in enumerate(texts)] + [(shared, texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert {r.component_id for r in similar_documents(docs).collect()} == {shared}
+    assert sorted(tuple(r) for r in drop_near_copies(spark, docs, "").collect()) == sorted((shared, t) for t in texts)
+
+    spark.createDataFrame([(0, texts[3])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = {tuple(r) for r in drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()}
+    assert kept == set(rows) - {(shared, texts[3]), (103, texts[3] + " more")}
