@@ -48,18 +48,27 @@ def _tokenizer(path: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    added = {t.content: [i] for i, t in tokenizer.get_added_tokens_decoder().items()}
+    longest_first = sorted((re.escape(x.encode()) for x in added), key=len, reverse=True)
     kept = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {b: chr(b) for b in kept}
     letters |= {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in letters)}
-    return tokenizer, letters, {}
+    return tokenizer, letters, dict(added), added, re.compile(b"|".join(longest_first) or b"(?!)")
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _added_tokens(data: np.ndarray, offsets: np.ndarray, added: re.Pattern) -> list[tuple[int, int]]:
+    """Where the tokenizer's added tokens begin and end, each within one text."""
+    raw = data.tobytes()
+    if not added.search(raw):
+        return []
+    return [m.span() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()) for m in added.finditer(raw, a, b)]
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray, added: re.Pattern) -> np.ndarray:
     """Cuts where the tokenizer always cuts too, so that equal pieces have equal ids.
 
     These lie before white space and before ASCII punctuation that follows a letter, where
-    the character before is certain not to be a space of any kind.
+    the character before is certain not to be a space of any kind, and around added tokens.
     """
     kind = np.zeros(256, np.uint8)
     kind[33:127] = 2
@@ -70,14 +79,18 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     latin[1:] = data[:-1] == 0xC3
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = ((kinds[1:] == 1) & ((kinds[:-1] >= 2) | latin[:-1])) | ((kinds[1:] == 2) & (kinds[:-1] == 3))
+    for begin, end in _added_tokens(data, offsets, added):
+        cut[begin:end] = False
+        cut[[begin, end]] = True
     cut[offsets] = True
     return np.flatnonzero(cut)
 
 
 def _piece_ids(pieces: list[str], path: str) -> list[list[int]]:
-    tokenizer, letters, known = _tokenizer(path)
+    tokenizer, letters, known, added, _ = _tokenizer(path)
     if len(known) > CACHED_WORDS:
         known.clear()
+        known.update(added)
     found, rest = list(map(known.get, pieces)), []
     for i, piece in enumerate(pieces):
         if found[i] is None:
@@ -99,11 +112,12 @@ def encode_texts(texts: pa.Array, path: str, end_id: int | None = END_ID) -> tup
     """The ids of all ``texts`` end to end, and the number of each; null counts as empty.
 
     ``path`` names the vocabulary of a byte-level tokenizer. Texts are cut into words, each
-    different word is tokenised once, and its ids are copied to wherever it stands.
+    different word is tokenised once, and its ids are copied to wherever it stands. The
+    tokenizer's added tokens, such as ``<|endoftext|>``, keep their own ids.
     """
     all_ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
     for _, data, offsets in text_chunks(texts, PAGE_BYTES):
-        cuts = _pieces(data, offsets)
+        cuts = _pieces(data, offsets, _tokenizer(path)[-1])
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
         known = _piece_ids(words.dictionary.to_pylist(), path)
         many = np.fromiter(map(len, known), np.int64, len(known))

@@ -19,7 +19,8 @@ from feedmatch.llm.token_files import encode_texts, token_table
 from feedmatch.llm.warc import read_archives, write_archives
 from feedmatch.session import work_dir
 
-ODD = [None, "", " ", "  a", "a  ", "x\n\ny", "it's  'tis l'été", "a  b", "　 x", "naïve×÷ word", "</s> <|endoftext|>",
+ODD = [None, "", " ", "  a", "a  ", "x\n\ny", "it's  'tis l'été", "a  b", "　 x", "naïve×÷ word", "</s> <|endoftext|>", "a  <|endoftext|><|endoftext|>b",
+       "<|endof", "text|> x",
        "a\x1c b", "a\x85 b 12ab 3.5,x...  ", "日本語 テスト", "   a", "Ã© Ã", "word " * 5000]
 
 
@@ -39,7 +40,6 @@ def test_texts_have_the_tokenizers_own_ids(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary_file())
-    tokenizer.encode_special_tokens = True
     rng = random.Random(1)
     texts = ODD + ["".join(rng.choices(" \n\tab'sé.,1 ×ß　日", k=12)) for _ in range(2000)]
     want = [tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
