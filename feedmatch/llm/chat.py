@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedmatch.llm.stored import stored
 from feedmatch.session import work_dir
@@ -22,6 +23,8 @@ from feedmatch.session import work_dir
 ASSISTANT = "assistant"
 #: Bytes of text after which a conversation goes on in another row.
 PART_BYTES = 1 << 23
+#: Stands for a null id.
+NO_ID = -(1 << 63)
 
 _CONTROL = r"(/?(?:s>|INST\]))"
 _TURN = re.compile(r"\[INST\](.*?)\n(.*?)\[/INST\]|<s>(.*?)</s>", re.S)
@@ -132,11 +135,13 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     Returns ``conv_id, part, formatted, loss_starts, loss_ends``: a conversation's text, which
     goes on in a further part every ``PART_BYTES``, and the spans of characters to learn
     from. Turns are in order of ``turn``, then role and text, nulls first; a null role or text
-    counts as empty. Repeated rows are repeated turns. Other columns are ignored.
+    counts as empty. Turns with a null ``conv_id`` form one conversation, whose id is null.
+    Repeated rows are repeated turns. Other columns are ignored.
     """
-    return (conversations.where("conv_id is not null").select("conv_id", "turn", "role", "text")
+    return (conversations.select(F.coalesce("conv_id", F.lit(NO_ID)).alias("conv_id"), "turn", "role", "text")
             .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-            .select("conv_id", "role", "text").mapInArrow(_format, FORMATTED))
+            .select("conv_id", "role", "text").mapInArrow(_format, FORMATTED)
+            .withColumn("conv_id", F.nullif("conv_id", F.lit(NO_ID))))
 
 
 def parse(formatted: str) -> Iterator[tuple[str, str]]:
@@ -147,9 +152,10 @@ def parse(formatted: str) -> Iterator[tuple[str, str]]:
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
+                        ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
     row = lambda c, n, turns, chars, loss, size: (c, n, turns.hexdigest(), chars, loss.hexdigest(), size)
-    pack = lambda rows: pa.RecordBatch.from_pylist([dict(zip(names, row(*x))) for x in rows])
+    pack = lambda rows: pa.RecordBatch.from_pylist([dict(zip(schema.names, row(*x))) for x in rows], schema)
     state: list = []
     for batch in batches:
         done = []

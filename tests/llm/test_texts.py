@@ -94,6 +94,15 @@ def test_conversations_come_back_from_their_formatted_text(spark):
     assert conversation_digests(df.limit(0)).count() == 0
 
 
+def test_turns_without_a_conversation_id_are_kept_as_one_conversation(spark):
+    # Made-up turns.
+    turns = [(None, 0, "user", "hello"), (None, 1, "assistant", "yes"), (4, 0, "user", "no")]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(3)
+    rows = {r.conv_id: list(parse(r.formatted)) for r in formatted_conversations(df).collect()}
+    assert rows == {None: [("user", "hello"), ("assistant", "yes")], 4: [("user", "no")]}
+    assert {r.conv_id: r.n_turns for r in conversation_digests(df).collect()} == {None: 2, 4: 1}
+
+
 def test_held_out_languages_are_recognised(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     models = learn_languages(docs.where("doc_id % 3 <> 0"))
