@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -31,14 +32,15 @@ from feedmatch.sources.tables import read_table
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Characters of text that are tokenised and aligned at a time.
 CHUNK = 1 << 20
-#: Words whose ids a worker remembers.
-CACHED_WORDS = 300_000
+#: Words whose ids a worker remembers, and words that are tokenised together.
+CACHED_WORDS, NEW_WORDS = 300_000, 50_000
 #: Steps of the merge in each piece.
 PIECE = 64
 
-# A word begins with a space that follows no white space. No token of either tokenizer spans its begin.
-_WORD = re.compile(r" (?:[^ ]*(?<=\s) )*[^ ]*")
+# Words follow spaces, except spaces after white space. No token of either tokenizer spans the end of a word.
+_WORD = re.compile(r" ((?:[^ ]*(?<=\s) )*[^ ]*)")
 _NEXT_WORD = re.compile(r"(?<=\S) ")
+_SPACES = re.compile(r"\s ")
 
 
 def ends_together(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.ndarray, np.ndarray]:
@@ -72,6 +74,14 @@ def _ragged(begin: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.repeat(begin[rows] - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
+class _Rows(dict):
+    """Numbers new words in the order in which they are asked for."""
+
+    def __missing__(self, word: str) -> int:
+        row = self[word] = len(self)
+        return row
+
+
 class _Words:
     """Token ids of words seen so far, under both tokenizers."""
 
@@ -80,24 +90,43 @@ class _Words:
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = _Rows()
         self.ids = [np.zeros(0, np.int32) for _ in range(2)]
         self.begin = [np.zeros(1, np.int64) for _ in range(2)]
+        #: Whether the tokens of a word give it back.
         self.whole = np.zeros(0, bool)
 
-    def rows(self, words: list[str]) -> np.ndarray:
-        """The row of each word, after tokenising those not seen before."""
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        if new:
-            tokens = self.pair.tokenised(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.whole = np.append(self.whole, [all(b"".join(map(v.__getitem__, t)) == w.encode() for v, t in zip(self.pair.tokens, both))
-                                                for w, both in zip(new, zip(*tokens))])
-            for k, lists in enumerate(tokens):
-                flat = np.fromiter((i for t in lists for i in t), np.int32)
-                self.ids[k] = np.append(self.ids[k], flat)
-                self.begin[k] = np.append(self.begin[k], self.begin[k][-1] + np.cumsum([len(t) for t in lists]))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+    def rows(self, text: str) -> np.ndarray:
+        """The rows of all words of a text that begins with a space."""
+        rows, at = [np.zeros(0, np.int64)], 0
+        while at < len(text):
+            cut = _NEXT_WORD.search(text, at + CHUNK) if len(text) - at > CHUNK else None
+            part = text[at:cut.start()] if cut else text[at:]
+            words = _WORD.findall(part) if _SPACES.search(part) else part.split(" ")[1:]
+            rows.append(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))
+            at += len(part)
+            if len(self.known) - len(self.whole) > NEW_WORDS:
+                self.tokenise()
+        return np.concatenate(rows)
+
+    def tokenise(self) -> None:
+        """Finds the tokens of all words that were asked for."""
+        new = list(islice(self.known, len(self.whole), None))
+        if not new:
+            return
+        text = [f" {w}".encode() for w in new]
+        size, joined = np.array([len(t) for t in text]), np.frombuffer(b"".join(text), np.uint8)
+        whole = np.ones(len(new), bool)
+        for k, lists in enumerate(self.pair.tokenised(new)):
+            flat = np.fromiter(chain.from_iterable(lists), np.int32)
+            begin = np.append(0, np.cumsum([len(t) for t in lists]))
+            self.ids[k] = np.append(self.ids[k], flat)
+            self.begin[k] = np.append(self.begin[k], self.begin[k][-1] + begin[1:])
+            given = b"".join(map(self.pair.tokens[k].__getitem__, flat.tolist()))
+            whole &= np.diff(np.append(0, np.cumsum(self.pair.sizes[k][flat]))[begin]) == size
+            if given != joined.tobytes():
+                whole &= [b"".join(map(self.pair.tokens[k].__getitem__, ids)) == t for ids, t in zip(lists, text)]
+        self.whole = np.append(self.whole, whole)
 
 
 class TokenizerPair:
@@ -135,10 +164,9 @@ class TokenizerPair:
         return a * len(self.tokens[1]) + b
 
     def tokenised(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of words that begin with a space. The piece model adds that space itself."""
-        a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
-        b = self.b.encode([w[1:] for w in words], num_threads=1)
-        return a, [ids if len(w) > 1 else [self.space] for w, ids in zip(words, b)]
+        """Ids of words after a space. The piece model adds that space itself, unless there is no word."""
+        a = [e.ids for e in self.a.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)]
+        return a, [ids or [self.space] for ids in self.b.encode(words, num_threads=1)]
 
 
 @lru_cache(maxsize=1)
@@ -160,24 +188,14 @@ class Aligned(NamedTuple):
     groups: np.ndarray
 
 
-def _rows_of_text(words: _Words, text: str) -> np.ndarray:
-    """The rows of all words of a text after a space, or none where tokens would not give it back."""
-    rows, at, text = [], 0, " " + text
-    while at < len(text) and len(text) > 1:
-        cut = _NEXT_WORD.search(text, at + CHUNK) if len(text) - at > CHUNK else None
-        to = cut.start() if cut else len(text)
-        rows.append(words.rows(_WORD.findall(text[at:to])))
-        at = to
-    rows = np.concatenate(rows) if rows else np.zeros(0, np.int64)
-    return rows if words.whole[rows].all() else rows[:0]
-
-
 def align(texts: list[str | None], pair: TokenizerPair) -> Aligned:
     """Tokens and groups of whole texts. Null and empty texts have none, nor have those that tokens would change."""
     words = pair.words
     if len(words.known) > CACHED_WORDS:
         words.clear()
-    rows = [_rows_of_text(words, text or "") for text in texts]
+    rows = [words.rows(f" {text}" if text else "") for text in texts]
+    words.tokenise()
+    rows = [r if words.whole[r].all() else r[:0] for r in rows]
     begin = np.append(0, np.cumsum([len(r) for r in rows]))
     rows = np.concatenate([np.zeros(0, np.int64), *rows])
     ids, first, ends = [], [], []
