@@ -29,9 +29,12 @@ from feedmatch.sources.tables import read_table
 SIMILARITY_PERCENT = 75
 #: Shingle frequencies are counted in this many cells, whatever the input's size.
 CELL_BITS, PART_BITS = 20, 14
-#: First shingles that one task compares at a time.
-BLOCK_ROWS = 1_000_000
-PAIR_ROWS = 2_000_000
+#: First shingles that one task compares.
+BLOCK_ROWS = 500_000
+#: Pairs of groups that a task looks at together, and those that it holds before it passes them on.
+PAIR_ROWS, HELD_PAIRS = 1 << 17, 1 << 18
+#: The groups on a shingle that more groups hold are compared in parts of this size, each two parts in one task.
+CROWD = 4_000
 #: Times that each group tries the likeliest of a few others before all that remain are compared.
 TURNS = 2
 PARTNERS = 16
@@ -209,12 +212,14 @@ _PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("shared", pa.int64())
                     ("last_a", pa.int64()), ("last_b", pa.int64())])
 
 
-def _apart(percent: int) -> Callable[[pa.Table], pa.Table]:
+def _apart(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Of one block: pairs of groups of fitting sizes that share a shingle across components.
 
     With each pair come the number of shared first shingles, the most that the sets can
     have in common from the first of them on, and the places of the last of them. Pairs
     whose outlines differ too much for similar sets are left out; every block agrees on these.
+    Memory is bounded by the block and by pairs held, which are passed on as they are found, so
+    that a pair may come in several rows.
     """
     fixed = ["n_a", "n_b", "last_a", "last_b"]
     outline = [f"outline_{k}" for k in range(OUTLINE)]
@@ -224,25 +229,31 @@ def _apart(percent: int) -> Callable[[pa.Table], pa.Table]:
         differ = sum(np.bitwise_count((t[c][i] ^ t[c][j]).view(np.uint64)).astype(np.int64) for c in outline)
         common = (t["firsts"][i] + t["firsts"][j] - differ) // 2
         # All that the sets share up to the smaller last first shingle is among the first of both.
-        rest = t["n"] - _prefix(t["n"], percent)
-        rest = np.where(t["last"][i] <= t["last"][j], rest[i], rest[j])
+        rest = np.where(t["last"][i] <= t["last"][j], t["rest"][i], t["rest"][j])
         return (100 + percent) * (common + rest) >= percent * (t["n"][i] + t["n"][j])
 
-    def run(table: pa.Table) -> pa.Table:
-        names = ("shingle", "group_id", "component", "n", "last", "place", "firsts", *outline)
-        t = {c: table[c].to_numpy() for c in names}
-        order = np.lexsort((t["component"], t["shingle"]))
-        t = {k: v[order] for k, v in t.items()}
+    def summed(found: list[pa.Table]) -> pa.Table:
+        return (pa.concat_tables(found).group_by(["a", "b", *fixed])
+                .aggregate([("shared", "sum"), *[(c, "max") for c in ("bound", "at_a", "at_b")]])
+                .rename_columns(["a", "b", *fixed, "shared", "bound", "at_a", "at_b"]).select(_PAIRS.names))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ("shingle", "group_id", "component", "n", "last", "place", "firsts", "part", "low", "high", *outline)
+        table = pa.Table.from_batches(batches)
+        order = np.lexsort([table[c].to_numpy() for c in ("component", "high", "low", "shingle")])
+        t = {c: table[c].to_numpy()[order] for c in names}
+        t["rest"] = t["n"] - _prefix(t["n"], percent)
+        del table
         rows = len(order)
         new = np.ones(rows, bool)
-        new[1:] = t["shingle"][1:] != t["shingle"][:-1]
+        new[1:] = np.any([t[c][1:] != t[c][:-1] for c in ("shingle", "low", "high")], axis=0)
         edge = new.copy()
         edge[1:] |= t["component"][1:] != t["component"][:-1]
         edge |= t["component"] == 0
         ends = lambda first: np.repeat(np.append(np.flatnonzero(first)[1:], rows),
                                        np.diff(np.append(np.flatnonzero(first), rows)))
         begin, count = ends(edge), ends(new) - ends(edge)
-        out, at, sums = [], 0, np.cumsum(count)
+        found, held, at, sums = [], 0, 0, np.cumsum(count)
         while at < rows:
             to = max(at + 1, int(np.searchsorted(sums, (sums[at - 1] if at else 0) + PAIR_ROWS, "right")))
             many = count[at:to]
@@ -251,23 +262,23 @@ def _apart(percent: int) -> Callable[[pa.Table], pa.Table]:
             at = to
             n, m = t["n"][i], t["n"][j]
             fits = 100 * np.minimum(n, m) >= percent * np.maximum(n, m)
+            fits &= (t["part"][i] != t["part"][j]) | (t["low"][i] == t["high"][i])
             i, j = i[fits], j[fits]
             fits = may_fit(t, i, j)
             i, j = i[fits], j[fits]
             swap = t["group_id"][i] > t["group_id"][j]
             i, j = np.where(swap, j, i), np.where(swap, i, j)
             left = np.minimum(t["n"][i] - t["place"][i], t["n"][j] - t["place"][j])
-            pairs = pa.table({"a": t["group_id"][i], "b": t["group_id"][j], "left": left,
-                              "at_a": t["place"][i], "at_b": t["place"][j], "n_a": t["n"][i], "n_b": t["n"][j],
-                              "last_a": t["last"][i], "last_b": t["last"][j]})
-            out.append(pairs.group_by(["a", "b", *fixed]).aggregate(
-                [("left", "count"), ("left", "max"), ("at_a", "max"), ("at_b", "max")]))
-        if not out:
-            return _PAIRS.empty_table()
-        sums = pa.concat_tables(out).group_by(["a", "b", *fixed]).aggregate(
-            [("left_count", "sum"), *[(f"{c}_max", "max") for c in ("left", "at_a", "at_b")]])
-        return (sums.select(["a", "b", "left_count_sum", "left_max_max", "at_a_max_max", "at_b_max_max", *fixed])
-                .rename_columns(_PAIRS.names).cast(_PAIRS))
+            found.append(summed([pa.table({
+                "a": t["group_id"][i], "b": t["group_id"][j], "shared": np.ones(len(i), np.int64), "bound": left,
+                "at_a": t["place"][i].astype(np.int64), "at_b": t["place"][j].astype(np.int64), "n_a": t["n"][i], "n_b": t["n"][j],
+                "last_a": t["last"][i], "last_b": t["last"][j]})]))
+            held += len(found[-1])
+            if held > HELD_PAIRS:
+                yield from summed(found).to_batches(max_chunksize=HELD_PAIRS)
+                found, held = [], 0
+        if held:
+            yield from summed(found).to_batches()
     return run
 
 
@@ -303,9 +314,14 @@ def _fitting(first: DataFrame, groups: DataFrame, blocks: int, percent: int) ->
     bit = "shiftleft(1L, cast(pmod(shingle div {0}, 64) as int))".format(OUTLINE)
     outlines = first.groupBy("group_id").agg(F.count("*").alias("firsts"), *[
         F.expr(f"bit_xor(if(pmod(shingle, {OUTLINE}) = {k}, {bit}, 0L))").alias(f"outline_{k}") for k in range(OUTLINE)])
-    pairs = (first.join(groups.join(outlines, "group_id"), "group_id")
-             .select(F.pmod("shingle", F.lit(blocks)).alias("block"), "shingle", "group_id", "component", "n", "last",
-                     "place", *outlines.columns[1:])
+    crowds = (first.groupBy("shingle").agg(F.ceil(F.count("*") / CROWD).alias("parts")).where("parts > 1"))
+    part = F.pmod(F.xxhash64("group_id"), F.coalesce("parts", F.lit(1)))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))
+    pairs = (first.join(groups.join(outlines, "group_id"), "group_id").join(crowds, "shingle", "left")
+             .withColumn("part", part).withColumn("other", other)
+             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+             .select(F.pmod(F.when(F.col("parts").isNull(), F.col("shingle")).otherwise(F.xxhash64("shingle", "low", "high")), F.lit(blocks)).alias("block"),
+                     "shingle", "group_id", "component", "n", "last", "place", "part", "low", "high", *outlines.columns[1:])
              .groupBy("block").applyInArrow(_apart(percent), ", ".join(f"{c} long" for c in _PAIRS.names))
              .groupBy("a", "b", *fixed).agg(F.sum("shared").alias("shared"), F.max("bound").alias("bound"),
                                             F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b")))
