@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -120,6 +121,29 @@ def test_no_changed_passage_is_missed(spark):
     assert len(want) > 800 and want <= got
 
 
+def test_changed_passages_inside_documents_as_by_comparing_every_window(spark):
+    """Halves swapped, words inserted and words replaced, between other words."""
+    items = [words(s, 12 + s % 40) for s in range(300)]
+    texts, want = [], set()
+    for i, item in enumerate(items):
+        rng, half = random.Random(i), len(item) // 2
+        inserted, replaced = list(item), list(item)
+        for _ in range(1 + i % 3):
+            inserted.insert(rng.randrange(len(item)), "new")
+            replaced[rng.randrange(len(item))] = "other"
+        for changed in (item[half:] + item[:half], inserted, replaced):
+            text, size = words(1000 + i, 30) + changed + words(2000 + i, 30), len(item)
+            own = Counter(tuple(item[k:k + 5]) for k in range(size - 4))
+            found = max(sum((own & Counter(tuple(text[s + k:s + k + 5]) for k in range(size - 4))).values()) for s in range(len(text) - size + 1))
+            if 100 * found >= 75 * (2 * (size - 4) - found):
+                want.add((len(texts), i))
+            texts.append(" ".join(text))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in leaked_passages(frame(spark, texts), benchmark).collect()}
+    print(f"found {len(want & got)} of {len(want)}")
+    assert len(want) > 200 and got <= want and len(want & got) >= 0.98 * len(want)
+
+
 @pytest.mark.parametrize("shared", [None, 5])
 def test_texts_that_share_an_id_are_told_apart(spark, tmp_path, shared):
     texts = [" ".join(words(s, 60)) for s in range(20)]
