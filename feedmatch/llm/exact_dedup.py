@@ -94,9 +94,9 @@ def _lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, data, offsets in lowered(batch["text"]):
             n = len(offsets) - 1
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(first, n), batch["text_sha256"].slice(first, n),
+                [batch["doc_id"].slice(first, n),
                  pa.LargeBinaryArray.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-                 .cast(pa.binary())], ["doc_id", "text_sha256", "bytes"])
+                 .cast(pa.binary())], ["doc_id", "bytes"])
 
 
 def exact_duplicates(documents: DataFrame) -> DataFrame:
@@ -111,12 +111,12 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     rows = stored(documents.mapInArrow(_digests, "doc_id long, text_sha256 string, fingerprint long"), folder, "digests")
     repeated = repeated_fingerprints(rows, rows.count())
-    suspects = stored(rows.join(repeated, "fingerprint").select("doc_id", "text_sha256").distinct(), folder, "suspects")
+    suspects = stored(rows.join(repeated, "fingerprint").select("doc_id").distinct(), folder, "suspects")
     suspects = sent_if_small(suspects)
+    # Other texts under the same id, or without one, come along and form groups of one.
     groups = stored(
-        documents.join(suspects, documents["doc_id"].eqNullSafe(suspects["doc_id"]))
-        .select(documents["doc_id"], "text", "text_sha256").mapInArrow(_lower, "doc_id long, text_sha256 string, bytes binary")
-        .where(F.sha2("bytes", 256) == F.col("text_sha256"))
+        documents.join(suspects, documents["doc_id"].eqNullSafe(suspects["doc_id"]), "left_semi")
+        .mapInArrow(_lower, "doc_id long, bytes binary").withColumn("text_sha256", F.sha2("bytes", 256))
         .groupBy("text_sha256", "bytes").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .drop("bytes"), folder, "groups")
     keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))

@@ -1,13 +1,16 @@
 """Language identification with interpolated Kneser-Ney models of characters.
 
-Each language has a model of character 4-grams, stored as sorted arrays of packed n-grams.
+Each language has a model of character 4-grams, stored as sorted arrays of packed n-grams. Languages
+in one script share an alphabet of its most frequent letters; the letters of other scripts are all the same to them.
 A text gets the language whose model needs the fewest bits per character for all of it. It
 is rejected when even that is far more than such texts usually need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import unicodedata
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -20,7 +23,7 @@ from feedmatch.llm.shingles import text_chunks
 from feedmatch.sources.tables import read_table
 
 ORDER = 4
-#: A symbol takes six bits: the space between words, 62 letters, and any other letter.
+#: A symbol takes six bits: the space between words, 62 letters of the alphabet, and any other letter.
 SYMBOL_BITS = 6
 LETTERS, OTHER = 62, 63
 DISCOUNT = 0.75
@@ -39,7 +42,27 @@ def _is_letter() -> np.ndarray:
     return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 
 
-@lru_cache(maxsize=4)
+def script(letter: str) -> str:
+    """The script of a letter, as its Unicode name begins with it."""
+    return unicodedata.name(letter, "").partition(" ")[0]
+
+
+def alphabets(counts: Iterable[tuple[str, str, int]]) -> dict[str, str]:
+    """The alphabet of each language, from ``(language, letter, occurrences)``.
+
+    It holds the letters that are most frequent in all languages whose texts are mostly in the same script.
+    """
+    scripts: dict[str, Counter] = {}
+    for lang, letter, n in counts:
+        scripts.setdefault(lang, Counter())[script(letter)] += n
+    main = {lang: min(of, key=lambda s: (-of[s], s)) for lang, of in scripts.items()}
+    letters: dict[str, Counter] = {}
+    for lang, letter, n in counts:
+        letters.setdefault(main[lang], Counter())[letter] += n
+    return {lang: "".join(sorted(letters[of], key=lambda c: (-letters[of][c], c))[:LETTERS]) for lang, of in main.items()}
+
+
+@lru_cache(maxsize=64)
 def _symbols(letters: str) -> np.ndarray:
     """The symbol of each character; the cases of a letter share one."""
     table = np.where(_is_letter(), OTHER, 0).astype(np.uint8)
@@ -138,38 +161,40 @@ class LanguageModels:
     """
 
     languages: list[str]
-    letters: str
+    letters: list[str]
     models: list[CharacterModel]
     usual: np.ndarray
-    _slots: np.ndarray | None = field(default=None, repr=False)
-    _known: np.ndarray | None = field(default=None, repr=False)
+    _looked_up: dict[str, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict, repr=False)
 
     def __getstate__(self):
-        return self.__dict__ | {"_slots": None, "_known": None}
-
-    def costs(self, packed: np.ndarray) -> np.ndarray:
-        """Bits by each language; every different n-gram is looked up once."""
-        if self._slots is None:
-            self._slots = np.full(1 << SYMBOL_BITS * ORDER, -1, np.int32)
-            self._known = np.zeros((0, len(self.models)), np.float32)
-        slots = self._slots[packed]
-        new = np.unique(packed[slots < 0])
+        return self.__dict__ | {"_looked_up": {}}
+
+    def costs(self, packed: np.ndarray, alphabet: str) -> np.ndarray:
+        """Bits by each language of an alphabet; every different n-gram is looked up once."""
+        models = [m for m, letters in zip(self.models, self.letters) if letters == alphabet]
+        slots, known = self._looked_up.get(alphabet) or (np.full(1 << SYMBOL_BITS * ORDER, -1, np.int32), np.zeros((0, len(models)), np.float32))
+        new = np.unique(packed[slots[packed] < 0])
         if len(new):
-            self._slots[new] = len(self._known) + np.arange(len(new))
-            self._known = np.concatenate([self._known, np.stack([m.bits(new) for m in self.models], 1).astype(np.float32)])
-            slots = self._slots[packed]
-        return self._known[slots]
+            slots[new] = len(known) + np.arange(len(new))
+            known = np.concatenate([known, np.stack([m.bits(new) for m in models], 1).astype(np.float32)])
+        self._looked_up[alphabet] = slots, known
+        return known[slots[packed]]
 
     def identify(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Per run of texts: symbols, bits per symbol by the best language, its index, its share."""
         for _, data, offsets in text_chunks(texts, CHUNK_BYTES):
-            packed, begin = grams(data, offsets, self.letters)
-            n = np.diff(begin)
+            total = np.zeros((len(offsets) - 1, len(self.models)))
+            if not self.models:
+                yield (none := total.sum(1)).astype(np.int64), none, none.astype(np.int64) - 1, none
+                continue
+            for alphabet in dict.fromkeys(self.letters):
+                packed, begin = grams(data, offsets, alphabet)
+                n = np.diff(begin)
+                filled = np.flatnonzero(n > 0)
+                if len(filled):
+                    own = np.flatnonzero([x == alphabet for x in self.letters])
+                    total[np.ix_(filled, own)] = np.add.reduceat(self.costs(packed, alphabet), begin[:-1][filled], axis=0, dtype=np.float64)
             has = np.flatnonzero(np.add.reduceat(np.append(packed & OTHER, 0), np.minimum(begin[:-1], len(packed))) * (n > 0))
-            total = np.zeros((len(n), len(self.models)))
-            filled = np.flatnonzero(n > 0)
-            if len(filled):
-                total[filled] = np.add.reduceat(self.costs(packed), begin[:-1][filled], axis=0, dtype=np.float64)
             mean = total / np.maximum(n, 1)[:, None]
             best = np.argmin(mean, 1)
             odds = np.exp2((mean.min(1, keepdims=True) - mean) * np.sqrt(np.maximum(n, 1))[:, None])
@@ -179,7 +204,8 @@ class LanguageModels:
 
     def limits(self, best: np.ndarray, n: np.ndarray, tolerance: float = TOLERANCE) -> np.ndarray:
         """The most bits per character that a text of ``n`` may need in its language."""
-        mean, between, one = self.usual[best].T
+        usual = self.usual if len(self.usual) else np.zeros((1, 3))
+        mean, between, one = usual[best].T
         return mean + tolerance * np.maximum(between, one / np.sqrt(np.maximum(n, 1)))
 
 
@@ -207,40 +233,43 @@ def learn_languages(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> L
     Rows without a language or text are left out. About ``sample_texts`` whole texts of each
     language are drawn by a hash of ``doc_id``. Most are learned from; the others show how many
     bits texts of that language need. A language with a single text is taken to need as many as
-    the most demanding of the others.
+    the most demanding of the others. Without any text to learn from there are no languages, and every text is in none.
     """
     sample = _calibrating(_sample(documents.where("lang is not null and text is not null").select("doc_id", "text", "lang"),
                                   sample_texts)).persist()
 
     def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0x110000, np.int64)
+        total = {}
         for batch in batches:
-            for _, data, offsets in text_chunks(batch["text"], CHUNK_BYTES):
-                seen, counts = np.unique(_characters(data, offsets)[0], return_counts=True)
-                total[seen] += counts
-        seen = np.flatnonzero(total * _is_letter())
-        yield pa.RecordBatch.from_pydict({"letter": pa.array([chr(i) for i in seen], pa.string()), "n": total[seen]})
-
-    top = (sample.select("text").mapInArrow(letters, "letter string, n long").groupBy(F.lower("letter").alias("letter"))
-           .agg(F.sum("n").alias("n")).where("length(letter) = 1").orderBy(F.desc("n"), "letter").limit(LETTERS).collect())
-    alphabet = "".join(r.letter for r in top)
+            for lang in batch["lang"].unique().to_pylist():
+                sums = total.setdefault(lang, np.zeros(0x110000, np.int64))
+                for _, data, offsets in text_chunks(batch.filter(pa.compute.equal(batch["lang"], lang))["text"], CHUNK_BYTES):
+                    seen, counts = np.unique(_characters(data, offsets)[0], return_counts=True)
+                    sums[seen] += counts
+        for lang, sums in total.items():
+            seen = np.flatnonzero(sums * _is_letter())
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(seen), pa.string()),
+                                              "letter": pa.array([chr(i) for i in seen], pa.string()), "n": sums[seen]})
+
+    # No more rows than there are letters in each language.
+    seen = (sample.select("lang", "text").mapInArrow(letters, "lang string, letter string, n long").groupBy("lang", F.lower("letter").alias("letter"))
+            .agg(F.sum("n").alias("n")).where("length(letter) = 1").collect())
+    own_letters = alphabets([tuple(r) for r in seen])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch["lang"].unique():
                 texts = batch.filter(pa.compute.equal(batch["lang"], lang))["text"]
                 for _, data, offsets in text_chunks(texts, CHUNK_BYTES):
-                    seen, counts = np.unique(grams(data, offsets, alphabet)[0], return_counts=True)
+                    seen, counts = np.unique(grams(data, offsets, own_letters.get(lang.as_py(), ""))[0], return_counts=True)
                     yield pa.RecordBatch.from_pydict({"lang": pa.array([lang.as_py()] * len(seen), pa.string()),
                                                       "gram": pa.array(seen.astype(np.int64)), "n": pa.array(counts)})
 
     counted = (sample.where("not calibrates").select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
-    if not len(counted):
-        raise ValueError("no text with a language to learn from")
     table = {c: counted[c].to_numpy() for c in ("lang", "gram", "n")}
     languages = sorted(set(table["lang"]))
-    models = LanguageModels(languages, alphabet, [CharacterModel.fit(table["gram"][of], table["n"][of])
+    models = LanguageModels(languages, [own_letters.get(x, "") for x in languages], [CharacterModel.fit(table["gram"][of], table["n"][of])
                                                   for of in (table["lang"] == x for x in languages)],
                             np.zeros((len(languages), 3)))
 

@@ -21,6 +21,8 @@ LEVELS = ("domain", "lang", "source")
 MAX_EPOCHS = 4
 #: Documents of a leaf are ordered by the high 12 bits of their rank, then within one range of it.
 RANGE_SHIFT = 52
+#: Stands for a null name.
+NO_NAME = "\0"
 
 Path = tuple[str, ...]
 
@@ -78,7 +80,7 @@ def mixed(documents: DataFrame, levels: Sequence[str] = LEVELS, weights: Mapping
     is handled by the driver.
     """
     spark = documents.sparkSession
-    leaf = F.array(*(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in levels))
+    leaf = F.array(*(F.coalesce(F.col(c).cast("string"), F.lit(NO_NAME)) for c in levels))
     kept = [c for c in documents.columns if c not in ("n_tokens", "copies")]
     sized = documents.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), F.col("doc_id"), leaf.alias("leaf"),
                              tokens().alias("n_tokens"))

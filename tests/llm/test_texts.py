@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedmatch.llm import masked_lm, simple8b
 from feedmatch.llm.chat import conversation_digests, escape, formatted_conversations, parse, unescape
-from feedmatch.llm.language_id import identified, learn_languages
+from feedmatch.llm.language_id import CharacterModel, identified, known_languages, learn_languages
 from feedmatch.llm.masked_lm import Vocabulary, initial, scored, train_network
 from feedmatch.llm.mixing import budgets, mixed
 from feedmatch.llm.token_counts import token_counts, vocabulary
@@ -113,6 +114,55 @@ def test_held_out_languages_are_recognised(spark, data_root):
     assert [rows[i].lang_pred for i in (1, 2, 3)] == ["und"] * 3 and not any(r.accepted for r in rows.values())
 
 
+def test_languages_in_eight_alphabets_are_told_apart(spark):
+    """Made-up words of consecutive letters from each alphabet."""
+    rng = random.Random(2)
+    first = {"latin": "a", "greek": "α", "russian": "а", "hebrew": "א", "arabic": "ب", "hindi": "क", "thai": "ก", "korean": "가"}
+    word = lambda c: "".join(chr(ord(c) + rng.randrange(16)) for _ in range(rng.randint(2, 7)))
+    rows = [(i, " ".join(word(c) for _ in range(40)), lang) for i, (lang, c) in enumerate(sorted(first.items()) * 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identified(docs.where("doc_id >= 160"), learn_languages(docs.where("doc_id < 160"))).collect()
+    assert len(found) == 80 and all(r.lang_pred == rows[r.doc_id][2] for r in found)
+
+
+def test_character_model_follows_the_kneser_ney_formula():
+    """Each chance against the recursive definition, over lists of symbols."""
+    rng = np.random.default_rng(3)
+    text = rng.choice([1, 2, 3, 0], 300, p=[0.5, 0.3, 0.1, 0.1]).tolist()
+    seen = Counter(tuple(text[i:i + 4]) for i in range(len(text) - 3))
+    counts = {4: seen}
+    for n in (3, 2, 1):
+        counts[n] = Counter(g[1:] for g in counts[n + 1])
+
+    def chance(gram):
+        if not gram:
+            return 1 / 64
+        own = {g: c for g, c in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+        if not own:
+            return chance(gram[1:])
+        total = sum(own.values())
+        return max(own.get(gram, 0) - 0.75, 0) / total + 0.75 * len(own) / total * chance(gram[1:])
+
+    pack = lambda g: sum(s << 6 * i for i, s in enumerate(reversed(g)))
+    model = CharacterModel.fit(np.array([pack(g) for g in seen]), np.array(list(seen.values())))
+    asked = [*seen, (3, 3, 3, 3), (5, 1, 2, 1), (1, 1, 1, 9)]
+    assert model.bits(np.array([pack(g) for g in asked], np.uint32)) == pytest.approx([-np.log2(chance(g)) for g in asked])
+
+
+def test_without_labelled_texts_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, "en")], "doc_id long, text string, lang string")
+    for table in (docs, docs.limit(0)):
+        models = learn_languages(table)
+        assert [r.lang_pred for r in identified(table, models).collect()] == ["und"] * table.count()
+        assert known_languages(table, models).count() == 0
+
+
+def test_null_and_empty_source_names_are_sources_of_their_own(spark):
+    rows = [(i, "w w", [None, "", "big"][i % 3] if i < 30 else "big") for i in range(300)]
+    got = mixed(spark.createDataFrame(rows, "doc_id long, text string, source string"), levels=("source",), used=0.1, max_epochs=1).collect()
+    assert {s: sum(r.n_tokens * r.copies for r in got if r.source == s) for s in (None, "", "big")} == {None: 20, "": 20, "big": 20}
+
+
 @pytest.mark.parametrize("left_out", ["de", "es", "fr"])
 def test_texts_in_a_language_not_learned_are_rejected(spark, data_root, left_out):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
