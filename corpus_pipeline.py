@@ -28,12 +28,17 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return known_languages(docs, learn_languages(docs))
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` as the column ``document``, beside which any name is free, and what the stages read."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), "doc_id", "text")
+
+
 def _told_apart(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number ``row`` that only rows of the same id and text share.
+    """Packed ``docs`` with a number ``row`` that only rows of the same id and text share.
 
     Ids alone may be null or stand for several texts.
     """
-    return docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    return _packed(docs).withColumn("row", F.xxhash64("doc_id", "text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,7 +53,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     twice = sent_if_small(found.groupBy("row").count().where("count > 1").select("row"))
     rows = rows.join(sent_if_small(copies), "row", "left_anti")
     return (rows.join(twice, "row", "left_anti")
-            .unionByName(rows.join(twice, "row", "left_semi").dropDuplicates(["row"])).select(docs.columns))
+            .unionByName(rows.join(twice, "row", "left_semi").dropDuplicates(["row"])).select("document.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,12 +61,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     rows = _told_apart(docs)
     leaks = leaked_passages(rows.select(F.col("row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
     leaked = stored(leaks.select(F.col("doc_id").alias("row")).distinct(), work_dir(spark, "benchmark-leaks"), "leaked")
-    return rows.join(sent_if_small(leaked), "row", "left_anti").select(docs.columns)
+    return rows.join(sent_if_small(leaked), "row", "left_anti").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes the same number of tokens from each language and source, as far as they have them."""
-    return mixed(with_domain(docs), used=MIXTURE, max_epochs=1).where("copies > 0").select(docs.columns)
+    named = with_domain(_packed(docs).select("*", "document.lang", "document.source"))
+    return mixed(named, used=MIXTURE, max_epochs=1).where("copies > 0").select("document.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
