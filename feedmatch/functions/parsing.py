@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedmatch.spec import INTEGER, MONEY, NULL_VALUE, OUT_OF_DOMAIN, TIMESTAMP, UNPARSEABLE, FieldSpec
+from feedmatch.spec import INTEGER, MONEY, NULL_VALUE, OUT_OF_DOMAIN, TEXT, TIMESTAMP, UNPARSEABLE, FieldSpec
 
 
 def is_blank(text: Column) -> Column:
@@ -42,8 +42,12 @@ def typed(text: Column, spec: FieldSpec) -> Column:
         return F.when(text.rlike(_WHOLE), text.try_cast("bigint"))
     if spec.kind == TIMESTAMP:
         # An explicit zero offset pins the reading to UTC, independent of the session.
-        return F.when(text.rlike(_time_shape(spec.pattern)),
-                      F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(spec.pattern + "X")))
+        read = F
+        for pattern in (spec.pattern, *spec.other_patterns):
+            read = read.when(text.rlike(_time_shape(pattern)), F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(pattern + "X")))
+        return read
+    if spec.kind == TEXT:
+        return text
     if spec.kind == MONEY:
         symbol = spec.symbol
         body = F.when(text.startswith(symbol), text.substr(F.lit(len(symbol) + 1), F.length(text)))
@@ -72,11 +76,17 @@ def in_domain(value: Column, spec: FieldSpec, as_of: datetime | Column | None =
     return test
 
 
+def faults(text: Column, value: Column, ok: Column) -> dict[str, Column]:
+    """What can be wrong with a field, in the order in which it is judged, and when it is."""
+    return {NULL_VALUE: is_blank(text), UNPARSEABLE: value.isNull(), OUT_OF_DOMAIN: ~ok}
+
+
 def verdict(text: Column, value: Column, ok: Column) -> Column:
     """``NULL_VALUE``, ``UNPARSEABLE`` or ``OUT_OF_DOMAIN`` for a bad field, null for a good one."""
-    return (F.when(is_blank(text), F.lit(NULL_VALUE))
-            .when(value.isNull(), F.lit(UNPARSEABLE))
-            .when(~ok, F.lit(OUT_OF_DOMAIN)))
+    found = F
+    for label, test in faults(text, value, ok).items():
+        found = found.when(test, F.lit(label))
+    return found
 
 
 def gap(a: Column, b: Column, spec: FieldSpec) -> Column:

@@ -252,12 +252,12 @@ def corrupted_feed(labelled: DataFrame, plan: FaultPlan) -> DataFrame:
     return labelled.select(*[c.alias(n) for n, c in corrupted_columns(plan).items()])
 
 
-def fault_counts(labelled: DataFrame) -> DataFrame:
-    """Rows per fault name, clean rows under ``none``."""
-    return labelled.groupBy("fault").agg(F.count(F.lit(1)).alias("rows"))
+def fault_counts(labelled: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows per ``by`` columns and fault name, clean rows under ``none``."""
+    return labelled.groupBy(*by, "fault").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def expected_outcomes(counts: DataFrame, plan: FaultPlan) -> DataFrame:
+def expected_outcomes(counts: DataFrame, plan: FaultPlan, by: tuple[str, ...] = ()) -> DataFrame:
     """Turns fault counts into the outcome counts a correct reconciliation reports.
 
     A moved key counts under both orphan reasons, so the totals exceed the row count by
@@ -265,8 +265,8 @@ def expected_outcomes(counts: DataFrame, plan: FaultPlan) -> DataFrame:
     """
     catalogue = F.create_map(*[x for name, labels in plan.outcomes
                                for x in (F.lit(name), F.array(*[F.lit(v) for v in labels]))])
-    labels = counts.select(F.explode(F.element_at(catalogue, F.col("fault"))).alias("label"), "rows")
-    return labels.groupBy("label").agg(F.sum("rows").cast("bigint").alias("rows")).where(F.col("rows") > 0)
+    labels = counts.select(*by, F.explode(F.element_at(catalogue, F.col("fault"))).alias("label"), "rows")
+    return labels.groupBy(*by, "label").agg(F.sum("rows").cast("bigint").alias("rows")).where(F.col("rows") > 0)
 
 
 def expected_label(plan: FaultPlan, side_a_label: str = "MISSING_IN_B") -> Column:

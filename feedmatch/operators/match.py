@@ -10,18 +10,22 @@ The first rule that applies decides a row's outcome:
 4. Otherwise each field is compared within its tolerance: no difference is ``MATCHED``,
    one is that field's break, several are ``MULTI_BREAK``.
 
-:func:`outcomes` builds one lazy DataFrame holding both sides' raw and typed values and
-the outcome; the result tables and reports are projections and aggregates of it. Both feeds
-are paired by one aggregate per key, in which every key has at most one row of each side.
+:func:`feed_outcomes` builds one lazy DataFrame holding both sides' raw and typed values and
+the outcome; the result tables and reports are projections and aggregates of it. One aggregate per
+key counts the rows of both feeds and keeps one of each side. Fields are parsed after it, and only
+rows of repeated or invalid keys are read again. :func:`outcomes` does the same for feeds that are
+validated already.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmatch.functions.parsing import agrees, gap
-from feedmatch.operators.validate import TYPED, unusable_keys, usable_rows
+from feedmatch.operators.validate import TYPED, pairing_key, rejected_keys, unusable_keys, usable_rows, with_grades
 from feedmatch.spec import MATCHED, MISSING_IN_A, MISSING_IN_B, MULTI_BREAK, FeedSpec, RunSpec
 
 STATUS = "status"
@@ -42,7 +46,7 @@ def match_feeds(valid_a: DataFrame, valid_b: DataFrame, spec: FeedSpec, duplicat
     sides = dict(zip(spec.sides, (valid_a, valid_b)))
     if duplicates_on != TYPED:
         left, right = (_suffixed(usable_rows(valid, spec, s), s) for s, valid in sides.items())
-        return left.join(right, F.equal_null(*(F.col(f"{spec.key.name}_{s}") for s in sides)), "full_outer")
+        return left.join(right, F.col(f"{spec.key.name}_{spec.sides[0]}") == F.col(f"{spec.key.name}_{spec.sides[1]}"), "full_outer")
 
     def placed(side: str) -> DataFrame:
         own = F.struct(*sides[side].columns)
@@ -56,6 +60,51 @@ def match_feeds(valid_a: DataFrame, valid_b: DataFrame, spec: FeedSpec, duplicat
     return pairs.select(*[F.col(f"_{s}").getField(c).alias(f"{c}_{s}") for s, valid in sides.items() for c in valid.columns])
 
 
+def key_states(rows: dict[str, DataFrame], spec: FeedSpec, within: tuple[str, ...] = ()) -> DataFrame:
+    """``_key`` (see :func:`~feedmatch.operators.validate.pairing_key`), and of each side's raw ``rows`` how many hold it (``copies_a``) and one of them (``row_a``)."""
+    kinds = {s: raw.select(F.struct(*raw.columns)).schema[0].dataType for s, raw in rows.items()}
+
+    def placed(side: str) -> DataFrame:
+        own = F.struct(*rows[side].columns)
+        return rows[side].select(pairing_key(spec, within).alias("_key"), *[
+            (own if s == side else F.lit(None).cast(kind)).alias(f"row_{s}") for s, kind in kinds.items()])
+
+    a, b = rows
+    return (placed(a).unionByName(placed(b)).where("_key is not null").groupBy("_key")
+            .agg(*[F.count(f"row_{s}").alias(f"copies_{s}") for s in rows], *[F.any_value(f"row_{s}", F.lit(True)).alias(f"row_{s}") for s in rows]))
+
+
+def pair_feeds(raw_a: DataFrame, raw_b: DataFrame, spec: FeedSpec, as_of: datetime | None = None,
+               within: tuple[str, ...] = ()) -> DataFrame:
+    """Usable rows of two raw feeds, paired on the typed key and validated; the columns of :func:`match_feeds`.
+
+    Rows pair only where the ``within`` columns of both feeds are equal too. Columns beyond the specification's are kept.
+    """
+    sides = dict(zip(spec.sides, (raw_a, raw_b)))
+    single = {s: F.coalesce(F.col(f"copies_{s}") == 1, F.lit(False)) for s in sides}
+    a, b = single.values()
+    pairs = key_states(sides, spec, within).where(a | b)
+    text = lambda s, c: F.when(single[s], F.col(f"row_{s}").getField(c)).alias(f"raw_{c}_{s}" if c in spec.columns else f"{c}_{s}")
+    pairs = pairs.select(*[x for s, raw in sides.items() for x in (
+        *(text(s, c) for c in raw.columns), F.when(single[s], F.col("_key").getField(spec.key.name)).alias(f"{spec.key.name}_{s}"),
+        F.when(single[s], F.lit(1)).cast("long").alias(f"copies_{s}"))])
+    for s in sides:
+        pairs = with_grades(pairs, spec, s, as_of, single[s], f"_{s}")
+    return pairs
+
+
+def feed_outcomes(raw_a: DataFrame, raw_b: DataFrame, spec: FeedSpec, as_of: datetime | None = None,
+                  within: tuple[str, ...] = ()) -> DataFrame:
+    """Every row of two raw feeds in exactly one outcome row, in the columns of :func:`outcomes`.
+
+    Rows that differ in the ``within`` columns are reconciled apart.
+    """
+    rows = pair_feeds(raw_a, raw_b, spec, as_of, within)
+    for side, raw in zip(spec.sides, (raw_a, raw_b)):
+        rows = rows.unionByName(_suffixed(rejected_keys(raw, spec, side, as_of, within), side), allowMissingColumns=True)
+    return _labelled(rows, spec)
+
+
 def both_present(spec: FeedSpec) -> Column:
     """True on a row of the paired feeds where both sides have a usable row."""
     a, b = spec.sides
@@ -98,14 +147,17 @@ def outcomes(valid_a: DataFrame, valid_b: DataFrame, spec: FeedSpec, duplicates_
     absent side of an orphan or key reject is all null. ``duplicates_on`` must be as in
     :func:`~feedmatch.operators.validate.validated_feed`.
     """
-    sides = dict(zip(spec.sides, (valid_a, valid_b)))
     rows = match_feeds(valid_a, valid_b, spec, duplicates_on)
-    for side, valid in sides.items():
+    for side, valid in zip(spec.sides, (valid_a, valid_b)):
         rows = rows.unionByName(_suffixed(unusable_keys(valid, spec, side), side), allowMissingColumns=True)
+    return _labelled(rows, spec)
 
+
+def _labelled(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Paired and rejected rows with their outcome."""
     # The number of rows that hold a side's key: 1 if it can be paired, null without a key or a row.
-    here = {s: F.coalesce(F.col(f"copies_{s}") == 1, F.lit(False)) for s in sides}
-    a, b = sides
+    a, b = spec.sides
+    here = {s: F.coalesce(F.col(f"copies_{s}") == 1, F.lit(False)) for s in (a, b)}
     missing = F.when(here[a] & ~here[b], F.lit(MISSING_IN_B)).when(here[b] & ~here[a], F.lit(MISSING_IN_A))
     side = F.when(F.col(f"reason_{a}").isNotNull(), F.lit(a)).when(F.col(f"reason_{b}").isNotNull(), F.lit(b))
     of_side = lambda name: F.when(F.col("_side") == a, F.col(f"{name}_{a}")).otherwise(F.col(f"{name}_{b}"))

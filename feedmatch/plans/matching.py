@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from feedmatch.operators import match as M
 from feedmatch.operators.rematch import rematched
-from feedmatch.operators.validate import RAW, TYPED, raw_feed, validated_feed
-from feedmatch.plans.validation import validated
+from feedmatch.operators.validate import RAW, raw_feed
+from feedmatch.plans.validation import feed, validated
 from feedmatch.session import configure, work_dir
 from feedmatch.sources.results import PAIR_LAYOUT, QUARANTINE_LAYOUT, parquet_result_scan, parquet_result_sink
 from feedmatch.sources.tables import FEED_A, FEED_B, read_table
@@ -27,13 +27,12 @@ from feedmatch.spec import INTEGER, MONEY, TIMESTAMP, UTC, FeedSpec, FieldSpec,
 
 def feed_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Usable rows of feed A and feed B paired on the typed key."""
-    return M.match_feeds(validated(spark, folder, FEED_A, "a"), validated(spark, folder, FEED_B, "b"), SPEC)
+    return M.pair_feeds(feed(spark, folder, FEED_A), feed(spark, folder, FEED_B), SPEC, RUN.as_of)
 
 
-def feed_outcomes(spark: SparkSession, folder: str, duplicates_on: str = TYPED) -> DataFrame:
+def feed_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of feed A and feed B in its outcome, with both sides' columns."""
-    return M.outcomes(validated(spark, folder, FEED_A, "a", duplicates_on),
-                      validated(spark, folder, FEED_B, "b", duplicates_on), SPEC, duplicates_on)
+    return M.feed_outcomes(feed(spark, folder, FEED_A), feed(spark, folder, FEED_B), SPEC, RUN.as_of)
 
 
 def all_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +42,8 @@ def all_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_raw_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """As :func:`all_outcomes`, but duplicate keys are judged on the exact raw key text."""
-    return M.all_outcomes(feed_outcomes(spark, folder, RAW), SPEC)
+    valid = [validated(spark, folder, name, side, RAW) for name, side in zip((FEED_A, FEED_B), SPEC.sides)]
+    return M.all_outcomes(M.outcomes(*valid, SPEC, RAW), SPEC)
 
 
 def match_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,10 +132,7 @@ LENIENT_SPEC = FeedSpec(
 
 def reconcile_with_spec(raw_a: DataFrame, raw_b: DataFrame, spec: FeedSpec, run: RunSpec = RUN) -> DataFrame:
     """All outcomes of two raw feeds under any caller's specification."""
-    a, b = spec.sides
-    out = M.outcomes(validated_feed(raw_feed(raw_a, spec), spec, a, run.as_of),
-                     validated_feed(raw_feed(raw_b, spec), spec, b, run.as_of), spec)
-    return M.all_outcomes(out, spec)
+    return M.all_outcomes(M.feed_outcomes(raw_feed(raw_a, spec), raw_feed(raw_b, spec), spec, run.as_of), spec)
 
 
 def custom_spec_reconcile(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,11 +142,9 @@ def custom_spec_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_feeds(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """Both feeds validated, each row with its landing time."""
+    """Both feeds as text, each row with its landing time."""
     configure(spark)
-    keep = ("received_at",)
-    return [validated_feed(raw_feed(read_table(spark, folder, name), SPEC, keep), SPEC, side, RUN.as_of, keep=keep)
-            for name, side in zip((FEED_A, FEED_B), SPEC.sides)]
+    return [raw_feed(read_table(spark, folder, name), SPEC, ("received_at",)) for name in (FEED_A, FEED_B)]
 
 
 def break_aging(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +152,7 @@ def break_aging(spark: SparkSession, folder: str) -> DataFrame:
 
     Shows which late counterparts to chase. Days are calendar days in UTC.
     """
-    open_rows = M.orphans(M.match_feeds(*landed_feeds(spark, folder), SPEC), SPEC, keep=("received_at",))
+    open_rows = M.orphans(M.pair_feeds(*landed_feeds(spark, folder), SPEC, RUN.as_of), SPEC, keep=("received_at",))
     landings = [read_table(spark, folder, name).select("received_at") for name in (FEED_A, FEED_B)]
     latest = landings[0].unionByName(landings[1]).agg(F.max("received_at")).scalar()
     return open_rows.withColumn("age_days", F.datediff(F.to_date(latest), F.to_date("received_at")))
@@ -169,7 +164,7 @@ def landing_lag(spark: SparkSession, folder: str) -> DataFrame:
     The lag is B's landing day minus A's, over every pair of feed A and feed B. It tells
     how long unmatched rows must be carried forward before a late counterpart lands.
     """
-    out = M.outcomes(*landed_feeds(spark, folder), SPEC).where(F.col("id_a").isNotNull() & F.col("id_b").isNotNull())
+    out = M.feed_outcomes(*landed_feeds(spark, folder), SPEC, RUN.as_of).where(F.col("id_a").isNotNull() & F.col("id_b").isNotNull())
     lag = F.datediff(F.to_date("received_at_b"), F.to_date("received_at_a"))
     return out.groupBy(lag.alias("lag_days")).agg(
         F.count(F.lit(1)).alias("pairs"),

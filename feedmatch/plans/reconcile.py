@@ -19,12 +19,13 @@ from feedmatch.functions.draws import uniform_draw
 from feedmatch.operators import audit as A
 from feedmatch.operators import faults as X
 from feedmatch.operators import match as M
-from feedmatch.operators.validate import TYPED, raw_feed, validated_feed
+from feedmatch.operators.validate import raw_feed
 from feedmatch.session import configure, work_dir
 from feedmatch.sources.feeds import csv_feed_scan, csv_feed_sink
 from feedmatch.sources.manifest import build_manifest, read_manifests, write_manifests
+from feedmatch.sources.published import replace_tables, require_tables, result_table_layout
 from feedmatch.sources.results import (PAIR_LAYOUT, QUARANTINE_LAYOUT, pair_layout, parquet_result_scan,
-                                       parquet_result_sink, quarantine_layout, replace_tables, result_table_layout)
+                                       parquet_result_sink, quarantine_layout)
 from feedmatch.sources.tables import (FEED_A, FEED_B, LOAD_MANIFESTS, LOAD_PAIRS, LOAD_QUARANTINE, QUARANTINE,
                                       RECONCILED, RUN_MANIFESTS, read_table)
 from feedmatch.spec import CARD_TRANSACTIONS, FIXED_RUN, TIMESTAMP, FeedSpec, RunSpec
@@ -49,15 +50,13 @@ class StoredResults:
 
 
 def reconcile(raw_a: DataFrame, raw_b: DataFrame, target: str, spec: FeedSpec = CARD_TRANSACTIONS,
-              run: RunSpec = FIXED_RUN, duplicates_on: str = TYPED) -> StoredResults:
+              run: RunSpec = FIXED_RUN) -> StoredResults:
     """Validates, pairs and classifies two raw feeds and writes both result tables under ``target``.
 
     The pairs table is partitioned by month of side A's time and clustered by status;
     the quarantine table is clustered by reason. Earlier content is replaced.
     """
-    a, b = spec.sides
-    out = M.outcomes(validated_feed(raw_a, spec, a, run.as_of, duplicates_on=duplicates_on),
-                     validated_feed(raw_b, spec, b, run.as_of, duplicates_on=duplicates_on), spec, duplicates_on)
+    out = M.feed_outcomes(raw_a, raw_b, spec, run.as_of)
     clock = next((f.name for f in spec.fields if f.kind == TIMESTAMP), None)
     # Both tables are narrow reads of the outcomes, which are stored once for them.
     labelled = os.path.join(target, "outcomes")
@@ -65,7 +64,7 @@ def reconcile(raw_a: DataFrame, raw_b: DataFrame, target: str, spec: FeedSpec =
     out = out.sparkSession.read.parquet(labelled)
     stored = StoredResults(os.path.join(target, "reconciled"), os.path.join(target, "quarantine"), spec)
     parquet_result_sink(M.reconciled_pairs(out, spec, run), stored.pairs,
-                        partition_month_of=f"{clock}_{a}" if clock else None, cluster_by=("status",))
+                        partition_month_of=f"{clock}_{spec.sides[0]}" if clock else None, cluster_by=("status",))
     parquet_result_sink(M.quarantine_rows(out, spec, run), stored.quarantine, cluster_by=("reason",))
     return stored
 
@@ -100,13 +99,6 @@ def publish_if_clean(spark: SparkSession, stored: StoredResults, audit: DataFram
     return True
 
 
-def require_tables(spark: SparkSession, *tables: str) -> None:
-    """Fails, before any work, when a target table does not exist."""
-    missing = [t for t in tables if not spark.catalog.tableExists(t)]
-    if missing:
-        raise ValueError(f"target tables do not exist: {missing}")
-
-
 def audited_publish(spark: SparkSession, raw_a: DataFrame, raw_b: DataFrame, expected: DataFrame,
                     pairs_table: str, quarantine_table: str, spec: FeedSpec = CARD_TRANSACTIONS,
                     run: RunSpec = FIXED_RUN) -> DataFrame:
@@ -187,7 +179,7 @@ def fill_result_tables(spark: SparkSession, folder: str, pairs_table: str = "all
     """
     configure(spark)
     root = work_dir(spark, "result-tables")
-    result_table_layout(spark, pairs_table, PAIR_LAYOUT, os.path.join(root, "reconciled"), partition_month=True)
+    result_table_layout(spark, pairs_table, PAIR_LAYOUT, os.path.join(root, "reconciled"), month_of="date_a")
     result_table_layout(spark, quarantine_table, QUARANTINE_LAYOUT, os.path.join(root, "quarantine"))
     replace_tables({pairs_table: read_table(spark, folder, RECONCILED), quarantine_table: read_table(spark, folder, QUARANTINE)})
     held = [spark.table(pairs_table).select(F.lit("reconciled").alias("table_name"),
@@ -265,7 +257,7 @@ def closed_loop(raw_a: DataFrame, target: str, plan: X.FaultPlan = X.FaultPlan()
     """
     spark = raw_a.sparkSession
     spec = plan.spec
-    a, b = spec.sides
+    a = spec.sides[0]
     labelled = X.assign_faults(X.row_draws(raw_a, plan, spec.key.name), plan).select(*spec.columns, "fault")
     labelled.write.mode("overwrite").parquet(os.path.join(target, "feed_a"))
     feed_a = spark.read.parquet(os.path.join(target, "feed_a"))
@@ -273,8 +265,7 @@ def closed_loop(raw_a: DataFrame, target: str, plan: X.FaultPlan = X.FaultPlan()
         {n: uniform_draw(F.col(spec.key.name), plan.seed, n) for n in ("m", "s")}), plan) \
         .write.mode("overwrite").parquet(os.path.join(target, "feed_b"))
     feed_b = spark.read.parquet(os.path.join(target, "feed_b"))
-    out = M.outcomes(validated_feed(feed_a, spec, a, run.as_of, keep=("fault",)),
-                     validated_feed(feed_b, spec, b, run.as_of), spec)
+    out = M.feed_outcomes(feed_a, feed_b, spec, run.as_of)
     fault = F.col(f"fault_{a}")
     rows = out.where(fault.isNotNull()).select(F.col(f"raw_{spec.key.name}_{a}").alias("id_text"),
                                                fault.alias("fault"), F.col("outcome").alias("actual"))

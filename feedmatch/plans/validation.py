@@ -16,7 +16,6 @@ from feedmatch.spec import CARD_TRANSACTIONS as SPEC
 from feedmatch.spec import FIXED_RUN as RUN
 
 
-
 def id_text():
     """The raw key text, as ``id_text``."""
     return F.col("id").alias("id_text")
@@ -97,7 +96,7 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def unusable_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Feed A rows whose key cannot be joined on, with the reason."""
-    rows = V.unusable_keys(validated(spark, folder, FEED_A, "a"), SPEC, "a")
+    rows = V.rejected_keys(feed(spark, folder, FEED_A), SPEC, "a", RUN.as_of)
     return rows.select(F.col("raw_id").alias("id_text"), "reason", "reason_column")
 
 

@@ -9,6 +9,8 @@ text both read back as null.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -22,23 +24,35 @@ CSV_OPTIONS = {
 }
 
 
+def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under ``path`` by their first line, found in one job."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+    files = {}
+    for r in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).orderBy("file").collect():
+        files.setdefault(r.header, []).append(r.file)
+    return files
+
+
 def csv_feed_scan(spark: SparkSession, path: str, columns: list[str], multiline: bool = True) -> DataFrame:
     """The named columns of the headered CSV files under ``path``, all as text.
 
-    The header names a text schema that is declared for the read, with no type
-    inference, and every file's header is checked against it, so a file with other
-    columns is an error rather than read out of place. ``multiline`` allows quoted line
+    Files may order their columns differently: each is read under its own header, whose names make up
+    its declared schema, with no type inference. ``multiline`` allows quoted line
     breaks inside cells; it reads each file in one task, so large feeds should arrive
-    as many files. A missing column is an error.
+    as many files. A file that lacks a named column is an error, as is a folder without files.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
-    header = reader.option("inferSchema", "false").csv(path).columns
-    text = StructType([StructField(c, StringType()) for c in header])
-    raw = reader.option("enforceSchema", "false").schema(text).csv(path)
-    missing = [c for c in columns if c not in raw.columns]
-    if missing:
-        raise ValueError(f"feed at {path} lacks columns {missing}; it has {raw.columns}")
-    return raw.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    reader = (spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
+              .option("enforceSchema", "false"))
+    feed = None
+    for header, files in _headers(spark, path).items():
+        names = next(csv.reader([header]))
+        if missing := [c for c in columns if c not in names]:
+            raise ValueError(f"feed file {files[0]} lacks columns {missing}; it has {names}")
+        rows = reader.schema(StructType([StructField(c, StringType()) for c in names])).csv(files).select(*columns)
+        feed = rows if feed is None else feed.unionByName(rows)
+    if feed is None:
+        raise ValueError(f"no feed files at {path}")
+    return feed
 
 
 def csv_feed_sink(raw: DataFrame, path: str, columns: list[str] | None = None) -> None:

@@ -1,4 +1,4 @@
-"""Result tables: Parquet files with a declared layout, and catalog tables replaced whole.
+"""Result files: Parquet with a declared layout.
 
 ``reconciled`` holds compared pairs, partitioned by month of side A's time and clustered
 by status; ``quarantine`` holds every row that could not be compared, clustered by
@@ -7,19 +7,20 @@ reason. Timestamps are written as microsecond instants.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
-from feedmatch.spec import CARD_TRANSACTIONS, INTEGER, TIMESTAMP, FeedSpec, FieldSpec
+from feedmatch.spec import CARD_TRANSACTIONS, INTEGER, TEXT, TIMESTAMP, FeedSpec, FieldSpec
+
 
 def _field_type(field: FieldSpec):
     if field.kind == INTEGER:
         return LongType()
     if field.kind == TIMESTAMP:
         return TimestampType()
+    if field.kind == TEXT:
+        return StringType()
     return DecimalType(field.precision, field.scale)
 
 
@@ -45,6 +46,7 @@ PAIR_LAYOUT = pair_layout(CARD_TRANSACTIONS)
 QUARANTINE_LAYOUT = quarantine_layout(CARD_TRANSACTIONS)
 
 MONTH = "month"
+TIMESTAMP_FORMAT = "spark.sql.parquet.outputTimestampType"
 
 
 def _shape(schema: StructType) -> list[tuple[str, str]]:
@@ -63,8 +65,6 @@ def parquet_result_sink(df: DataFrame, path: str, single_file: bool = False,
     groups. ``single_file`` moves all rows to one task to write one file; it serialises
     the write, so use it only for a consumer that needs exactly one file.
     """
-    session = df.sparkSession
-    session.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     out = df
     parts = []
     if partition_month_of:
@@ -79,7 +79,13 @@ def parquet_result_sink(df: DataFrame, path: str, single_file: bool = False,
     writer = out.write.mode("overwrite")
     if parts:
         writer = writer.partitionBy(*parts)
-    writer.parquet(path)
+    settings = df.sparkSession.conf
+    before = settings.get(TIMESTAMP_FORMAT)
+    settings.set(TIMESTAMP_FORMAT, "TIMESTAMP_MICROS")
+    try:
+        writer.parquet(path)
+    finally:
+        settings.set(TIMESTAMP_FORMAT, before)
 
 
 def parquet_result_scan(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
@@ -97,57 +103,3 @@ def parquet_result_scan(spark: SparkSession, path: str, layout: StructType) -> D
         if got != _shape(layout):
             raise ValueError(f"stored layout of {file} is {got}, expected {_shape(layout)}")
     return spark.read.schema(layout).parquet(path).select(*layout.fieldNames())
-
-
-def result_table_layout(spark: SparkSession, name: str, layout: StructType, location: str,
-                        partition_month: bool = False) -> None:
-    """Creates a Parquet catalog table with ``layout`` at ``location`` unless it exists."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in layout.fields)
-    if partition_month:
-        cols += f", `{MONTH}` string"
-    parted = f" PARTITIONED BY (`{MONTH}`)" if partition_month else ""
-    loc = location.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parted} LOCATION '{loc}'")
-
-
-def replace_tables(tables: dict[str, DataFrame], month_of: str = "date_a") -> dict[str, int]:
-    """Replaces every row of existing catalog tables; returns the rows that each now has.
-
-    All new rows are first written to fresh folders beside the tables' own. Only then do the
-    tables point to them, so that a failed write leaves every table as it was, and a rerun
-    starts afresh. Former folders are kept for readers that still use them.
-
-    A missing table is an error, and so is a column that a table lacks. Columns are matched by
-    name and cast to the table's types; a table partitioned by month gets the month of the
-    ``month_of`` column. Rows are sorted within files by status or reason.
-    """
-    written = {}
-    for table, df in tables.items():
-        spark = df.sparkSession
-        if not spark.catalog.tableExists(table):
-            raise ValueError(f"table {table} does not exist")
-        target = spark.table(table).schema
-        parts = [MONTH] if MONTH in target.fieldNames() else []
-        if parts and MONTH not in df.columns:
-            df = df.withColumn(MONTH, F.date_format(F.col(month_of), "yyyy-MM"))
-        if extra := set(df.columns) - set(target.fieldNames()):
-            raise ValueError(f"table {table} lacks columns {sorted(extra)}")
-        detail = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
-        written[table] = f"{detail['Location'].rstrip('/').split('@')[0]}@{uuid.uuid4().hex}"
-        cluster = [c for c in ("status", "reason") if c in target.fieldNames()]
-        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]).hint("rebalance", *parts)
-        if parts or cluster:
-            rows = rows.sortWithinPartitions(*parts, *cluster)
-        writer = rows.write
-        (writer.partitionBy(*parts) if parts else writer).parquet(written[table])
-    for table, path in written.items():
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        if MONTH in spark.table(table).columns:
-            spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
-        spark.catalog.refreshTable(table)
-    return {table: spark.table(table).count() for table in written}
-
-
-def replace_table(df: DataFrame, table: str, month_of: str = "date_a") -> int:
-    """Replaces every row of one existing catalog table, as :func:`replace_tables` does."""
-    return replace_tables({table: df}, month_of)[table]

@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 FEED_A = "feed_a"
 FEED_B = "feed_b"
+# The clean transactions that feed A is an export of.
+LEDGER = "ledger"
+# A desk's record of its security trades, and the broker's confirmations of them.
+TRADE_BOOK = "trade_book"
+TRADE_CONFIRMS = "trade_confirms"
 RECONCILED = "reconciled"
 QUARANTINE = "quarantine"
 RUN_MANIFESTS = "run_manifests"

@@ -16,6 +16,7 @@ from decimal import Decimal
 INTEGER = "integer"
 TIMESTAMP = "timestamp"
 MONEY = "money"
+TEXT = "text"
 
 UTC = timezone.utc
 
@@ -39,8 +40,8 @@ class FieldSpec:
     """One text column of a feed.
 
     ``kind`` picks the parser: ``integer`` (optional sign and digits), ``timestamp``
-    (one strict pattern, read as UTC) or ``money`` (optional leading currency symbol,
-    then a decimal rounded to ``scale`` places). ``low``/``high`` bound valid values,
+    (one strict pattern or one of ``other_patterns``, read as UTC), ``money`` (optional leading
+    currency symbol, then a decimal rounded to ``scale`` places) or ``text`` (as it is). ``low``/``high`` bound valid values,
     inclusive, and ``None`` leaves that side open, except that ``high=None`` on a
     timestamp means the run's ``as_of`` time. ``tolerance`` is
     the largest gap that still agrees (seconds for timestamps); ``None`` means the two
@@ -55,6 +56,7 @@ class FieldSpec:
     tolerance: object = None
     break_label: str | None = None
     pattern: str = "yyyy-MM-dd HH:mm:ss"
+    other_patterns: tuple[str, ...] = ()
     symbol: str = "$"
     precision: int = 12
     scale: int = 2
@@ -65,6 +67,8 @@ class FieldSpec:
             return "bigint"
         if self.kind == TIMESTAMP:
             return "timestamp"
+        if self.kind == TEXT:
+            return "string"
         return f"decimal({self.precision},{self.scale})"
 
 

@@ -1,38 +1,22 @@
 """Continuous reconciliation of two feeds whose rows land over time.
 
-Two streaming queries read the landing folders of both feeds under a fixed text schema,
-oldest files first:
-
-* one logs every row as it landed,
-* the other keeps, per typed key, the number of rows and one row of each side, and logs the
-  keys that changed. This is a built-in aggregate, so its state is two counts and two rows a
-  key, whatever arrives; with many keys, choose the RocksDB state store for the session.
-
-Each micro-batch writes a folder named by its batch id and replaces that folder, so a replay
-after a restart writes the same files: nothing is lost or repeated. The outcomes as they stand
-follow from the latest state of each key. A key held once by a side is compared or is an
-orphan. Rows of repeated and of unusable keys come from the row log. Once both streams
-are read they equal the batch reconciliation of the complete feeds.
+One streaming query reads the landing folders of both feeds under a fixed text schema, oldest files first, and
+merges each micro-batch into the standing result tables (:mod:`feedmatch.streaming.standing`). These
+are up to date after every batch. A batch that is replayed after a restart replaces what it stored
+before, so nothing is lost or repeated. Once both feeds are read the tables hold the outcomes of the batch
+reconciliation of the complete feeds.
 """
 
 from __future__ import annotations
 
-import os
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from feedmatch.functions.parsing import in_domain, typed
 from feedmatch.operators import match as M
-from feedmatch.operators.validate import graded
-from feedmatch.sources.results import parquet_result_sink
-from feedmatch.spec import TIMESTAMP, FeedSpec, RunSpec
-
-KEY = "typed_key"
-ROWS = "rows"
-KEYS = "keys"
+from feedmatch.spec import FeedSpec, RunSpec
+from feedmatch.streaming.standing import StandingTables, reconcile_batch
 
 
 def landing_schema(spec: FeedSpec) -> StructType:
@@ -43,110 +27,38 @@ def landing_schema(spec: FeedSpec) -> StructType:
 
 def landing_stream(spark: SparkSession, path: str, spec: FeedSpec, side: str,
                    files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder at ``path`` as a stream of text rows, oldest files first.
-
-    Each row is tagged with its ``side`` and its typed key, null if that cannot be paired.
-    """
+    """The landing folder at ``path`` as a stream of text rows tagged with their ``side``, oldest files first."""
     rows = (spark.readStream.schema(landing_schema(spec)).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(path))
-    key = typed(F.col(spec.key.name), spec.key)
-    return rows.select(F.lit(side).alias("side"), F.when(in_domain(key, spec.key), key).alias(KEY), *spec.columns)
-
-
-def key_states(stream: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Per usable key: the number of rows of each side, and one of them."""
-    of = lambda s: F.col("side") == s
-    return stream.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
-        *[F.count_if(of(s)).alias(f"copies_{s}") for s in spec.sides],
-        *[F.any_value(F.when(of(s), F.struct(*spec.columns)), F.lit(True)).alias(f"row_{s}") for s in spec.sides])
+    return rows.select(F.lit(side).alias("side"), *spec.columns)
 
 
-@dataclass(frozen=True)
-class StreamLayout:
-    """Folders of one continuous reconciliation under ``root``."""
+def start(spark: SparkSession, landing_a: str, landing_b: str, progress: str, tables: StandingTables, spec: FeedSpec,
+          run: RunSpec, files_per_trigger: int = 1, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Starts the streaming query over the two landing folders.
 
-    root: str
-
-    def table(self, name: str) -> str:
-        return os.path.join(self.root, "tables", name)
-
-    def checkpoint(self, name: str) -> str:
-        return os.path.join(self.root, "checkpoints", name)
-
-
-def start(spark: SparkSession, landing_a: str, landing_b: str, root: str, spec: FeedSpec,
-          files_per_trigger: int = 1, available_now: bool = True, interval: str = "1 minute"):
-    """Starts both streaming queries over the two landing folders; returns them.
-
-    Progress lives under ``root``: starting again with the same ``root`` resumes after
-    the last committed batch. ``available_now`` reads what has landed and stops, which
-    suits a scheduled run such as the daily one; otherwise the queries keep running and
-    pick up new files every ``interval``.
+    Its progress lives in the folder ``progress``: starting again with it resumes after the last committed
+    batch. ``available_now`` reads what has landed and stops, which suits a scheduled run; otherwise
+    the query keeps running and picks up new files every ``interval``.
     """
-    layout = StreamLayout(root)
     a, b = spec.sides
     rows = (landing_stream(spark, landing_a, spec, a, files_per_trigger)
             .unionByName(landing_stream(spark, landing_b, spec, b, files_per_trigger)))
-    trigger = {"availableNow": True} if available_now else {"processingTime": interval}
 
-    def logged(df: DataFrame, name: str, mode: str):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(os.path.join(layout.table(name), f"batch_id={batch_id}"))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        landed = {s: batch.where(F.col("side") == s).drop("side") for s in spec.sides}
+        reconcile_batch(landed, f"stream-{batch_id}", tables, spec, run)
 
-        return (df.writeStream.outputMode(mode).foreachBatch(write)
-                .option("checkpointLocation", layout.checkpoint(name)).trigger(**trigger).start())
-
-    return logged(rows, ROWS, "append"), logged(key_states(rows, spec), KEYS, "update")
-
-
-def run_until_read(spark: SparkSession, landing_a: str, landing_b: str, root: str, spec: FeedSpec,
-                   run: RunSpec, files_per_trigger: int = 1) -> StreamLayout:
-    """Runs both queries over everything that has landed, then brings the result tables up to date."""
-    for query in start(spark, landing_a, landing_b, root, spec, files_per_trigger):
-        query.awaitTermination()
-    layout = StreamLayout(root)
-    store_results(spark, layout, spec, run)
-    return layout
-
-
-def _standing_feed(landed: DataFrame, keys: DataFrame, spec: FeedSpec, side: str, run: RunSpec) -> DataFrame:
-    """All rows of one side that have landed, as a validated feed."""
-    copies = F.col(f"copies_{side}")
-    once = keys.where(copies == 1).select(KEY, f"row_{side}.*", copies.alias("copies"))
-    own = landed.where(F.col("side") == side).select(KEY, *spec.columns)
-    repeated = own.join(keys.where(copies > 1).select(KEY, copies.alias("copies")), KEY)
-    unusable = own.where(F.col(KEY).isNull()).withColumn("copies", F.lit(None).cast("bigint"))
-    rows = once.unionByName(repeated).unionByName(unusable)
-    return graded(rows.select(*[F.col(c).alias(f"raw_{c}") for c in spec.columns],
-                              typed(F.col(spec.key.name), spec.key).alias(spec.key.name), "copies"), spec, side, run.as_of)
-
-
-def current(spark: SparkSession, layout: StreamLayout, spec: FeedSpec, run: RunSpec) -> DataFrame:
-    """Every outcome as the rows landed so far give it, in the columns of the batch operator."""
-    landed, changes = (spark.read.parquet(layout.table(name)) for name in (ROWS, KEYS))
-    state = [c for c in changes.columns if c not in (KEY, "batch_id")]
-    keys = changes.groupBy(KEY).agg(F.max_by(F.struct(*state), "batch_id").alias("state")).select(KEY, "state.*")
-    return M.outcomes(*[_standing_feed(landed, keys, spec, s, run) for s in spec.sides], spec)
-
-
-def store_results(spark: SparkSession, layout: StreamLayout, spec: FeedSpec, run: RunSpec) -> None:
-    """Rewrites the outcome, pairs and quarantine tables from the logs.
-
-    The logs hold all that is needed, so a run that stops here is mended by the next.
-    """
-    current(spark, layout, spec, run).write.mode("overwrite").parquet(layout.table("outcomes"))
-    out = spark.read.parquet(layout.table("outcomes"))
-    clock = next((f"{f.name}_{spec.sides[0]}" for f in spec.fields if f.kind == TIMESTAMP), None)
-    parquet_result_sink(M.reconciled_pairs(out, spec, run), layout.table("reconciled"), partition_month_of=clock,
-                        cluster_by=("status",))
-    parquet_result_sink(M.quarantine_rows(out, spec, run), layout.table("quarantine"), cluster_by=("reason",))
+    trigger = {"availableNow": True} if available_now else {"processingTime": interval}
+    return rows.writeStream.foreachBatch(merge).option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-def stored_outcomes(spark: SparkSession, layout: StreamLayout, spec: FeedSpec) -> DataFrame:
-    """Every outcome of the last refresh, in the columns of the batch reconciliation's outcome list."""
-    return M.all_outcomes(spark.read.parquet(layout.table("outcomes")), spec)
+def run_until_read(spark: SparkSession, landing_a: str, landing_b: str, progress: str, tables: StandingTables,
+                   spec: FeedSpec, run: RunSpec, files_per_trigger: int = 1) -> None:
+    """Brings the standing tables up to date with everything that has landed."""
+    start(spark, landing_a, landing_b, progress, tables, spec, run, files_per_trigger).awaitTermination()
 
 
-def running_counts(spark: SparkSession, layout: StreamLayout, spec: FeedSpec) -> DataFrame:
-    """Outcome rows per label at the last refresh."""
-    return stored_outcomes(spark, layout, spec).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
+def standing_outcomes(spark: SparkSession, tables: StandingTables, spec: FeedSpec) -> DataFrame:
+    """Every outcome as it stands, in the columns of the batch reconciliation's outcome list."""
+    return M.all_outcomes(spark.table(tables.outcomes), spec)

@@ -2,6 +2,8 @@
 
 import glob
 import os
+from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +13,8 @@ from feedmatch.plans.reconcile import audited_publish
 from feedmatch.session import work_dir
 from feedmatch.sources.feeds import csv_feed_scan, csv_feed_sink
 from feedmatch.sources.manifest import read_manifests
-from feedmatch.sources.results import (PAIR_LAYOUT, QUARANTINE_LAYOUT, parquet_result_scan, parquet_result_sink,
-                                       replace_table, replace_tables, result_table_layout)
+from feedmatch.sources.published import replace_parts, replace_table, replace_tables, result_table_layout, stage_rows
+from feedmatch.sources.results import PAIR_LAYOUT, QUARANTINE_LAYOUT, parquet_result_scan, parquet_result_sink
 from tests.test_properties import clean_feed
 
 COLUMNS = ["id", "date", "client_id", "card_id", "amount", "merchant_id"]
@@ -40,6 +42,18 @@ def test_csv_scan_picks_columns_by_name_and_rejects_a_missing_one(spark):
         csv_feed_scan(spark, target, COLUMNS + ["received_at"])
 
 
+def test_each_csv_file_is_read_under_its_own_header(spark):
+    df = spark.createDataFrame(ODD, ", ".join(f"{c} string" for c in COLUMNS))
+    target = os.path.join(work_dir(spark, "csv"), "feed")
+    for i, columns in enumerate((COLUMNS, COLUMNS[::-1], [*COLUMNS[3:], *COLUMNS[:3]])):
+        csv_feed_sink(df, f"{target}/{i}", columns)
+    back = csv_feed_scan(spark, f"{target}/*", COLUMNS)
+    assert Counter(back.collect()) == Counter(3 * csv_feed_scan(spark, f"{target}/0", COLUMNS).collect())
+    csv_feed_sink(df, f"{target}/3", COLUMNS[1:])
+    with pytest.raises(ValueError, match="lacks columns"):
+        csv_feed_scan(spark, f"{target}/*", COLUMNS)
+
+
 def test_parquet_sink_single_file_and_layout_check(spark, small):
     rows = spark.read.parquet(f"{small}/reconciled.parquet")
     target = os.path.join(work_dir(spark, "pq"), "reconciled")
@@ -64,7 +78,7 @@ def test_replacing_a_missing_table_fails_and_creates_nothing(spark, small):
 
 def tables(spark, label):
     root = work_dir(spark, label)
-    result_table_layout(spark, f"{label}_pairs", PAIR_LAYOUT, os.path.join(root, "p"), partition_month=True)
+    result_table_layout(spark, f"{label}_pairs", PAIR_LAYOUT, os.path.join(root, "p"), month_of="date_a")
     result_table_layout(spark, f"{label}_quarantine", QUARANTINE_LAYOUT, os.path.join(root, "q"))
     return f"{label}_pairs", f"{label}_quarantine"
 
@@ -128,3 +142,41 @@ def test_every_result_file_is_checked(spark):
 def test_empty_manifest_folder_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="no run manifest"):
         read_manifests(spark, str(tmp_path))
+
+
+def month_rows(spark, *months, client=1):
+    """Pairs whose month is the only thing that differs; None is a pair without a time."""
+    day = lambda m: m and datetime(2024, m, 5)
+    row = lambda m: (m or 99, day(m), day(m), client, 1, 2, 2, None, None, 3, 3, "MATCHED", "r", datetime(2025, 1, 1))
+    return spark.createDataFrame([row(m) for m in months], PAIR_LAYOUT)
+
+
+def test_no_older_month_survives_a_replacement(spark):
+    pairs, _ = tables(spark, "months")
+    held = lambda: sorted((r.id, r.month) for r in spark.table(pairs).collect())
+    replace_table(month_rows(spark, 1, 2, None), pairs)
+    assert held() == [(1, "2024-01"), (2, "2024-02"), (99, None)]
+    assert replace_table(month_rows(spark, 2, 3), pairs) == 2
+    assert held() == [(2, "2024-02"), (3, "2024-03")]
+    assert replace_table(month_rows(spark), pairs) == 0
+
+
+def test_a_stop_before_the_publication_leaves_both_tables(spark):
+    pairs, quarantine = tables(spark, "stopped")
+    rejects = lambda n: spark.range(n).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in QUARANTINE_LAYOUT])
+    replace_tables({pairs: month_rows(spark, 1), quarantine: rejects(2)})
+    for rows, table in ((month_rows(spark, 1, 2), pairs), (rejects(5), quarantine)):
+        stage_rows(rows, table)
+        assert (spark.table(pairs).count(), spark.table(quarantine).count()) == (1, 2)
+    assert replace_tables({pairs: month_rows(spark, 1, 2), quarantine: rejects(5)}) == {pairs: 2, quarantine: 5}
+
+
+def test_replaced_months_leave_the_others(spark):
+    pairs, _ = tables(spark, "parts")
+    replace_table(month_rows(spark, 1, 2, 3), pairs)
+    replace_parts({pairs: month_rows(spark, 2, 2, client=7)}, ["2024-02", "2024-03"])
+    assert sorted((r.id, r.client_id_a) for r in spark.table(pairs).collect()) == [(1, 1), (2, 7), (2, 7)]
+    with pytest.raises(ValueError, match="2024-01"):
+        replace_parts({pairs: month_rows(spark, 1, 2)}, ["2024-02"])
+    scans = spark.table(pairs).where("month = '2024-02'")._jdf.queryExecution().toString()
+    assert "PartitionFilters" in scans

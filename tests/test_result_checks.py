@@ -7,7 +7,8 @@ from feedmatch.operators.audit import data_tests
 from feedmatch.operators.rematch import sole_candidates
 from feedmatch.plans.reconcile import restore_last_good_load
 from feedmatch.session import work_dir
-from feedmatch.sources.results import PAIR_LAYOUT, QUARANTINE_LAYOUT, replace_tables, result_table_layout
+from feedmatch.sources.published import replace_tables, result_table_layout
+from feedmatch.sources.results import PAIR_LAYOUT, QUARANTINE_LAYOUT
 from feedmatch.spec import CARD_TRANSACTIONS as SPEC
 
 NOON = datetime(2024, 1, 15, 12)
@@ -43,7 +44,7 @@ def test_only_proposals_without_rivals_are_accepted(spark):
 
 def test_the_latest_load_that_passes_is_restored(spark):
     root = work_dir(spark, "restore-test")
-    result_table_layout(spark, "restored_pairs", PAIR_LAYOUT, f"{root}/pairs", partition_month=True)
+    result_table_layout(spark, "restored_pairs", PAIR_LAYOUT, f"{root}/pairs", month_of="date_a")
     result_table_layout(spark, "restored_quarantine", QUARANTINE_LAYOUT, f"{root}/quarantine")
     pairs = spark.createDataFrame([pair(1), pair(1), pair(1, run="r2"), pair(7, run="r3")], PAIR_LAYOUT)
     rejects = spark.createDataFrame([reject("MISSING_IN_B", None, run="r1")], QUARANTINE_LAYOUT)

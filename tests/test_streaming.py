@@ -1,17 +1,19 @@
 """Continuous reconciliation: late partners, late duplicates and a restart between runs."""
 
 import os
+import time
 from collections import Counter
 from datetime import datetime
 
 from feedmatch.operators import match as M
 from feedmatch.operators.validate import validated_feed
 from feedmatch.session import work_dir
-from feedmatch.sources.results import PAIR_LAYOUT, QUARANTINE_LAYOUT, parquet_result_scan
+from feedmatch.sources.published import shown_parts
 from feedmatch.spec import CARD_TRANSACTIONS as SPEC
 from feedmatch.spec import FIXED_RUN as RUN
 from feedmatch.streaming import daily
 from feedmatch.streaming import reconcile as S
+from feedmatch.streaming.standing import StandingTables, reconcile_batch, standing_counts
 
 SCHEMA = "id string, date string, client_id string, card_id string, amount string, merchant_id string, " \
          "received_at timestamp"
@@ -50,32 +52,71 @@ def batch_outcomes(spark, days):
 
 def test_stream_ends_with_the_batch_outcomes_across_a_restart(spark):
     root = work_dir(spark, "stream-test")
-    state = os.path.join(root, "state")
+    tables = StandingTables("stream_test").create(spark, os.path.join(root, "tables"), SPEC)
     paths = {s: land(spark, root, s, 0) for s in "ab"}
-    layout = S.run_until_read(spark, paths["a"], paths["b"], state, SPEC, RUN)
-    first = Counter(S.stored_outcomes(spark, layout, SPEC).collect())
+    read = lambda: S.run_until_read(spark, paths["a"], paths["b"], os.path.join(root, "progress"), tables, SPEC, RUN)
+    standing = lambda: Counter(S.standing_outcomes(spark, tables, SPEC).collect())
+    read()
+    first = standing()
     assert first == batch_outcomes(spark, [0])
     assert Counter(r["outcome"] for r in first.elements())["MISSING_IN_B"] == 2
 
     for day in (1, 2):
         for s in "ab":
             land(spark, root, s, day)
-    layout = S.run_until_read(spark, paths["a"], paths["b"], state, SPEC, RUN)
-    final = Counter(S.stored_outcomes(spark, layout, SPEC).collect())
+    read()
+    final = standing()
     assert final == batch_outcomes(spark, [0, 1, 2])
     batch_a = spark.createDataFrame([r for d in range(3) for r in LANDINGS["a"][d]], SCHEMA)
     batch_b = spark.createDataFrame([r for d in range(3) for r in LANDINGS["b"][d]], SCHEMA)
     out = M.outcomes(validated_feed(batch_a, SPEC, "a", RUN.as_of), validated_feed(batch_b, SPEC, "b", RUN.as_of), SPEC)
-    assert (Counter(parquet_result_scan(spark, layout.table("reconciled"), PAIR_LAYOUT).collect())
-            == Counter(M.reconciled_pairs(out, SPEC, RUN).collect()))
-    assert (Counter(parquet_result_scan(spark, layout.table("quarantine"), QUARANTINE_LAYOUT).collect())
-            == Counter(M.quarantine_rows(out, SPEC, RUN).collect()))
-    counts = {r["outcome"]: r["rows"] for r in S.running_counts(spark, layout, SPEC).collect()}
+    assert Counter(spark.table(tables.pairs).collect()) == Counter(M.reconciled_pairs(out, SPEC, RUN).collect())
+    assert Counter(spark.table(tables.quarantine).collect()) == Counter(M.quarantine_rows(out, SPEC, RUN).collect())
+    counts = {r["outcome"]: r["rows"] for r in standing_counts(spark, tables).collect()}
     assert counts == dict(Counter(r["outcome"] for r in final.elements()))
     assert counts["DUPLICATE_ID"] == 3
 
-    again = S.run_until_read(spark, paths["a"], paths["b"], state, SPEC, RUN)
-    assert Counter(S.stored_outcomes(spark, again, SPEC).collect()) == final
+    read()
+    assert standing() == final
+
+
+def test_a_running_stream_keeps_both_tables_up_to_date(spark):
+    root = work_dir(spark, "running-test")
+    tables = StandingTables("running_test").create(spark, os.path.join(root, "tables"), SPEC)
+    paths = {s: land(spark, root, s, 0) for s in "ab"}
+    query = S.start(spark, paths["a"], paths["b"], os.path.join(root, "progress"), tables, SPEC, RUN, available_now=False, interval="1 second")
+    try:
+        for days in ([0], [0, 1]):
+            if len(days) > 1:
+                for s in "ab":
+                    land(spark, root, s, 1)
+            want = Counter(r["outcome"] for r in batch_outcomes(spark, days).elements())
+            held = None
+            for _ in range(120):
+                held = Counter(r["status"] for r in spark.table(tables.pairs).collect()) + Counter(r["reason"] for r in spark.table(tables.quarantine).collect())
+                if held == want:
+                    break
+                time.sleep(0.5)
+            assert held == want
+    finally:
+        query.stop()
+
+
+def test_a_daily_run_reads_only_its_own_day_and_the_parts_it_changes(spark):
+    """Later days succeed although the landings of earlier ones are gone, and other parts keep their version."""
+    tables = StandingTables("daily_test").create(spark, work_dir(spark, "daily-test"), SPEC)
+
+    def daily(day):
+        landed = {s: spark.createDataFrame(LANDINGS[s][day], SCHEMA) for s in "ab"}
+        return reconcile_batch(landed, f"day-{day}", tables, SPEC, RUN, keys_per_part=3)
+
+    assert daily(0) == ["keys-0", "keys-1", "keys-2", "rejected-day-0"]
+    before = shown_parts(spark, tables.outcomes)
+    assert daily(1) == daily(1) == ["keys-0", "keys-1", "rejected-day-1"]
+    after = shown_parts(spark, tables.outcomes)
+    assert after["keys-2"] == before["keys-2"] and after["keys-0"] != before["keys-0"]
+    daily(2)
+    assert Counter(S.standing_outcomes(spark, tables, SPEC).collect()) == batch_outcomes(spark, [0, 1, 2])
 
 
 def test_daily_counts_follow_late_partners(spark):
