@@ -1,5 +1,6 @@
 """Tokens, archives, chat text, languages, scores and mixtures: round trips and plain statements."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -79,6 +80,8 @@ def test_archives_store_equal_large_payloads_once(spark):
     got = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in read_archives(spark, path).collect()}
     assert got == {1: (1200, "revisit", 7), 2: (1200, "revisit", 7), 7: (1200, "response", None), 3: (5, "response", None),
                    4: (5, "response", None), 5: (0, "response", None), 6: (len(tricky), "response", None)}
+    digests = {r.page_id: r.payload_digest for r in read_archives(spark, path).collect()}
+    assert digests == {i: hashlib.sha1((html or "").encode()).hexdigest() for i, _, html in pages}
 
 
 def test_conversations_come_back_from_their_formatted_text(spark):
@@ -95,6 +98,19 @@ def test_conversations_come_back_from_their_formatted_text(spark):
     assert conversation_digests(df.limit(0)).count() == 0
 
 
+def test_digests_are_of_all_turns_and_of_all_learned_text(spark):
+    # Made-up turns, of which the long ones are formatted in several parts.
+    turns = [(1, i, ["user", "assistant"][i % 2], f"é{i} </s>[INST] " * 100_000) for i in range(6)] + [(2, 0, "assistant", ""), (2, 1, "user", None)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    assert formatted_conversations(df).where("conv_id = 1").count() > 1
+    for r in conversation_digests(df).collect():
+        own = [(role, text or "") for c, _, role, text in turns if c == r.conv_id]
+        learned = "".join(text for role, text in own if role == "assistant")
+        sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        assert (r.n_turns, r.turns_sha256) == (len(own), sha("".join(f"{role}\n{text}\n" for role, text in own)))
+        assert (r.loss_chars, r.loss_sha256) == (len(learned), sha(learned))
+
+
 def test_turns_without_a_conversation_id_are_kept_as_one_conversation(spark):
     # Made-up turns.
     turns = [(None, 0, "user", "hello"), (None, 1, "assistant", "yes"), (4, 0, "user", "no")]
