@@ -81,6 +81,8 @@ def feeds(spark, cases):
 def outcomes(spark, cases, duplicates_on="typed"):
     a, b = feeds(spark, cases)
     spec = CARD_TRANSACTIONS
+    if duplicates_on == "typed":
+        return M.feed_outcomes(a, b, spec, FIXED_RUN.as_of)
     return M.outcomes(validated_feed(a, spec, "a", FIXED_RUN.as_of, duplicates_on=duplicates_on),
                       validated_feed(b, spec, "b", FIXED_RUN.as_of, duplicates_on=duplicates_on), spec, duplicates_on)
 

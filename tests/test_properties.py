@@ -13,7 +13,13 @@ from feedmatch.spec import FIXED_RUN as RUN
 
 
 def reconcile(a, b):
-    return M.outcomes(validated_feed(a, SPEC, "a", RUN.as_of), validated_feed(b, SPEC, "b", RUN.as_of), SPEC)
+    return M.feed_outcomes(a, b, SPEC, RUN.as_of)
+
+
+def test_raw_and_validated_feeds_give_the_same_outcomes(spark, data_root):
+    a, b = feeds(spark, f"{data_root}/odd")
+    valid = M.outcomes(validated_feed(a, SPEC, "a", RUN.as_of), validated_feed(b, SPEC, "b", RUN.as_of), SPEC)
+    assert Counter(reconcile(a, b).select(valid.columns).collect()) == Counter(valid.collect())
 
 
 def feeds(spark, folder):

@@ -1,9 +1,15 @@
 """Row tests of stored results, rematched orphans and restored loads, on small made-up tables."""
 
+import random
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from feedmatch.operators import match as M
 from feedmatch.operators.audit import data_tests
+from feedmatch.operators.fuzzy import fuzzy_orphan_pairs
 from feedmatch.operators.rematch import sole_candidates
 from feedmatch.plans.reconcile import restore_last_good_load
 from feedmatch.session import work_dir
@@ -37,9 +43,20 @@ def test_each_wrong_row_fails_its_own_test(spark):
     assert all(r.passed == (r.failures == 0) for r in found)
 
 
-def test_only_proposals_without_rivals_are_accepted(spark):
-    proposals = spark.createDataFrame([(1, 11), (2, 12), (2, 13), (3, 14), (4, 14), (5, 15)], "id_a long, id_b long")
-    assert sorted(map(tuple, sole_candidates(proposals, SPEC).collect())) == [(1, 11), (5, 15)]
+def test_only_orphans_without_rivals_are_settled(spark):
+    """Made-up orphans whose clients say which of them agree, and crowded ones at random times and amounts."""
+    row = lambda key, client, second=0, cents=0: (str(key), f"2024-01-15 12:{second // 60:02d}:{second % 60:02d}", str(client), "2", f"$1.{cents:02d}", "3")
+    a = [row(k, c) for k, c in ((1, 1), (2, 2), (3, 3), (4, 3), (5, 5))]
+    b = [row(k, c) for k, c in ((11, 1), (12, 2), (13, 2), (14, 3), (15, 5))]
+    rng = random.Random(1)
+    a += [row(100 + i, 9, rng.randrange(3000), rng.randrange(9)) for i in range(150)]
+    b += [row(300 + i, 9, rng.randrange(3000), rng.randrange(9)) for i in range(150)]
+    pairs = M.pair_feeds(*[spark.createDataFrame(rows, ", ".join(f"{c} string" for c in SPEC.columns)) for rows in (a, b)], SPEC).cache()
+    proposed = [(r.id_a, r.id_b) for r in fuzzy_orphan_pairs(pairs, SPEC).collect()]
+    sides = [Counter(side) for side in zip(*proposed)]
+    want = [(x, y) for x, y in proposed if sides[0][x] == sides[1][y] == 1]
+    assert sorted(map(tuple, sole_candidates(pairs, SPEC).collect())) == sorted(want)
+    assert {(1, 11), (5, 15)} < set(want) and len(want) > 10 and len(proposed) > 2 * len(want)
 
 
 def test_the_latest_load_that_passes_is_restored(spark):
@@ -48,7 +65,8 @@ def test_the_latest_load_that_passes_is_restored(spark):
     result_table_layout(spark, "restored_quarantine", QUARANTINE_LAYOUT, f"{root}/quarantine")
     pairs = spark.createDataFrame([pair(1), pair(1), pair(1, run="r2"), pair(7, run="r3")], PAIR_LAYOUT)
     rejects = spark.createDataFrame([reject("MISSING_IN_B", None, run="r1")], QUARANTINE_LAYOUT)
-    replace_tables({"restored_pairs": pairs.where("run_id = 'r3'")})
+    other_month = pairs.where("run_id = 'r3'").withColumn("date_a", F.lit(datetime(2023, 5, 1)))
+    replace_tables({"restored_pairs": other_month})
     load = lambda *expected: restore_last_good_load(
         pairs, rejects, spark.createDataFrame([(f"r{i + 1}", e) for i, e in enumerate(expected)], MANIFEST),
         "restored_pairs", "restored_quarantine").collect()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmatch.operators import match as M
+from feedmatch.operators import validate
 from feedmatch.operators.validate import validated_feed
 from feedmatch.spec import CARD_TRANSACTIONS as SPEC
 from feedmatch.spec import FIXED_RUN as RUN
@@ -46,12 +47,25 @@ def test_no_task_receives_all_rows_of_a_hot_key(skew_session):
 
     rows = M.all_outcomes(M.outcomes(valid, validated_feed(clean, SPEC, "b", RUN.as_of), SPEC), SPEC)
     got = Counter(r["outcome"] for r in rows.collect())
+    assert got == Counter(r["outcome"] for r in M.feed_outcomes(a, clean, SPEC, RUN.as_of).collect())
     assert got == Counter({"MATCHED": 1999, "DUPLICATE_ID": 1001, "MISSING_IN_A": 1})
 
 
+@pytest.mark.parametrize("words", [1, 1 << 10])
+def test_any_size_of_key_filter_gives_the_same_copies(spark, monkeypatch, words):
+    monkeypatch.setattr(validate, "FILTER_WORDS", words)
+    rows = [(i % 700 if i % 5 else None,) for i in range(1000)]
+    got = validate.with_key_copies(spark.createDataFrame(rows, "k long"), F.col("k")).collect()
+    times = Counter(k for k, in rows)
+    assert Counter(map(tuple, got)) == Counter((k, times[k] if k is not None else None) for k, in rows)
+    repeated = validate.with_key_copies(spark.createDataFrame(rows, "k long"), F.col("k"), repeated_only=True).collect()
+    assert Counter(repeated) == Counter(r for r in got if r.copies != 1)
+
+
 def test_building_a_query_runs_no_job(spark):
     clean = clean_feed(spark, 100)
     tracker = spark.sparkContext.statusTracker()
     spark.sparkContext.setJobGroup("building", "")
     M.outcomes(validated_feed(clean, SPEC, "a", RUN.as_of), validated_feed(clean, SPEC, "b", RUN.as_of), SPEC)
+    M.feed_outcomes(clean, clean, SPEC, RUN.as_of)
     assert list(tracker.getJobIdsForGroup("building")) == []

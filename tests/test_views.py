@@ -1,6 +1,7 @@
 """The reporting views are re-planned on every query, so they follow changes to the stored tables."""
 
 import os
+from collections import Counter
 
 from feedmatch.plans import reports
 from feedmatch.session import work_dir
@@ -15,6 +16,8 @@ def test_views_follow_rewritten_tables(spark, small):
     counts = {r["view_name"]: r["row_count"] for r in reports.reporting_views(spark, folder).collect()}
     assert counts["fct_daily_reconciliation"] == pairs.count()
     assert counts["v_break_type_distribution"] == 6
+    columns = reports.counterparty_risk(spark, folder).columns
+    assert Counter(spark.table("dim_counterparty_risk").select(columns).collect()) == Counter(reports.counterparty_risk(spark, folder).collect())
     fewer = pairs.where("status = 'MATCHED'")
     fewer.write.mode("overwrite").parquet(os.path.join(folder, "reconciled.parquet"))
     assert spark.table("fct_daily_reconciliation").count() == fewer.count()
