@@ -43,6 +43,8 @@ FEW_HOLDERS = 8
 SALTS = 64
 #: Words of 64 bits that outline the first shingles of a group.
 OUTLINE = 8
+#: Bits of a sketch of a whole set.
+SKETCH_BITS = 2048
 #: Stands for a null id.
 NO_ID = -(1 << 63)
 
@@ -283,23 +285,37 @@ def _apart(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
 
 def _whole_sets(levels: np.ndarray):
+    """Per batch: each set's id, size, shingles and sketch, in which every shingle flips one bit."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, hashes, begin in shingle_sets(batch["text"], _ranked(levels)):
                 sums = np.append(np.uint64(0), np.cumsum(mix(hashes), dtype=np.uint64))
+                n = np.diff(begin)
+                bit = np.repeat(np.arange(len(n)) * SKETCH_BITS, n) + (hashes % np.uint64(SKETCH_BITS)).astype(np.int64)
+                flipped = np.bincount(bit, minlength=len(n) * SKETCH_BITS).astype(np.uint8) & 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_names(sums, begin, begin[1:])),
-                     pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(hashes.view(np.int64)))],
-                    ["set_id", "shingles"])
+                    [pa.array(_names(sums, begin, begin[1:])), pa.array(n),
+                     pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(hashes.view(np.int64))),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(np.packbits(flipped).view(np.int64)))],
+                    ["set_id", "n", "shingles", "sketch"])
     return run
 
 
-def _verified(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a, b``: set ids) whose whole sets are similar enough."""
-    side = lambda s: whole.select(F.col("set_id").alias(s), F.col("shingles").alias(f"of_{s}"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
+def _verified(pairs: DataFrame, whole: DataFrame, percent: int, folder: str, name: str) -> DataFrame:
+    """Those of ``pairs`` (``a, b``: set ids) whose whole sets are similar enough, stored as ``name``.
+
+    Sketches drop most others first: they differ in no more bits than the sets do in shingles.
+    """
+    side = lambda s, of: of.select(F.col("set_id").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in of.columns[1:]])
+    sketches = whole.select("set_id", "n", "sketch")
+    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    likely = stored(pairs.join(side("a", sketches), "a").join(side("b", sketches), "b")
+                    .where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b"), folder, f"likely-{name}")
+    ends = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = whole.join(sent_if_small(ends), "set_id", "left_semi").select("set_id", "shingles")
+    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return stored(likely.join(side("a", sets), "a").join(side("b", sets), "b")
+                  .where(100 * both >= percent * (F.size("shingles_a") + F.size("shingles_b") - both)).select("a", "b"), folder, name)
 
 
 def _fitting(first: DataFrame, groups: DataFrame, blocks: int, percent: int) -> DataFrame:
@@ -379,7 +395,7 @@ def similar_documents(documents: DataFrame, similarity_percent: int = SIMILARITY
     wanted = stored(members.join(groups.select("group_id", "first_set"), "group_id").join(wanted, "group_id"), folder, "wanted")
     # Other texts may have the same ids, so sets are told apart by what they hold.
     whole = stored(documents.join(sent_if_small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
-                   .select("text").mapInArrow(_whole_sets(levels), "set_id long, shingles array<long>")
+                   .select("text").mapInArrow(_whole_sets(levels), "set_id long, n long, shingles array<long>, sketch array<long>")
                    .join(sent_if_small(wanted.select("set_id")), "set_id", "left_semi")
                    .dropDuplicates(["set_id"]), folder, "whole")
     lead = wanted.select("group_id", "first_set").distinct()
@@ -388,7 +404,7 @@ def similar_documents(documents: DataFrame, similarity_percent: int = SIMILARITY
 
     # Each group tries one other at a time, which soon gathers most near copies.
     inner = wanted.where("set_id <> first_set").select(F.col("set_id").alias("a"), F.col("first_set").alias("b"))
-    links = stored(_verified(inner, whole, percent), folder, "links-inside")
+    links = _verified(inner, whole, percent, folder, "links-inside")
     for turn in range(TURNS):
         placed, whose = _placed(wanted, links, f"{folder}/{turn}")
         nearest = (first.join(whose, "group_id").select(F.pmod("shingle", F.lit(blocks)).alias("block"), "shingle", "group_id", "component")
@@ -396,7 +412,7 @@ def similar_documents(documents: DataFrame, similarity_percent: int = SIMILARITY
                    .groupBy("group_id", "partner").agg(F.sum("shared").alias("shared"))
                    .groupBy("group_id").agg(F.max_by("partner", F.struct("shared", "partner")).alias("partner")))
         tried = nearest.join(lead.toDF("group_id", "a"), "group_id").join(lead.toDF("partner", "b"), "partner").select("a", "b")
-        new = stored(_verified(tried, whole, percent), folder, f"links-{turn}")
+        new = _verified(tried, whole, percent, folder, f"links-{turn}")
         if new.isEmpty():
             break
         links = links.unionByName(new)
@@ -408,7 +424,7 @@ def similar_documents(documents: DataFrame, similarity_percent: int = SIMILARITY
     rest = (_fitting(first, whose, blocks, percent).unionByName(inside)
             .join(ends("a"), "group_a").join(ends("b"), "group_b")
             .where("root_a <> root_b and (group_a <> group_b or a < b)").select("a", "b"))
-    more = stored(_verified(rest, whole, percent), folder, "more-links")
+    more = _verified(rest, whole, percent, folder, "more-links")
 
     roots = components(links.unionByName(more), f"{folder}/all").toDF("set_id", "root")
     of_set = stored(members.select("set_id", "doc_id").join(roots, "set_id", "left")
