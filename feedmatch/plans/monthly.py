@@ -57,7 +57,7 @@ def publish_months(ledger: DataFrame, target: str, pairs_table: str, quarantine_
     passed = [r[PART] for r in months.where("mismatched = 0").select(PART).collect()]
     good = out.where(F.col(PART).isin(passed))
     replace_parts({pairs_table: M.reconciled_pairs(good, spec, run, (PART,)), quarantine_table: M.quarantine_rows(good, spec, run, (PART,))}, passed)
-    return months.select(F.to_timestamp(F.nullif(PART, F.lit(NO_PART)), F.lit("yyyy-MM")).alias("month"), "rows", "mismatched",
+    return months.select(F.to_timestamp(F.nullif(PART, F.lit(NO_PART)), "yyyy-MM").alias("month"), "rows", "mismatched",
                          (F.col("mismatched") == 0).alias("published"), F.coalesce("exposure", F.lit(0)).cast("decimal(23,2)").alias("exposure"))
 
 

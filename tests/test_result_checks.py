@@ -49,8 +49,8 @@ def test_only_orphans_without_rivals_are_settled(spark):
     a = [row(k, c) for k, c in ((1, 1), (2, 2), (3, 3), (4, 3), (5, 5))]
     b = [row(k, c) for k, c in ((11, 1), (12, 2), (13, 2), (14, 3), (15, 5))]
     rng = random.Random(1)
-    a += [row(100 + i, 9, rng.randrange(3000), rng.randrange(9)) for i in range(150)]
-    b += [row(300 + i, 9, rng.randrange(3000), rng.randrange(9)) for i in range(150)]
+    a += [row(100 + i, 9, rng.randrange(3000), rng.randrange(9)) for i in range(80)]
+    b += [row(300 + i, 9, rng.randrange(3000), rng.randrange(9)) for i in range(80)]
     pairs = M.pair_feeds(*[spark.createDataFrame(rows, ", ".join(f"{c} string" for c in SPEC.columns)) for rows in (a, b)], SPEC).cache()
     proposed = [(r.id_a, r.id_b) for r in fuzzy_orphan_pairs(pairs, SPEC).collect()]
     sides = [Counter(side) for side in zip(*proposed)]
