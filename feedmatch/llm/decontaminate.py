@@ -77,15 +77,13 @@ def _candidates(windows: DataFrame, items: DataFrame, keys: list[str]) -> DataFr
 
 def _windows(documents: DataFrame, items: DataFrame, k: int, percent: int) -> DataFrame:
     """``doc_id, text_id, start, size``: windows that hold enough shingles of ``k`` words from passages of ``size`` words."""
-    known = sent_if_small(items.select(F.explode(_shingles(k)).alias("shingle")).distinct())
+    known = sent_if_small(items.select("size", F.explode(_shingles(k)).alias("shingle")).distinct())
     hits = (documents.select("doc_id", "text_id", F.size("words").alias("n"), F.posexplode(_shingles(k)).alias("at", "shingle"))
-            .join(known, "shingle").groupBy("doc_id", "text_id", "n").agg(F.array_sort(F.collect_set("at")).alias("hits")))
-    sizes = sorted(r.size for r in items.select("size").distinct().collect())
+            .join(known, "shingle").groupBy("doc_id", "text_id", "n", "size").agg(F.array_sort(F.collect_set("at")).alias("hits")))
     # Similar windows share so many of the shingles that both have together.
     length = F.least("size", "n")
     need = F.ceil(percent * (F.col("size") + length - 2 * (k - 1)) / (100 + percent)).cast("int")
-    sized = (hits.withColumn("size", F.explode(F.lit(sizes))).withColumns({"length": length, "need": need})
-             .where(F.col("need") <= F.size("hits"))
+    sized = (hits.withColumns({"length": length, "need": need}).where(F.col("need") <= F.size("hits"))
              .withColumn("first", F.explode(F.sequence(F.lit(0), F.size("hits") - F.col("need")))))
     last = F.get("hits", F.col("first") + F.col("need") - 1)
     low = F.greatest(F.lit(0), last - (F.col("length") - k))
