@@ -30,7 +30,7 @@ SIMILARITY_PERCENT = 75
 #: Shingle frequencies are counted in this many cells, whatever the input's size.
 CELL_BITS, PART_BITS = 20, 14
 #: First shingles that one task compares.
-BLOCK_ROWS = 500_000
+BLOCK_ROWS = 200_000
 #: Pairs of groups that a task looks at together, and those that it holds before it passes them on.
 PAIR_ROWS, HELD_PAIRS = 1 << 17, 1 << 18
 #: The groups on a shingle that more groups hold are compared in parts of this size, each two parts in one task.
