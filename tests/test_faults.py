@@ -1,6 +1,5 @@
 """Fault injection: stable draws, the catalogue's shares, and a closed loop on a clean feed."""
 
-import os
 from collections import Counter
 
 from pyspark.sql import functions as F
