@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from corpus_pipeline import drop_benchmark_leaks, drop_near_copies
+from corpus_pipeline import drop_benchmark_leaks, drop_near_copies, mix_sources
 from feedmatch.llm.components import components
 from feedmatch.llm.decontaminate import leaked_passages
 from feedmatch.llm.exact_dedup import exact_duplicates
@@ -155,3 +155,10 @@ def test_texts_that_share_an_id_are_told_apart(spark, tmp_path, shared):
     spark.createDataFrame([(0, texts[3])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = {tuple(r) for r in drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()}
     assert kept == set(rows) - {(shared, texts[3]), (103, texts[3] + " more")}
+
+
+def test_mixing_leaves_columns_alone_whose_names_it_uses(spark):
+    rows = [(i, "some words", "en", "big", f"kept {i}", i, i, i) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, domain string, row int, n_tokens int, copies int")
+    got = mix_sources(spark, docs, "")
+    assert got.columns == docs.columns and {tuple(r) for r in got.collect()} < set(rows) and got.count() >= 39
