@@ -180,3 +180,16 @@ def test_replaced_months_leave_the_others(spark):
         replace_parts({pairs: month_rows(spark, 1, 2)}, ["2024-02"])
     scans = spark.table(pairs).where("month = '2024-02'")._jdf.queryExecution().toString()
     assert "PartitionFilters" in scans
+
+
+def test_tables_are_published_beside_the_log_of_a_former_catalog(spark, small):
+    spark.sql("CREATE SCHEMA used_before")
+    left = os.path.join(spark.catalog.getDatabase("used_before").locationUri.removeprefix("file:"), "table_publications")
+    os.makedirs(left)
+    # Made up for this test: what a session whose catalog is gone left in the schema's folder.
+    with open(os.path.join(left, "part-0.parquet"), "w") as file:
+        file.write("left behind")
+    result_table_layout(spark, "used_before.quarantine", QUARANTINE_LAYOUT, os.path.join(work_dir(spark, "used"), "quarantine"))
+    stored = spark.read.parquet(os.path.join(small, "quarantine.parquet"))
+    assert replace_table(stored, "used_before.quarantine") == stored.count() > 0
+    assert os.listdir(left) == ["part-0.parquet"]
