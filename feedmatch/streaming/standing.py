@@ -1,8 +1,9 @@
 """Result tables that stand for everything landed so far, and change with each batch of new rows.
 
-The tables are laid out by ranges of keys. A batch reads and rewrites only the ranges that its keys fall in:
-the rows that they hold, taken back from their outcomes, are reconciled again together with the new ones. So an
-orphan waits for its late partner, and a pair turns into duplicates when a copy lands. The ranges of all
+The tables are laid out by ranges of keys. A batch reads and rewrites only the ranges that its keys fall in. The
+rows that these hold, taken back from their outcomes, are reconciled again together with the new ones; a small batch
+does so for its own keys alone and copies the other outcomes. So an orphan waits for its late partner, and a pair
+turns into duplicates when a copy lands. The ranges of all
 tables are replaced at once, and rows remember their batch, so that a batch may be repeated after any stop.
 """
 
@@ -24,6 +25,8 @@ from feedmatch.spec import FeedSpec, RunSpec
 BATCH = "batch"
 #: Consecutive keys that are stored and rewritten together.
 KEYS_PER_PART = 1 << 20
+#: Up to so many rows of a batch, their keys go to every task, and outcomes of other keys are copied.
+FEW_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -73,15 +76,33 @@ def reconcile_batch(landed: dict[str, DataFrame], label: str, tables: StandingTa
     key = typed(F.col(spec.key.name), spec.key)
     part = F.when(in_domain(key, spec.key), F.concat(F.lit("keys-"), F.floor(key / keys_per_part).cast("string")))
     fresh = {s: df.select(*spec.columns, F.lit(label).alias(BATCH), F.coalesce(part, F.lit(apart)).alias(PART)) for s, df in landed.items()}
-    touched = [df.select(PART) for df in fresh.values()]
-    parts = sorted({apart, *(r[PART] for r in touched[0].unionByName(touched[1]).distinct().collect())})
-
-    standing = spark.table(tables.outcomes).where(F.col(PART).isin(parts))
-    out = M.feed_outcomes(*[_held(standing, spec, s, label).unionByName(fresh[s]) for s in spec.sides], spec, run.as_of)
+    # A stream's batch would be read anew, and its keys parsed, for each use.
+    folder = work_dir(spark, "standing")
+    for side, df in fresh.items():
+        df.withColumn("_key", key).write.parquet(os.path.join(folder, side))
+    fresh = {s: spark.read.parquet(os.path.join(folder, s)) for s in spec.sides}
+    keys = fresh[spec.sides[0]].unionByName(fresh[spec.sides[1]]).select("_key", PART)
+    landed_parts = keys.groupBy(PART).count().collect()
+    parts = sorted({apart, *(r[PART] for r in landed_parts)})
+
+    fresh = {s: df.drop("_key") for s, df in fresh.items()}
+    standing = again = spark.table(tables.outcomes).where(F.col(PART).isin(parts))
+    few = sum(r["count"] for r in landed_parts) <= FEW_ROWS
+    if few:
+        ours = F.coalesce(F.col(f"{BATCH}_{spec.sides[0]}") == label, F.lit(False)) | F.coalesce(F.col(f"{BATCH}_{spec.sides[1]}") == label, F.lit(False))
+        held = standing.withColumn("_key", F.coalesce(*[f"{spec.key.name}_{s}" for s in spec.sides]))
+        # What an earlier run of this batch stored goes, so the keys that it held are judged again too.
+        changed = F.broadcast(keys.select("_key").unionByName(held.where(ours).select("_key")).distinct())
+        held.join(changed, "_key", "left_semi").select(*standing.columns).write.parquet(os.path.join(folder, "again"))
+        again = spark.read.schema(standing.schema).parquet(os.path.join(folder, "again"))
+        others = held.where(~ours).join(changed, "_key", "left_anti").select(*standing.columns)
+    out = M.feed_outcomes(*[_held(again, spec, s, label).unionByName(fresh[s]) for s in spec.sides], spec, run.as_of)
     own = [f"{PART}_{s}" for s in spec.sides]
-    stored = work_dir(spark, "standing")
+    stored = os.path.join(folder, "outcomes")
     out.withColumn(PART, F.coalesce(*own)).drop(*own).write.parquet(stored)
     out = spark.read.parquet(stored)
+    if few:
+        out = out.unionByName(others)
     replace_parts({tables.outcomes: out, tables.pairs: M.reconciled_pairs(out, spec, run, (PART,)),
                    tables.quarantine: M.quarantine_rows(out, spec, run, (PART,))}, parts)
     return parts

@@ -119,6 +119,22 @@ def test_a_daily_run_reads_only_its_own_day_and_the_parts_it_changes(spark):
     assert Counter(S.standing_outcomes(spark, tables, SPEC).collect()) == batch_outcomes(spark, [0, 1, 2])
 
 
+def test_a_small_batch_judges_only_the_keys_that_it_holds(spark, monkeypatch):
+    tables = StandingTables("few_test").create(spark, work_dir(spark, "few-test"), SPEC)
+    landed = lambda day: {s: spark.createDataFrame(LANDINGS[s][day], SCHEMA) for s in "ab"}
+    reconcile_batch(landed(0), "day-0", tables, SPEC, RUN)
+    judge, judged = M.feed_outcomes, set()
+
+    def seen(a, b, *rest):
+        judged.update(r["id"] for r in a.select("id").union(b.select("id")).collect())
+        return judge(a, b, *rest)
+
+    monkeypatch.setattr(M, "feed_outcomes", seen)
+    reconcile_batch(landed(1), "day-1", tables, SPEC, RUN)
+    assert judged == {"2", "3", "5"}
+    assert Counter(S.standing_outcomes(spark, tables, SPEC).collect()) == batch_outcomes(spark, [0, 1])
+
+
 def test_daily_counts_follow_late_partners(spark):
     rows = {s: spark.createDataFrame([r for d in LANDINGS[s] for r in d], SCHEMA) for s in "ab"}
     changes = daily.daily_changes(rows["a"], rows["b"], SPEC, RUN).collect()
