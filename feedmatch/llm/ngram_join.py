@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmatch.llm.components import components
@@ -41,14 +41,14 @@ PARTNERS = 16
 #: Groups on a shingle that more groups hold are looked at in the second pass only.
 FEW_HOLDERS = 8
 SALTS = 64
-#: Words of 64 bits that outline the first shingles of a group.
-OUTLINE = 8
-#: Bits of a sketch of a whole set.
+#: Columns of 64 bits that outline a whole set where pairs are looked for.
+OUTLINE = [f"outline_{k}" for k in range(8)]
+#: Bits of the finer sketch of a whole set that pairs are checked by afterwards.
 SKETCH_BITS = 2048
 #: Stands for a null id.
 NO_ID = -(1 << 63)
 
-_SET = [("doc_id", "<i8"), ("n", "<i8"), ("set_id", "<i8"), ("group_id", "<i8"), ("last", "<i8")]
+_SET = [("doc_id", "<i8"), ("n", "<i8"), ("set_id", "<i8"), ("group_id", "<i8"), ("last", "<i8"), ("outline", "<i8", len(OUTLINE))]
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -102,6 +102,14 @@ def _names(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix(mix(sums[end] - sums[begin[:-1]]) + np.diff(begin).astype(np.uint64)).view(np.int64)
 
 
+def _sketches(hashes: np.ndarray, begin: np.ndarray, bits: int) -> np.ndarray:
+    """One row of 64-bit words per set, in which every element flips one of ``bits`` bits."""
+    n = np.diff(begin)
+    bit = np.repeat(np.arange(len(n)) * bits, n) + (hashes % np.uint64(bits)).astype(np.int64)
+    flipped = np.bincount(bit, minlength=len(n) * bits).astype(np.uint8) & 1
+    return np.packbits(flipped).view(np.int64).reshape(len(n), bits // 64)
+
+
 def _prefix(n: np.ndarray, percent: int) -> np.ndarray:
     """How many first elements of a set of ``n`` must hold one of any partner's."""
     return np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
@@ -125,6 +133,7 @@ def _blocks(levels: np.ndarray, blocks: int, percent: int):
                 rows["set_id"], rows["group_id"] = _names(sums, begin, begin[1:]), _names(sums, begin, begin[:-1] + took)
                 if len(hashes):
                     rows["last"] = np.where(n > 0, hashes[np.maximum(begin[:-1] + took - 1, 0)], 0)
+                rows["outline"] = _sketches(hashes, begin, 64 * len(OUTLINE))
                 sets.append(rows)
                 place = np.arange(took.sum()) - np.repeat(np.cumsum(took) - took, took)
                 shingles.append(hashes[np.repeat(begin[:-1], took) + place])
@@ -155,7 +164,8 @@ def _blocks(levels: np.ndarray, blocks: int, percent: int):
 
 
 _SHARED = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_id", pa.int64()), ("group_id", pa.int64()),
-                     ("last", pa.int64()), ("shingle", pa.int64()), ("place", pa.int32()), ("holders", pa.int64())])
+                     ("last", pa.int64()), ("shingle", pa.int64()), ("place", pa.int32()), ("holders", pa.int64()),
+                     *[(c, pa.int64()) for c in OUTLINE]])
 
 
 def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
@@ -182,7 +192,8 @@ def _shared(table: pa.Table) -> pa.Table:
         [pad("doc_id", pa.int64()), pad("n", pa.int64()), pad("set_id", pa.int64()),
          pa.concat_arrays([pa.array(sets["group_id"]), pa.array(groups[keep])]), pad("last", pa.int64()),
          tail(shingles[keep], pa.int64()), tail(places[keep], pa.int32()),
-         tail(np.repeat(count, count)[keep], pa.int64())], schema=_SHARED)
+         tail(np.repeat(count, count)[keep], pa.int64()),
+         *[pa.concat_arrays([pa.array(sets["outline"][:, k]), pa.nulls(n, pa.int64())]) for k in range(len(OUTLINE))]], schema=_SHARED)
 
 
 def _partners(turn: int) -> Callable[[pa.Table], pa.Table]:
@@ -224,15 +235,11 @@ def _apart(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     that a pair may come in several rows.
     """
     fixed = ["n_a", "n_b", "last_a", "last_b"]
-    outline = [f"outline_{k}" for k in range(OUTLINE)]
 
     def may_fit(t: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        # Each shingle that only one of two groups has flips one bit at most.
-        differ = sum(np.bitwise_count((t[c][i] ^ t[c][j]).view(np.uint64)).astype(np.int64) for c in outline)
-        common = (t["firsts"][i] + t["firsts"][j] - differ) // 2
-        # All that the sets share up to the smaller last first shingle is among the first of both.
-        rest = np.where(t["last"][i] <= t["last"][j], t["rest"][i], t["rest"][j])
-        return (100 + percent) * (common + rest) >= percent * (t["n"][i] + t["n"][j])
+        # Each shingle that only one of two sets has flips one bit at most.
+        differ = sum(np.bitwise_count((t[c][i] ^ t[c][j]).view(np.uint64)).astype(np.int64) for c in OUTLINE)
+        return (100 + percent) * (differ - t["slack"][i] - t["slack"][j]) <= (100 - percent) * (t["n"][i] + t["n"][j])
 
     def summed(found: list[pa.Table]) -> pa.Table:
         return (pa.concat_tables(found).group_by(["a", "b", *fixed])
@@ -240,11 +247,10 @@ def _apart(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 .rename_columns(["a", "b", *fixed, "shared", "bound", "at_a", "at_b"]).select(_PAIRS.names))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ("shingle", "group_id", "component", "n", "last", "place", "firsts", "part", "low", "high", *outline)
+        names = ("shingle", "group_id", "component", "n", "last", "place", "slack", "part", "low", "high", *OUTLINE)
         table = pa.Table.from_batches(batches)
         order = np.lexsort([table[c].to_numpy() for c in ("component", "high", "low", "shingle")])
         t = {c: table[c].to_numpy()[order] for c in names}
-        t["rest"] = t["n"] - _prefix(t["n"], percent)
         del table
         rows = len(order)
         new = np.ones(rows, bool)
@@ -290,13 +296,11 @@ def _whole_sets(levels: np.ndarray):
         for batch in batches:
             for _, hashes, begin in shingle_sets(batch["text"], _ranked(levels)):
                 sums = np.append(np.uint64(0), np.cumsum(mix(hashes), dtype=np.uint64))
-                n = np.diff(begin)
-                bit = np.repeat(np.arange(len(n)) * SKETCH_BITS, n) + (hashes % np.uint64(SKETCH_BITS)).astype(np.int64)
-                flipped = np.bincount(bit, minlength=len(n) * SKETCH_BITS).astype(np.uint8) & 1
+                sketches = _sketches(hashes, begin, SKETCH_BITS)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_names(sums, begin, begin[1:])), pa.array(n),
+                    [pa.array(_names(sums, begin, begin[1:])), pa.array(np.diff(begin)),
                      pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(hashes.view(np.int64))),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(np.packbits(flipped).view(np.int64)))],
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(sketches) + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(sketches.ravel()))],
                     ["set_id", "n", "shingles", "sketch"])
     return run
 
@@ -322,22 +326,19 @@ def _fitting(first: DataFrame, groups: DataFrame, blocks: int, percent: int) ->
     """Pairs of groups in different components whose sets may be similar enough.
 
     ``first`` lists the first shingles of each group, ``groups`` its size, last first
-    shingle and component (0: several). Beyond the shared first shingles, two sets can have
-    no more in common than what the smaller rest of them holds. An outline of each group's
-    first shingles goes with every row, so that most pairs are dropped where they are found.
+    shingle, component (0: several) and outline. Beyond the shared first shingles, two sets can have
+    no more in common than what the smaller rest of them holds. The outline of whole sets
+    goes with every row, so that pairs of unlike sets are dropped where they are found.
     """
     fixed = ["n_a", "n_b", "last_a", "last_b"]
-    bit = "shiftleft(1L, cast(pmod(shingle div {0}, 64) as int))".format(OUTLINE)
-    outlines = first.groupBy("group_id").agg(F.count("*").alias("firsts"), *[
-        F.expr(f"bit_xor(if(pmod(shingle, {OUTLINE}) = {k}, {bit}, 0L))").alias(f"outline_{k}") for k in range(OUTLINE)])
     crowds = (first.groupBy("shingle").agg(F.ceil(F.count("*") / CROWD).alias("parts")).where("parts > 1"))
     part = F.pmod(F.xxhash64("group_id"), F.coalesce("parts", F.lit(1)))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))
-    pairs = (first.join(groups.join(outlines, "group_id"), "group_id").join(crowds, "shingle", "left")
+    pairs = (first.join(groups, "group_id").join(crowds, "shingle", "left")
              .withColumn("part", part).withColumn("other", other)
              .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
              .select(F.pmod(F.when(F.col("parts").isNull(), F.col("shingle")).otherwise(F.xxhash64("shingle", "low", "high")), F.lit(blocks)).alias("block"),
-                     "shingle", "group_id", "component", "n", "last", "place", "part", "low", "high", *outlines.columns[1:])
+                     "shingle", "group_id", "component", "n", "last", "place", "part", "low", "high", "slack", *OUTLINE)
              .groupBy("block").applyInArrow(_apart(percent), ", ".join(f"{c} long" for c in _PAIRS.names))
              .groupBy("a", "b", *fixed).agg(F.sum("shared").alias("shared"), F.max("bound").alias("bound"),
                                             F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b")))
@@ -349,6 +350,12 @@ def _fitting(first: DataFrame, groups: DataFrame, blocks: int, percent: int) ->
             .select(F.col("a").alias("group_a"), F.col("b").alias("group_b")))
 
 
+def _outlined() -> list[Column]:
+    """Aggregates of a group: the bits that the outlines of all its sets have, and how many only some have."""
+    differ = sum((F.bit_count(F.bit_or(c).bitwiseXOR(F.bit_and(c))) for c in OUTLINE), F.lit(0).cast("long"))
+    return [*(F.bit_and(c).alias(c) for c in OUTLINE), differ.alias("slack")]
+
+
 def _placed(wanted: DataFrame, links: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """The component of each set so far, and of each group: 0 if its sets are in several."""
     roots = components(links, f"{folder}/components")
@@ -356,7 +363,7 @@ def _placed(wanted: DataFrame, links: DataFrame, folder: str) -> tuple[DataFrame
                     .withColumn("root", F.coalesce("root", "set_id")), folder, "placed")
     groups = stored(placed.groupBy("group_id").agg(
         F.min("n").alias("n"), F.min("last").alias("last"),
-        F.when(F.min("root") == F.max("root"), F.min("root")).otherwise(0).alias("component")), folder, "groups")
+        F.when(F.min("root") == F.max("root"), F.min("root")).otherwise(0).alias("component"), *_outlined()), folder, "groups")
     return placed, groups
 
 
@@ -378,16 +385,16 @@ def similar_documents(documents: DataFrame, similarity_percent: int = SIMILARITY
         documents.mapInArrow(_blocks(levels, blocks, percent),
                              "block int, shingles binary, groups binary, places binary, sets binary")
         .groupBy("block").applyInArrow(_shared, "doc_id long, n long, set_id long, group_id long, last long, "
-                                                "shingle long, place int, holders long"), folder, "found")
-    sets, first = found.where("n is not null"), found.where("shingle is not null").drop("n", "last")
+                                                "shingle long, place int, holders long, " + ", ".join(f"{c} long" for c in OUTLINE)), folder, "found")
+    sets, first = found.where("n is not null"), found.where("shingle is not null").drop("n", "last", *OUTLINE)
     members = stored(sets.where("n > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), *(F.min(c).alias(c) for c in ("group_id", "n", "last"))), folder, "members")
+        F.min("doc_id").alias("doc_id"), *(F.min(c).alias(c) for c in ("group_id", "n", "last", *OUTLINE))), folder, "members")
     groups = stored(members.groupBy("group_id").agg(
         F.min("n").alias("n"), F.min("last").alias("last"), F.min("set_id").alias("first_set"),
-        F.count("*").alias("sets")), folder, "groups")
+        F.count("*").alias("sets"), *_outlined()), folder, "groups")
 
     # Whole sets are needed only of groups that may have a partner, inside or outside.
-    alone = groups.select("group_id", "n", "last", F.lit(0).cast("long").alias("component"))
+    alone = groups.select("group_id", "n", "last", F.lit(0).cast("long").alias("component"), "slack", *OUTLINE)
     near = _fitting(first.where(F.col("holders") <= FEW_HOLDERS), alone, blocks, percent)
     wanted = (near.select(F.explode(F.array("group_a", "group_b")).alias("group_id"))
               .unionByName(first.where(F.col("holders") > FEW_HOLDERS).select("group_id"))

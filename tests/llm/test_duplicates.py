@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from corpus_pipeline import drop_benchmark_leaks, drop_near_copies, mix_sources
+from feedmatch.llm import ngram_join
 from feedmatch.llm.components import components
 from feedmatch.llm.decontaminate import leaked_passages
 from feedmatch.llm.exact_dedup import exact_duplicates
@@ -64,6 +65,24 @@ def test_near_copies_as_by_comparing_all_pairs(spark):
     assert len(set(group)) < len(texts) - 10
 
 
+def test_texts_that_share_half_their_shingles_are_not_compared_whole(spark, monkeypatch):
+    compared = {}
+
+    def stored(df, folder, name):
+        table = compared[name] = store(df, folder, name)
+        return table
+
+    store = ngram_join.stored
+    monkeypatch.setattr(ngram_join, "stored", stored)
+    bases = [words(seed, 200) for seed in range(300, 320)]
+    others = [w[:144] + words(1000 + i, 56) for i, w in enumerate(bases)]
+    # One long text repeats what the others do not share, so that no shingle is rarer than those they share.
+    texts = [*bases, *others, bases[0][:-1] + ["changed"], [word for w in bases + others for word in w[140:]]]
+    got = {r.doc_id: r.component_id for r in similar_documents(frame(spark, [" ".join(t) for t in texts])).collect()}
+    assert got == {i: i for i in range(42)} | {40: 0}
+    assert {r.doc_id for r in compared["wanted"].collect()} == {0, 40}
+
+
 def test_exact_copies_keep_the_largest_id(spark):
     texts = [*made_up_texts(), "one", "", "É É"]
     got = {tuple(r) for r in exact_duplicates(frame(spark, texts)).collect()}
