@@ -21,7 +21,7 @@ from feedmatch.llm.stored import stored
 from feedmatch.session import work_dir
 
 ASSISTANT = "assistant"
-#: Bytes of text after which a conversation goes on in another row.
+#: A conversation goes on in another row where its text would grow over a multiple of so many bytes.
 PART_BYTES = 1 << 23
 #: Stands for a null id.
 NO_ID = -(1 << 63)
@@ -108,24 +108,33 @@ def assemble(turns: pa.Table, first_part: int = 0) -> pa.RecordBatch:
 
 
 def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Assembles sorted turns, holding back the last conversation until it is complete."""
-    held, part, current = None, 0, None
+    """Assembles sorted turns, holding back the last part of a conversation until it is complete.
+
+    A turn whose text would fill ``PART_BYTES`` once more starts a further part, however turns arrive.
+    """
+    held, part, sent = None, 0, 0
     for batch in batches:
         turns = pa.Table.from_batches([batch])
         turns = turns if held is None else pa.concat_tables([held, turns])
         ids = turns["conv_id"].to_numpy()
         if not len(ids):
             continue
-        cut = int(np.searchsorted(ids, ids[-1]))
-        if cut:
-            yield assemble(turns.slice(0, cut), part if ids[0] == current else 0)
-        held = turns.slice(cut)
-        if ids[-1] != current:
-            part, current = 0, ids[-1]
-        if held["text"].nbytes > PART_BYTES:
-            yield assemble(held, part)
-            held, part = None, part + 1
-    if held is not None and len(held):
+        size = pc.fill_null(pc.binary_length(turns["text"]), 0).to_numpy().astype(np.int64)
+        first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+        before = np.cumsum(size) - size
+        before -= np.repeat(before[first], np.diff(np.append(first, len(ids))))
+        before[ids == ids[0]] += sent
+        full = (before + size) // PART_BYTES
+        further = 1 + np.flatnonzero((ids[1:] == ids[:-1]) & (full[1:] > full[:-1]))
+        at = 0
+        for to in further:
+            yield assemble(turns.slice(at, to - at), part)
+            part, at = part + 1 if ids[at] == ids[to] else 1, to
+        if first[-1] > at:
+            yield assemble(turns.slice(at, first[-1] - at), part)
+            part, at = 0, first[-1]
+        held, sent = turns.slice(at), before[at]
+    if held is not None:
         yield assemble(held, part)
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from feedmatch.llm import masked_lm, simple8b
+from feedmatch.llm import chat, masked_lm, simple8b
 from feedmatch.llm.chat import conversation_digests, escape, formatted_conversations, parse, unescape
 from feedmatch.llm.language_id import CharacterModel, identified, known_languages, learn_languages
 from feedmatch.llm.masked_lm import Vocabulary, initial, scored, train_network
@@ -111,6 +111,19 @@ def test_digests_are_of_all_turns_and_of_all_learned_text(spark):
         assert (r.loss_chars, r.loss_sha256) == (len(learned), sha(learned))
 
 
+def test_parts_of_a_conversation_do_not_depend_on_how_turns_arrive(monkeypatch):
+    monkeypatch.setattr(chat, "PART_BYTES", 20)
+    # Made-up turns.
+    turns = pa.RecordBatch.from_pylist([{"conv_id": c, "role": ["user", "assistant"][t % 2], "text": None if t == 3 else f"{c}{t}" * c}
+                                        for c in (1, 3, 9, 1000) for t in range(7)])
+    formatted = [[r for b in chat._format(turns.slice(i, n) for i in range(0, 28, n)) for r in b.to_pylist()] for n in (1, 3, 28)]
+    assert formatted[0] == formatted[1] == formatted[2]
+    for c in (1, 3, 9, 1000):
+        rows = [r for r in formatted[0] if r["conv_id"] == c]
+        assert [r["part"] for r in rows] == list(range(len(rows))) and (len(rows) > 1) == (c > 1)
+        assert [text for r in rows for _, text in parse(r["formatted"])] == [t["text"] or "" for t in turns.to_pylist() if t["conv_id"] == c]
+
+
 def test_turns_without_a_conversation_id_are_kept_as_one_conversation(spark):
     # Made-up turns.
     turns = [(None, 0, "user", "hello"), (None, 1, "assistant", "yes"), (4, 0, "user", "no")]
